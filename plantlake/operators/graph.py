@@ -1,0 +1,126 @@
+"""Exact graph algorithms on an edge list with the columns ``src`` and ``dst``.
+
+Production forms long chains, so spreading a label one link per Spark job would take as many jobs
+as the longest chain has links. Both algorithms shorten chains geometrically instead. Every
+iteration is written to shared storage, and every join that a hub could skew is a salted lookup.
+"""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plantlake.operators.joins import lookup
+from plantlake.operators.sets import union_all
+from plantlake.session import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` the smallest node (``component``) and the ``size`` of its component.
+
+    Direction is ignored, and so are loops. This is randomised contraction (Bögeholz, Brand and
+    Todor, 2020): each node merges into the neighbour with the lowest hash, until no edge is left.
+    The graph shrinks by a constant factor each time, so later iterations cost next to nothing.
+    """
+    merges = []
+    edges = _undirected(edges)
+    for seed in count():
+        merges.append(_lowest_neighbours(edges, seed))
+        renamed = lookup(
+            edges,
+            F.struct("src", "dst"),
+            src=merges[-1].toDF("src", "new_src"),
+            dst=merges[-1].toDF("dst", "new_dst"),
+        )
+        edges = _undirected(renamed.selectExpr("new_src AS src", "new_dst AS dst"))
+        if edges.isEmpty():
+            break
+
+    roots = merges.pop()
+    for merged in reversed(merges):
+        followed = lookup(merged, "node", root=roots.toDF("root", "final"))
+        roots = materialize(followed.selectExpr("node", "coalesce(final, root) AS root"))
+    components = roots.groupBy("root").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return lookup(roots, "node", root=components).drop("root")
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    ends = edges.where("src <> dst").selectExpr("least(src, dst) src", "greatest(src, dst) dst")
+    return materialize(ends.distinct())
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Map each node to the ``root`` with the lowest hash among itself and its neighbours."""
+    lower_end = f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS candidate"
+    candidates = edges.selectExpr("explode(array(src, dst)) AS node", lower_end)
+    lowest = F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS root")
+    return materialize(candidates.groupBy("node").agg(lowest))
+
+
+def distance_from_heads(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` its ``distance`` from the nearest ``head``, a node that no edge leads to.
+
+    Ties go to the smallest head. Both are null for a node that no head reaches; loops are ignored.
+    Chains are first collapsed by pointer doubling, so the search takes one iteration per junction
+    on a shortest path, not one per link.
+    """
+    edges = materialize(edges.where("src <> dst").select("src", "dst").distinct())
+    nodes = materialize(
+        edges.selectExpr("stack(2, dst, src, src, NULL) AS (node, parent)")
+        .groupBy("node")
+        .agg(
+            F.count("parent").alias("n_parents"),
+            F.array(F.min("parent"), F.max("parent")).alias("outer_parents"),
+        )
+    )
+    shortcuts = _collapse_chains(edges, nodes)
+
+    best = nodes.where("n_parents = 0").selectExpr(
+        "node", "struct(0L AS distance, node AS head) AS path", "true AS improved"
+    )
+    while not (frontier := best.where("improved")).isEmpty():
+        offers = (
+            lookup(shortcuts, "dst", origin=frontier.selectExpr("node AS origin", "path"))
+            .where("path IS NOT NULL")
+            .selectExpr("dst AS node", "struct(path.distance + hops AS distance, path.head) AS offer")
+        )
+        best = materialize(
+            union_all([best, offers])
+            .groupBy("node")
+            .agg(F.min("path").alias("known"), F.min(F.least("path", "offer")).alias("path"))
+            .selectExpr("node", "path", "path IS DISTINCT FROM known AS improved")
+        )
+    return nodes.join(best, "node", "left").select("node", "path.distance", "path.head")
+
+
+def _collapse_chains(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Stretch each edge back to the head or junction, ``origin``, that it is ``hops`` links from.
+
+    A shortest path never turns straight back. So where an edge's source has one parent other than
+    the edge's own target, the edge before it is known, also on chains entered both ways round.
+    """
+    only_way_in = "array_remove(array_distinct(outer_parents), dst)"
+    stretches = materialize(
+        lookup(edges, "dst", src=nodes.withColumnRenamed("node", "src")).selectExpr(
+            "struct(src, dst) AS edge",
+            "src AS origin",
+            "1L AS hops",
+            f"CASE WHEN n_parents IN (1, 2) AND size({only_way_in}) = 1 "
+            f"THEN struct({only_way_in}[0] AS src, src AS dst) END AS previous",
+        )
+    )
+    was_pending = 0
+    while True:
+        pending = stretches.where("previous IS NOT NULL")
+        n_pending = pending.count()
+        # An iteration that finishes no edge leaves only closed cycles, which no head reaches.
+        if n_pending in (0, was_pending):
+            return stretches.where("previous IS NULL").select("origin", "edge.dst", "hops")
+        earlier = stretches.selectExpr("edge AS previous", "struct(origin, hops, previous) AS far")
+        doubled = lookup(pending, "edge", previous=earlier).selectExpr(
+            "edge", "far.origin", "hops + far.hops AS hops", "far.previous"
+        )
+        stretches = materialize(stretches.where("previous IS NULL").unionByName(doubled))
+        was_pending = n_pending
