@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.functions.literals import names_where
 from plantlake.operators.sets import union_all
 
 
 def unresolved_keys(fact: DataFrame, model: str, key: str) -> DataFrame:
     """One row per fact key and dimension key that is null, and so drops out of reports."""
     dimension_keys = [name for name in fact.columns if name.endswith("_key") and name != key]
-    null_columns = ", ".join(f"if({name} IS NULL, '{name}', '')" for name in dimension_keys)
+    null_columns = names_where({name: f"{name} IS NULL" for name in dimension_keys})
     return fact.selectExpr(
         f"'{model}' AS model",
         f"{key} AS fact_key",
-        f"explode(array_remove(array({null_columns}), '')) AS column_name",
+        f"explode({null_columns}) AS column_name",
         "code_of",
     ).distinct()
 

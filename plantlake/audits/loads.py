@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.functions.keys import row_fingerprint
 from plantlake.functions.numbers import SKETCH_BITS, total
 from plantlake.operators.sets import union_all
 from plantlake.schemas import TEXT, Sheet
@@ -34,17 +35,31 @@ def reconcile_ledger(ledger: DataFrame, bronze: Mapping[Sheet, DataFrame]) -> Da
     )
 
 
-def repeated_rows(rows: DataFrame, sheet: Sheet) -> DataFrame:
-    """One row per group of rows that are equal, as stored, in every business column."""
-    groups = rows.groupBy(*sheet.columns).agg(
-        F.expr("min(_id) AS first_id"),
-        F.expr("max(_id) AS last_id"),
-        F.expr("count(*) AS n_copies"),
-        F.expr("count(DISTINCT _source_file) AS n_files"),
-        F.expr("min_by(_source_file, _id) AS first_file"),
+def repeated_rows(bronze: Mapping[Sheet, DataFrame]) -> DataFrame:
+    """One row per group of a table's rows that are equal, as stored, in every business column.
+
+    Rows are compared by fingerprint, so their business columns never enter a shuffle.
+    """
+    fingerprinted = union_all(
+        rows.select(
+            F.lit(sheet.table).alias("source_table"),
+            row_fingerprint(*sheet.columns).alias("content"),
+            "_id",
+            "_source_file",
+        )
+        for sheet, rows in bronze.items()
+    )
+    per_file = fingerprinted.groupBy("source_table", "content", "_source_file").agg(
+        F.min("_id").alias("lowest"), F.max("_id").alias("highest"), F.count("*").alias("n_rows")
+    )
+    groups = per_file.groupBy("source_table", "content").agg(
+        F.expr("min(lowest) AS first_id"),
+        F.expr("max(highest) AS last_id"),
+        F.expr("sum(n_rows) AS n_copies"),
+        F.expr("count(*) AS n_files"),
+        F.expr("min_by(_source_file, lowest) AS first_file"),
     )
-    repeated = groups.where("n_copies > 1").drop(*sheet.columns)
-    return repeated.select(F.lit(sheet.table).alias("source_table"), "*")
+    return groups.where("n_copies > 1").drop("content")
 
 
 def profile_columns(rows: DataFrame, sheet: Sheet) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.functions.literals import names_where
 from plantlake.functions.numbers import total, total_minutes
 from plantlake.functions.text import product_code
 from plantlake.models.staging import latest_readings
@@ -11,7 +12,7 @@ from plantlake.operators.joins import lookup
 from plantlake.operators.ordered import as_of_join, in_order, last_before, running, sum_before
 from plantlake.operators.sets import latest_per_key, union_all
 
-# Each figure reported elsewhere, in alphabetical order, and the order's own figure it should equal.
+# Each figure reported elsewhere, and the order's own figure it should equal.
 _COMPARED = {
     "cadence_prod": "qte_produite",
     "declared_rebut": "qte_rebut",
@@ -59,14 +60,14 @@ def reconcile(
     reported = latest_per_key(
         reports.drop("qte_produite", "qte_rebut"), ["code_of"], ["date_rapport", "source_id"]
     )
-    differing = ", ".join(f"if({other} <> {own}, '{other}', '')" for other, own in _COMPARED.items())
+    differing = names_where({other: f"{other} <> {own}" for other, own in _COMPARED.items()})
     return (
         orders.select("code_of", "qte_produite", "qte_rebut")
         .join(declared, "code_of", "left")
         .join(read.selectExpr("code_of", "qte_produite AS cadence_prod"), "code_of", "left")
         .join(reported.select("code_of", "cumul_prod", "cumul_rebut"), "code_of", "left")
         .withColumnsRenamed({"cumul_prod": "progress_prod", "cumul_rebut": "progress_rebut"})
-        .withColumn("mismatches", F.expr(f"array_remove(array({differing}), '')"))
+        .withColumn("mismatches", F.expr(differing))
     )
 
 

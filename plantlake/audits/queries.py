@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.audits import facts, loads, orders
 from plantlake.functions.text import trimmed
-from plantlake.models.queries import load_twice
 from plantlake.models.star import star_of
 from plantlake.operators.sets import union_all
 from plantlake.plans.gold import FACTS
+from plantlake.plans.two_loads import load_twice
 from plantlake.quality.rules import standard_rules
 from plantlake.quality.verdicts import is_rejected
 from plantlake.runs import DEFAULT_CUTOFF, DEFAULT_RUN, Run
@@ -25,8 +25,7 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that overlapping exports or retried loads brought into Bronze more than once."""
-    bronze = Extract(spark, data_dir).bronze_tables()
-    return union_all(loads.repeated_rows(rows, sheet) for sheet, rows in bronze.items())
+    return loads.repeated_rows(Extract(spark, data_dir).bronze_tables())
 
 
 def approx_bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:

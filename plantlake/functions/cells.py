@@ -1,16 +1,34 @@
-"""From spreadsheet text to column names and typed values."""
+"""From spreadsheet text to column names and typed values.
 
-from collections.abc import Mapping, Sequence
+These functions take and return SQL expressions, so that they also serve inside SQL lambdas.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Mapping, Sequence
 
-from plantlake.schemas import COUNT, TEXT, TIME
+from plantlake.functions.literals import quoted, quoted_list, text_map
+from plantlake.schemas import AMOUNT, COUNT, SPEED, TEXT, TIME
 
 # Cell texts that mean "no value".
 NULL_TOKENS = (
-    *("", "NA", "N/A", "#N/A", "n/a", "<NA>", "#NA", "#N/A N/A", "NULL", "null", "None"),
-    *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "",
+    "NA",
+    "N/A",
+    "#N/A",
+    "n/a",
+    "<NA>",
+    "#NA",
+    "#N/A N/A",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
 
 # The accents that are folded in headers, and what each becomes.
@@ -33,59 +51,72 @@ HEADER_ALIASES = {
     "trs": "trs_pct",
 }
 
-_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-_DATE = r"(\d{1,2}/\d{1,2}/(?!0000)\d{4}|(?!0000)\d{4}-\d\d-\d\d)"
-_TIMESTAMP = rf"\A{_DATE}( \d{{1,2}}:[0-5]\d(:[0-5]\d)?)?\z"
-
-
-def literal_map(entries: Mapping[str, str]) -> Column:
-    """A constant map of text to text."""
-    return F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
+_SEPARATOR = quoted(r"(?U)\s+|[^\p{L}\p{N}_]")
+_NUMBER = quoted(r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z")
+_DAY_FIRST = quoted(r"(\d+)/(\d+)/(\d+)")
+_TIMESTAMP = quoted(
+    r"\A *(\d\d?/\d\d?/(?!0000)\d{4}|(?!0000)\d{4}-\d\d-\d\d)( \d\d?:[0-5]\d(:[0-5]\d)?)? *\z"
+)
 
 
-def without_null_tokens(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+def without_null_tokens(text: str, tokens: Sequence[str] = NULL_TOKENS) -> str:
     """Null where the whole, untrimmed text is a token for a missing value."""
-    return F.when(~text.isin(*tokens), text)
+    return f"if({text} IN ({quoted_list(tokens)}), NULL, {text})"
 
 
-def normalized_header(header: Column) -> Column:
+def normalized_header(header: str) -> str:
     """A header as an identifier: ``Durée (min)`` becomes ``duree__min``."""
-    folded = F.translate(F.lower(header), ACCENTED, UNACCENTED)
-    return F.btrim(F.regexp_replace(folded, r"(?U)\s+|[^\p{L}\p{N}_]", "_"), F.lit("_"))
+    folded = f"translate(lower({header}), '{ACCENTED}', '{UNACCENTED}')"
+    return f"btrim(regexp_replace({folded}, {_SEPARATOR}, '_'), '_')"
 
 
-def column_name(header: Column, aliases: Mapping[str, str] = HEADER_ALIASES) -> Column:
-    """The Bronze column that a header stands for, if the table has one of that name."""
-    name = normalized_header(header)
-    return F.coalesce(F.try_element_at(literal_map(aliases), name), name)
+def unaliased(name: str, aliases: Mapping[str, str] = HEADER_ALIASES) -> str:
+    """The Bronze name for a normalised header."""
+    return f"coalesce({text_map(aliases)}[{name}], {name})"
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(text: str) -> str:
     """Read ``d/M/yyyy`` or ``yyyy-MM-dd``, with an optional time; anything else is null.
 
     The shape is checked first because a cast alone would read ``46115`` as a year.
     """
-    text = F.trim(text)
-    year_first = F.regexp_replace(text, r"\A(\d+)/(\d+)/(\d+)", "$3-$2-$1")
-    return F.when(text.rlike(_TIMESTAMP), year_first.try_cast(TIME))
+    year_first = f"regexp_replace({text}, {_DAY_FIRST}, '$3-$2-$1')"
+    return f"if({text} RLIKE {_TIMESTAMP}, try_cast({year_first} AS {TIME}), NULL)"
 
 
-def is_number(text: Column) -> Column:
+def is_number(text: str) -> str:
     """Whether the text is a plain or scientific number. ``12,5`` and ``85%`` are not."""
-    return F.trim(text).rlike(_NUMBER)
+    return f"({text} RLIKE {_NUMBER})"
 
 
-def parse_number(text: Column, sql_type: str) -> Column:
+def parse_number(text: str, sql_type: str) -> str:
     """Read a number, rounded half away from zero; null if it is none or does not fit the type."""
-    magnitude = F.abs(text.try_cast("double"))
-    # Extreme exponents are settled here, before a decimal cast would spell out their digits.
-    moderate = F.when(magnitude < 1e-20, "0").when(magnitude < 1e20, text)
-    rounded = moderate.try_cast("decimal(10,0)" if sql_type == COUNT else sql_type)
-    return F.when(is_number(text), rounded.try_cast(sql_type))
+    magnitude = f"abs(try_cast({text} AS double))"
+    rounded = f"try_cast({text} AS {'decimal(10,0)' if sql_type == COUNT else sql_type})"
+    # Extreme exponents are settled before a decimal cast would spell out their digits.
+    return f"""CASE WHEN NOT {is_number(text)} OR {magnitude} > 1e20 THEN NULL
+                    WHEN {magnitude} < 1e-20 THEN CAST(0 AS {sql_type})
+                    ELSE try_cast({rounded} AS {sql_type}) END"""
 
 
-def parse_as(text: Column, sql_type: str) -> Column:
+def parse_as(text: str, sql_type: str) -> str:
     """Read cell text as a value of a Bronze column's type."""
     if sql_type == TEXT:
         return text
     return parse_timestamp(text) if sql_type == TIME else parse_number(text, sql_type)
+
+
+def is_lost(text: str, column_type: str) -> str:
+    """Whether the text is no date or number, and silently becomes null in such a column."""
+    return f"""CASE {column_type} WHEN '{TEXT}' THEN false
+                                  WHEN '{TIME}' THEN {parse_timestamp(text)} IS NULL
+                                  ELSE NOT {is_number(text)} END"""
+
+
+def is_overflow(text: str, column_type: str) -> str:
+    """Whether the text is a number too large for its column."""
+    unparsed = " ".join(
+        f"WHEN '{numeric}' THEN {parse_number(text, numeric)} IS NULL"
+        for numeric in (COUNT, AMOUNT, SPEED)
+    )
+    return f"(CASE {column_type} {unparsed} ELSE false END AND {is_number(text)})"

@@ -1,4 +1,4 @@
-"""Surrogate keys. They depend on the natural key alone, so they are stable across rebuilds."""
+"""Keys that depend on a row's values alone, and so are stable across rebuilds."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,15 @@ def surrogate_key(*columns: str) -> Column:
     return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
 
 
+def row_fingerprint(*columns: str) -> Column:
+    """128 bits that stand for the columns' values, as many as a surrogate key has.
+
+    Spark's hash skips nulls, so which columns are null is hashed as well.
+    """
+    values = ", ".join(f"{name} IS NULL, {name}" for name in columns)
+    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")
+
+
 def day_key(time: str) -> Column:
     """The day of a date or timestamp as the integer ``yyyyMMdd``."""
     return F.expr(f"year({time}) * 10000 + month({time}) * 100 + day({time})")

@@ -46,7 +46,7 @@ def ingest_drop_folder(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
 
 def ingestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ingesting the waiting workbooks would do, per sheet and in total, without loading."""
-    chunks = materialize(_chunks(spark, data_dir))
+    chunks = materialize(sheets.with_findings(_chunks(spark, data_dir)).drop("rows"))
     return outcomes.summarize(outcomes.sheet_outcomes(chunks, Extract(spark, data_dir).ledger()))
 
 

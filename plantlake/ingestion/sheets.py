@@ -1,4 +1,4 @@
-"""What the sheets of many workbooks contain: headers, cells and typed rows.
+"""What the sheets of many workbooks contain: headers, cells, defects and typed rows.
 
 Everything here starts from the chunks that :func:`read_sheets` returns, and needs no shuffle to
 get from a file to its typed rows.
@@ -6,11 +6,12 @@ get from a file to its typed rows.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions import cells
-from plantlake.schemas import AMOUNT, COUNT, SHEETS, SPEED, TEXT, TIME, Sheet
+from plantlake.functions.literals import text_map
+from plantlake.schemas import SHEETS, TEXT, Sheet
 from plantlake.sources.xlsx import read_workbooks
 
 
@@ -25,28 +26,39 @@ def read_sheets(
     Alongside ``headers``, each chunk has the ``names`` they stand for and those columns' Bronze
     ``types``. The type is null for a header that the table lacks or that the sheet repeats.
     """
-    tables = cells.literal_map({sheet.name: sheet.table for sheet in sheets})
-    declared = cells.literal_map(
-        {f"{sheet.name}/{name}": kind for sheet in sheets for name, kind in sheet.columns.items()}
+    tables = text_map({sheet.name: sheet.table for sheet in sheets})
+    declared = text_map(
+        {f"{sheet.table}.{name}": kind for sheet in sheets for name, kind in sheet.columns.items()}
+    )
+    identifiers = f"transform(headers, header -> {cells.normalized_header('header')})"
+    names = f"transform({identifiers}, name -> {cells.unaliased('name', aliases)})"
+    types = f"""transform(names, name -> if(size(array_remove(names, name)) = size(names) - 1,
+                                            {declared}[source_table || '.' || name], NULL))"""
+    values = f"transform(line.cells, cell -> {cells.without_null_tokens('cell')})"
+    rows = f"""filter(transform(rows, line -> struct(line.row_no AS row_no, {values} AS cells)),
+                      line -> exists(line.cells, cell -> cell IS NOT NULL))"""
+    return (
+        read_workbooks(files, [sheet.name for sheet in sheets], allow_missing_sheets)
+        .selectExpr("*", f"{tables}[sheet_name] AS source_table", f"{names} AS names")
+        .withColumns({"types": F.expr(types), "rows": F.expr(rows)})
     )
 
-    def type_of(name: Column) -> Column:
-        occurrences = F.size("names") - F.size(F.array_remove("names", name))
-        kind = F.try_element_at(declared, F.concat_ws("/", "sheet_name", name))
-        return F.when(occurrences == 1, kind)
-
-    def without_tokens(row: Column) -> Column:
-        return row.withField("cells", F.transform(row.cells, lambda c: cells.without_null_tokens(c)))
 
-    def has_value(row: Column) -> Column:
-        return F.exists(row.cells, lambda cell: cell.isNotNull())
+def with_findings(chunks: DataFrame) -> DataFrame:
+    """Add each chunk's ``n_rows`` and its first ``defect``, if it has one that forbids loading.
 
-    return (
-        read_workbooks(files, [sheet.name for sheet in sheets], allow_missing_sheets)
-        .withColumn("source_table", tables[F.col("sheet_name")])
-        .withColumn("names", F.transform("headers", lambda text: cells.column_name(text, aliases)))
-        .withColumn("types", F.transform("names", type_of))
-        .withColumn("rows", F.filter(F.transform("rows", without_tokens), has_value))
+    With these stored beside the chunk, deciding what to load does not read the cells again.
+    """
+    rejected = "filter(headers, (header, i) -> header IS NOT NULL AND types[i] IS NULL)"
+    problem = f"""CASE WHEN cell IS NULL THEN NULL
+                       WHEN get(headers, i) IS NULL THEN ' has no header'
+                       WHEN {cells.is_overflow("cell", "types[i]")} THEN ' is too large' END"""
+    in_row = f"array_min(transform(line.cells, (cell, i) -> ', column ' || (i + 1) || {problem}))"
+    in_rows = f"array_compact(transform(rows, line -> 'row ' || line.row_no || {in_row}))"
+    return chunks.selectExpr(
+        "*",
+        "size(rows) AS n_rows",
+        f"coalesce('unknown or repeated header ' || get({rejected}, 0), get({in_rows}, 0)) AS defect",
     )
 
 
@@ -69,8 +81,9 @@ def sheet_headers(chunks: DataFrame) -> DataFrame:
 
 def sheet_cells(chunks: DataFrame) -> DataFrame:
     """One row per cell that has a value, with its place, its header and its Bronze column."""
+    # With a plain inline, Spark would add a filter that cleans all the rows a second time.
     return (
-        chunks.selectExpr("filename", "sheet_name", "headers", "names", "types", "inline(rows)")
+        chunks.selectExpr("* EXCEPT (rows)", "inline_outer(rows)")
         .selectExpr("*", "posexplode(cells) AS (position, cell_text)")
         .where("cell_text IS NOT NULL")
         .selectExpr(
@@ -86,35 +99,17 @@ def sheet_cells(chunks: DataFrame) -> DataFrame:
     )
 
 
-def is_lost() -> Column:
-    """For :func:`sheet_cells`: the text is no date or number, and silently becomes null."""
-    text, kind = F.col("cell_text"), F.col("column_type")
-    return F.when(kind == TIME, cells.parse_timestamp(text).isNull()).otherwise(
-        (kind != TEXT) & ~cells.is_number(text)
-    )
-
-
-def is_overflow() -> Column:
-    """For :func:`sheet_cells`: the text is a number too large for its column."""
-    text, kind = F.col("cell_text"), F.col("column_type")
-    too_large = F.lit(False)
-    for numeric in (COUNT, AMOUNT, SPEED):
-        unparsed = cells.parse_number(text, numeric).isNull() & cells.is_number(text)
-        too_large = F.when(kind == numeric, unparsed).otherwise(too_large)
-    return too_large
-
-
 def type_losses(chunks: DataFrame) -> DataFrame:
     """Per file and date or number column: how many cells typing loses, and how many overflow."""
     return (
         sheet_cells(chunks)
-        .where(F.col("column_type") != TEXT)
-        .withColumns({"lost": is_lost(), "overflow": is_overflow()})
+        .where(f"column_type <> '{TEXT}'")
+        .withColumn("lost", F.expr(cells.is_lost("cell_text", "column_type")))
         .groupBy("filename", "sheet_name", "column_name")
         .agg(
             F.expr("count(*) AS n_cells"),
             F.expr("count_if(lost) AS n_lost"),
-            F.expr("count_if(overflow) AS n_overflow"),
+            F.expr(f"count_if({cells.is_overflow('cell_text', 'column_type')}) AS n_overflow"),
             F.expr("min(cell_text) FILTER (WHERE lost) AS example_lost"),
         )
     )
@@ -126,18 +121,15 @@ def typed_rows(chunks: DataFrame, sheet: Sheet, *carried: str) -> DataFrame:
     A column that the file lacks is null. ``row_index`` counts the rows of a chunk from 0, and the
     ``carried`` columns of the chunk come along.
     """
+    places = [f"int(array_position(names, '{name}')) - 1 AS {name}" for name in sheet.columns]
+    values = [
+        f"{cells.parse_as(f'get(cells, place.{name})', kind)} AS {name}"
+        for name, kind in sheet.columns.items()
+    ]
     # Columns are located once per chunk, not once per row.
-    places = ", ".join(f"int(array_position(names, '{name}')) - 1 AS {name}" for name in sheet.columns)
     return (
-        chunks.where(F.col("source_table") == sheet.table)
-        .selectExpr(*carried, "rows", f"struct({places}) AS place")
+        chunks.where(f"source_table = '{sheet.table}'")
+        .selectExpr(*carried, "rows", f"struct({', '.join(places)}) AS place")
         .selectExpr(*carried, "place", "posexplode(rows.cells) AS (row_index, cells)")
-        .select(
-            *carried,
-            "row_index",
-            *(
-                cells.parse_as(F.expr(f"get(cells, place.{name})"), kind).alias(name)
-                for name, kind in sheet.columns.items()
-            ),
-        )
+        .selectExpr(*carried, "row_index", *values)
     )

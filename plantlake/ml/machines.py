@@ -18,6 +18,9 @@ SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 50
 MACHINES_PER_TASK = 500_000
 
+# A standard deviation under this is floating-point noise on a constant.
+NO_SPREAD = 1e-9
+
 
 def loss_profiles(orders: DataFrame, min_orders: int = 10) -> DataFrame:
     """Mean availability, performance and quality of each machine with enough rated orders."""
@@ -34,10 +37,10 @@ def cluster(profiles: DataFrame, groups: int = 4) -> DataFrame:
     profiles = materialize(profiles)
     moments = profiles.agg(F.count("*"), *(F.array(F.avg(m), F.stddev_pop(m)) for m in MEANS))
     n_machines, *scales = moments.first()
-    if n_machines == 0:
+    if n_machines == 0 or all(spread < NO_SPREAD for _, spread in scales):
         return profiles.withColumn("cluster_id", F.lit(0))
     standardised = [
-        (F.col(name) - round(centre, 9)) / round(spread, 9) if spread > 1e-9 else F.lit(0.0)
+        (F.col(name) - round(centre, 9)) / round(spread, 9) if spread >= NO_SPREAD else F.lit(0.0)
         for name, (centre, spread) in zip(MEANS, scales)
     ]
     # Seeding samples each partition, so the layout must follow from the machines alone.

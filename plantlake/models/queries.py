@@ -1,7 +1,6 @@
 """Named queries for the Gold models and jobs. Those that write use a scratch warehouse."""
 
 import logging
-from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -14,6 +13,7 @@ from plantlake.models.star import star_of
 from plantlake.plans.daily import run_daily
 from plantlake.plans.gold import Refresh, model_sizes, read_model, refresh_gold, store_model
 from plantlake.plans.quality import route
+from plantlake.plans.two_loads import load_twice
 from plantlake.quality.rules import standard_rules
 from plantlake.runs import DEFAULT_CUTOFF, DEFAULT_RUN, Run
 from plantlake.schemas import ORDERS, READINGS, SCRAP, STOPS
@@ -181,21 +181,6 @@ def warehouse_database_publish(
     return database.read(spark, table, database.split_by('"temps_key"'))
 
 
-def load_twice(
-    spark: SparkSession, data_dir: str, run: Run, cutoff: datetime, facts: Sequence[str]
-) -> list[DataFrame]:
-    warehouse = Extract(spark, data_dir).new_warehouse()
-    earlier = star_of(spark, data_dir, Run(run.id, cutoff), loaded_before=cutoff)
-    current = star_of(spark, data_dir, run)
-
-    def load(fact: str) -> DataFrame:
-        store_model(warehouse, fact, earlier[fact].withColumn("load_no", F.lit(1)), Refresh.FULL)
-        batch = current[fact].withColumn("load_no", F.lit(2))
-        return store_model(warehouse, fact, batch, Refresh.INCREMENTAL)
-
-    return concurrently(spark, [partial(load, fact) for fact in facts])
-
-
 def _stored(spark: SparkSession, data_dir: str, run: Run, model: str) -> DataFrame:
     warehouse = Extract(spark, data_dir).new_warehouse()
     return store_model(warehouse, model, star_of(spark, data_dir, run)[model])

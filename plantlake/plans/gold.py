@@ -120,11 +120,10 @@ def read_model(warehouse: Warehouse, model: str) -> DataFrame:
 
 def model_sizes(warehouse: Warehouse) -> DataFrame:
     """Each published model with its layer and its number of rows."""
+    published = concurrently(warehouse.spark, [partial(read_model, warehouse, m) for m in LAYERS])
     return union_all(
-        read_model(warehouse, model).selectExpr(
-            f"'{model}' AS model", f"'{layer}' AS layer", "count(*) AS row_count"
-        )
-        for model, layer in LAYERS.items()
+        rows.selectExpr(f"'{model}' AS model", f"'{layer}' AS layer", "count(*) AS row_count")
+        for rows, (model, layer) in zip(published, LAYERS.items())
     )
 
 

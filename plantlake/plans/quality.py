@@ -20,6 +20,7 @@ from plantlake.quality.verdicts import QUARANTINE, VALIDATED
 from plantlake.runs import Run
 from plantlake.schemas import READINGS, SHEETS, Sheet
 from plantlake.session import concurrently, materialize
+from plantlake.sources.folders import Workspace
 from plantlake.sources.warehouse import Warehouse
 
 
@@ -95,7 +96,7 @@ def route(
     if any(table.exists() for table in tables.values()):
         stored = stored_verdicts(warehouse, sheet).select("destination", "_id")
         judged = not_yet_stored(judged, stored, "_id")
-    with warehouse.root.workspace() as work:
+    with Workspace(warehouse.root) as work:
         judged.write.partitionBy("destination").parquet((work / "rows").path)
         added = {to: table.adopt(work / f"rows/destination={to}") for to, table in tables.items()}
     return _verdicts(sheet, added)

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.functions.literals import names_where, text_map
 from plantlake.functions.numbers import rounded_percent
 from plantlake.quality.rules import CRITICAL, WARNING, Rule
 from plantlake.runs import Run
@@ -32,9 +33,7 @@ def is_rejected(rules: Iterable[Rule]) -> Column:
 
 def broken_codes(rules: Iterable[Rule]) -> Column:
     """The sorted codes of the rules that the row breaks."""
-    by_code = sorted(rules, key=lambda rule: rule.code)
-    hits = ", ".join(f"if({_is_broken(rule)}, {_quoted(rule.code)}, '')" for rule in by_code)
-    return F.expr(f"array_remove(CAST(array({hits}) AS array<string>), '')")
+    return F.expr(names_where({rule.code: _is_broken(rule) for rule in rules}))
 
 
 def failed_rules(rules: Iterable[Rule]) -> Column:
@@ -73,20 +72,17 @@ def violations(
     rows: DataFrame, table: str, rules: Sequence[Rule], run: Run, *carried: str
 ) -> DataFrame:
     """The violation log of one table: a row per row and broken rule, with any ``carried`` values."""
-    details = ", ".join(
-        f"{_quoted(rule.code)}, "
-        f"array({_quoted(rule.family)}, {_quoted(rule.severity)}, {_quoted(rule.description)})"
-        for rule in rules
-    )
-    detail = F.expr(f"CAST(map({details}) AS map<string, array<string>>)[rule_code]")
+    details = {
+        "rule_family": {rule.code: rule.family for rule in rules},
+        "severity": {rule.code: rule.severity for rule in rules},
+        "description": {rule.code: rule.description for rule in rules},
+    }
     return rows.withColumn("rule_code", F.explode(broken_codes(rules))).select(
         F.lit(run.id).alias("dag_run_id"),
         F.lit(table).alias("source_table"),
         F.col("_id").alias("source_row_id"),
         "rule_code",
-        detail[0].alias("rule_family"),
-        detail[1].alias("severity"),
-        detail[2].alias("description"),
+        *(F.expr(f"{text_map(by_code)}[rule_code] AS {name}") for name, by_code in details.items()),
         F.lit(True).alias("is_violated"),
         run.wall_clock.alias("checked_at"),
         *carried,
@@ -126,10 +122,3 @@ def _any_broken(rules: Iterable[Rule]) -> Column:
 def _is_broken(rule: Rule) -> str:
     # The line break ends a trailing SQL comment.
     return f"(({rule.violated_when}\n) IS TRUE)"
-
-
-def _quoted(text: str | None) -> str:
-    if text is None:
-        return "NULL"
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.numbers import MINUTES_TOTAL
 from plantlake.functions.text import product_code
-from plantlake.operators.graph import connected_components, distance_from_heads
+from plantlake.operators.components import connected_components
 from plantlake.operators.joins import lookup
 from plantlake.operators.ordered import in_order, running, sum_before
+from plantlake.operators.paths import distance_from_heads
 
 
 def by_product_pair(changeovers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -45,7 +46,10 @@ def by_product_pair(changeovers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def campaigns(changeovers: DataFrame) -> DataFrame:
     """The sets of orders connected by changeovers, each named after its smallest order code."""
-    return connected_components(_links(changeovers)).selectExpr(
+    # A chain runs on one machine, so this order puts nearly all of its links in one batch.
+    along_chains = ["machine", "date_debut", "source_id"]
+    clustered = changeovers.repartitionByRange(*along_chains).sortWithinPartitions(*along_chains)
+    return connected_components(_links(clustered)).selectExpr(
         "node AS code_of", "component AS campaign_id", "size AS campaign_size"
     )
 

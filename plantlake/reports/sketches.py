@@ -78,5 +78,5 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
         rows.selectExpr("count(*) AS n_total", f"map({sketches}) AS leaders")
         .selectExpr("n_total", "explode(leaders) AS (column_name, items)")
         .selectExpr("column_name", "inline(items) AS (key_value, n_estimate)", "n_total")
-        .where(f"n_estimate >= {cut} * n_total")
+        .where(f"key_value IS NOT NULL AND n_estimate >= {cut} * n_total")
     )

@@ -1,14 +1,16 @@
 """Session settings, shared scratch space and concurrent Spark actions."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlake.sources.folders import Folder
+from plantlake.sources.folders import Folder, Workspace
 
 T = TypeVar("T")
 
@@ -18,10 +20,15 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a task write a few partitions at once, instead of sorting all its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_spaces: dict[str, Workspace] = {}
+_scratch_lock = Lock()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results do not depend on any of them."""
@@ -29,16 +36,44 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the duration of a block, except those that the session has chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="plantlake-"))
-        shared = context.getCheckpointDir()
-    return (Folder(spark, shared) / f"plantlake-{context.applicationId}").unique(purpose)
+    with _scratch_lock:
+        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if shared is None:
+            if not is_local(spark):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="plantlake-"))
+            shared = context.getCheckpointDir()
+        if shared not in _scratch_spaces:
+            _scratch_spaces[shared] = Workspace(Folder(spark, shared), "plantlake")
+        return Folder(spark, _scratch_spaces[shared].path).unique(purpose)
+
+
+def release_scratch() -> None:
+    """Remove the scratch space that this process made. Results kept there become unreadable."""
+    with _scratch_lock:
+        while _scratch_spaces:
+            _scratch_spaces.popitem()[1].remove()
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

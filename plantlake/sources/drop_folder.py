@@ -6,6 +6,7 @@ Only files directly in the folder whose name ends in ``.xlsx`` count. All reader
 
 import hashlib
 import posixpath
+import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date
@@ -18,6 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.session import default_settings
 from plantlake.sources.folders import Folder
 from plantlake.sources.tables import empty_frame
 
@@ -26,36 +28,47 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SUFFIX = ".xlsx"
 ARCHIVE = "archive"
+# Workbooks are compressed XML, and this much takes a core about half a minute to decode.
+BYTES_PER_TASK = 32 << 20
+
 _FILES = "filename string, content binary"
+# Without the recursive lookup, a subfolder named like a partition would hide the files beside it.
+_BINARY_FILES = {"format": "binaryFile", "pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def scan(folder: Folder) -> DataFrame:
     """The workbooks now in the folder. Subfolders, the ever-growing archive too, are not listed."""
-    regular, irregular = _list(folder)
-    files = _read_by_name(folder, irregular)
-    if regular:
-        found = folder.spark.read.format("binaryFile").load(f"{folder.path}/*{SUFFIX}")
-        files = files.unionByName(_named(found))
-    return _fingerprinted(files)
+    spark, entries = folder.spark, _list(folder)
+    regular, irregular = _split(folder, entries)
+    # A colon in any name of the folder breaks Hadoop's pattern matching.
+    if not regular or any(":" in entry.base_name for entry in entries):
+        return _read_directly(folder, regular + irregular)
+    cores = spark.sparkContext.defaultParallelism
+    # Left alone, Spark starts a task per file to look up its size, and one per 32 files to read.
+    with default_settings(spark, {_LISTING_TASKS: str(cores)}):
+        found = spark.read.load(f"{folder.path}/*{SUFFIX}", **_BINARY_FILES)
+    tasks = max(cores, sum(entry.size for entry in regular) // BYTES_PER_TASK)
+    return _top_level(found, folder).coalesce(tasks).unionByName(_read_directly(folder, irregular))
 
 
 def watch(folder: Folder, max_files_per_batch: int) -> DataFrame:
     """The folder as a stream. It misses the files that :func:`scan_irregular` returns."""
-    arrivals = (
-        folder.spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("pathGlobFilter", f"*{SUFFIX}")
-        .option("maxFilesPerTrigger", max_files_per_batch)
+    arrivals = folder.spark.readStream.load(
+        folder.create().path,
+        schema="path string, modificationTime timestamp_ltz, length bigint, content binary",
+        maxFilesPerTrigger=max_files_per_batch,
         # A copied file keeps its modification time, so no file is too old to be new.
-        .option("maxFileAge", "36500d")
-        .load(folder.create().path)
+        maxFileAge="36500d",
+        **_BINARY_FILES,
     )
-    return _fingerprinted(_named(arrivals.where("NOT contains(_metadata.file_name, ':')")))
+    return _top_level(arrivals.where("NOT contains(_metadata.file_name, ':')"), folder)
 
 
 def scan_irregular(folder: Folder) -> DataFrame:
     """The workbooks that Spark's file sources cannot deliver."""
-    return _fingerprinted(_read_by_name(folder, _list(folder)[1]))
+    _, irregular = _split(folder, _list(folder))
+    return _read_directly(folder, irregular)
 
 
 def scan_packed(workbooks: DataFrame) -> DataFrame:
@@ -105,26 +118,33 @@ def archive(files: DataFrame, folder: Folder, day: date) -> None:
     _for_each_file(files.select("filename", "file_hash"), folder, move)
 
 
-def _list(folder: Folder) -> tuple[list[str], list[str]]:
-    """Split the workbooks' names into those that Spark's file sources read and those they do not.
+def _list(folder: Folder) -> list[fs.FileInfo]:
+    system, root = fs.FileSystem.from_uri(folder.uri)
+    return system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+
 
-    They pass over empty files and names that start with a dot or an underscore, and a colon in any
-    name of the folder breaks their pattern matching.
+def _split(
+    folder: Folder, entries: list[fs.FileInfo]
+) -> tuple[list[fs.FileInfo], list[fs.FileInfo]]:
+    """The workbooks that Spark's file sources read, and those that they skip or fail on.
+
+    These are empty files, names that start with a dot or an underscore or contain a colon, and
+    names that the JVM's locale cannot spell.
     """
-    system, root = fs.FileSystem.from_uri(folder.uri)
-    entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    matchable = not any(":" in entry.base_name for entry in entries)
+    jvm_encoding = folder.spark._jvm.System.getProperty("sun.jnu.encoding")
+    spells_all = jvm_encoding == "UTF-8" or not folder.uri.startswith("file:")
+    unusual = r"^[._]|:" if spells_all else r"^[._]|:|[^\x00-\x7f]"
     regular, irregular = [], []
     for entry in entries:
         if entry.is_file and entry.base_name.endswith(SUFFIX):
-            readable = matchable and entry.size > 0 and not entry.base_name.startswith(("_", "."))
-            (regular if readable else irregular).append(entry.base_name)
+            is_irregular = entry.size == 0 or re.search(unusual, entry.base_name)
+            (irregular if is_irregular else regular).append(entry)
     return regular, irregular
 
 
-def _read_by_name(folder: Folder, names: list[str]) -> DataFrame:
-    if not names:
-        return empty_frame(folder.spark, _FILES)
+def _read_directly(folder: Folder, entries: list[fs.FileInfo]) -> DataFrame:
+    if not entries:
+        return _fingerprinted(empty_frame(folder.spark, _FILES))
     uri = folder.uri
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +153,8 @@ def _read_by_name(folder: Folder, names: list[str]) -> DataFrame:
             content = _content(system, f"{root}/{name}")
             yield pa.RecordBatch.from_pylist([{"filename": name, "content": content}])
 
-    listed = folder.spark.createDataFrame([(name,) for name in names], "filename string")
-    return listed.mapInArrow(read, _FILES)
+    names = pa.table({"filename": [entry.base_name for entry in entries]})
+    return _fingerprinted(folder.spark.createDataFrame(names).mapInArrow(read, _FILES))
 
 
 def _for_each_file(
@@ -158,8 +178,10 @@ def _content(system: fs.FileSystem, path: str) -> bytes:
         return stream.read()
 
 
-def _named(binary_files: DataFrame) -> DataFrame:
-    return binary_files.selectExpr("substring_index(path, '/', -1) AS filename", "content")
+def _top_level(binary_files: DataFrame, folder: Folder) -> DataFrame:
+    depth = len(re.split("/+", folder.uri)) + 1
+    own = binary_files.where(f"size(split(_metadata.file_path, '/+')) = {depth}")
+    return _fingerprinted(own.selectExpr("substring_index(path, '/', -1) AS filename", "content"))
 
 
 def _fingerprinted(files: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from os import PathLike
 from uuid import uuid4
 
@@ -66,16 +64,26 @@ class Folder:
         if system.exists(target_path) or not system.rename(path, target_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    @contextmanager
-    def workspace(self) -> Iterator[Folder]:
-        """A new hidden child to prepare files in. What is left in it afterwards is removed."""
-        made_here = self.unique("_work").create()
-        try:
-            yield made_here
-        finally:
-            system, path = made_here._resolve()
-            system.delete(path, True)
-
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class Workspace(Folder):
+    """A new folder to prepare files in, and the only kind of folder that is ever removed.
+
+    Its default name starts with an underscore, which hides it from readers of its parent.
+    """
+
+    def __init__(self, parent: Folder, prefix: str = "_work") -> None:
+        super().__init__(parent.spark, parent.unique(prefix).create().path)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        system, path = self._resolve()
+        system.delete(path, True)

@@ -11,7 +11,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlake.sources.folders import Folder
+from plantlake.sources.folders import Folder, Workspace
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -49,7 +49,7 @@ class AppendTable:
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, matched to the declared schema by name. Returns them as stored."""
         declared = empty_frame(rows.sparkSession, self.schema).schema
-        with self.folder.workspace() as work:
+        with Workspace(self.folder) as work:
             rows.to(declared).write.parquet((work / "rows").path)
             return self.adopt(work / "rows")
 
@@ -99,44 +99,55 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole contents. Returns them as stored."""
-        version = self._write(rows, "full")
-        stored = rows.sparkSession.read.schema(rows.schema).parquet(version.path)
-        return stored.select(*rows.columns) if self.partition_by else stored
-
-    def replace_partitions(self, rows: DataFrame, cleared: Sequence[Sequence[str]] = ()) -> None:
+        with Workspace(self.folder) as work:
+            written = work / "rows"
+            rows.write.partitionBy(*self.partition_by).parquet(written.path)
+            if self.partition_by and not self._partitions(written):
+                # Without rows Spark writes no partition, and so no file to keep the schema in.
+                placeholder = written / self._partition_name([0] * len(self.partition_by))
+                rows.drop(*self.partition_by).limit(0).write.parquet(placeholder.path)
+            version = self._commit(written, "full")
+        return rows.sparkSession.read.schema(rows.schema).parquet(version.path)
+
+    def replace_partitions(self, rows: DataFrame, cleared: Sequence[Sequence] = ()) -> None:
         """Replace, all at once, the partitions that ``rows`` has and those listed in ``cleared``.
 
         ``cleared`` holds the values of the partition columns, for partitions that may end up empty.
         """
-        self._write(rows, "part", cleared)
+        with Workspace(self.folder) as work:
+            written = work / "rows"
+            rows.write.partitionBy(*self.partition_by).parquet(written.path)
+            filled = set(map(unquote, self._partitions(written)))
+            for name in map(self._partition_name, cleared):
+                if unquote(name) not in filled:
+                    (written / name).create()
+            self._commit(written, "part")
 
     def current_folders(self) -> list[Folder]:
         """The folders that hold the current rows. Any other may be expired."""
         versions = self._versions()
         if not self.partition_by:
             return [self.folder / version for version in versions[-1:]]
-        last_full = max((version for version in versions if "-full-" in version), default="")
-        live = (path for path in self.folder.glob(f"version=*/{self._pattern}") if path >= last_full)
-        newest = {unquote(path.partition("/")[2]): path for path in live}
-        return [self.folder / path for path in newest.values()]
-
-    @property
-    def _pattern(self) -> str:
-        return "/".join(f"{name}=*" for name in self.partition_by)
+        newest = {}
+        for version in reversed(versions):
+            for name in self._partitions(self.folder / version):
+                newest.setdefault(unquote(name), self.folder / version / name)
+            if "-full-" in version:
+                break
+        return list(newest.values())
 
     def _versions(self) -> list[str]:
         return self.folder.glob("version=*")
 
-    def _write(self, rows: DataFrame, kind: str, cleared: Sequence[Sequence[str]] = ()) -> Folder:
-        with self.folder.workspace() as work:
-            written = work / "rows"
-            rows.write.partitionBy(*self.partition_by).parquet(written.path)
-            filled = {unquote(path) for path in written.glob(self._pattern)} if cleared else set()
-            for values in cleared:
-                names = (f"{n}={quote(str(v), safe='')}" for n, v in zip(self.partition_by, values))
-                if unquote(partition := "/".join(names)) not in filled:
-                    (written / partition).create()
-            numbers = [int(name.partition("=")[2].partition("-")[0]) for name in self._versions()]
-            version = self.folder.unique(f"version={max(numbers, default=0) + 1:09d}-{kind}")
-            written.move_to(version)
+    def _partitions(self, version: Folder) -> list[str]:
+        return version.glob("/".join(f"{column}=*" for column in self.partition_by))
+
+    def _partition_name(self, values: Sequence) -> str:
+        pairs = zip(self.partition_by, values)
+        return "/".join(f"{column}={quote(str(value), safe='')}" for column, value in pairs)
+
+    def _commit(self, written: Folder, kind: str) -> Folder:
+        numbers = [int(name.partition("=")[2].partition("-")[0]) for name in self._versions()]
+        version = self.folder.unique(f"version={max(numbers, default=0) + 1:09d}-{kind}")
+        written.move_to(version)
         return version

@@ -10,12 +10,12 @@ import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
+from decimal import Decimal
 from functools import partial
 from itertools import islice
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -25,7 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROWS_PER_CHUNK = 1_000
-BYTES_PER_BATCH = 16 << 20
+CHUNKS_PER_BATCH = 64
+XML_BYTES_PER_READ = 1 << 16
 
 # From the file format: the built-in number formats that show a date or time, and the last column.
 DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -62,29 +63,20 @@ def read_workbooks(
 def _decode_files(
     batches: Iterable[pa.RecordBatch], sheets: Sequence[str], lenient: bool
 ) -> Iterator[pa.RecordBatch]:
-    waiting, size = [], 0
-    for batch in batches:
-        for file in batch.to_pylist():
-            content = file.pop("content")
-            try:
-                chunks = [_record(file, chunk) for chunk in _chunks(content, sheets, lenient)]
-            except MemoryError:
-                raise
-            except Exception as error:
-                # Damage surfaces as zip, zlib, XML, lookup or conversion errors alike.
-                failed = {"chunk_no": 0, "error": f"{type(error).__name__}: {error}"}
-                chunks = [_record(file, failed | {"sheet_name": sheet}) for sheet in sheets]
-            for chunk in chunks:
-                waiting.append(chunk)
-                size += chunk.get_total_buffer_size()
-                if size >= BYTES_PER_BATCH:
-                    yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
-                    waiting, size = [], 0
-    yield from pa.Table.from_batches(waiting, _CHUNK).combine_chunks().to_batches()
-
-
-def _record(file: dict, chunk: dict) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([{"headers": [], "rows": []} | file | chunk], _CHUNK)
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        chunks = (file | chunk for chunk in _chunks(file.pop("content"), sheets, lenient))
+        decoded = []
+        try:
+            while some := list(islice(chunks, CHUNKS_PER_BATCH)):
+                decoded.append(pa.RecordBatch.from_pylist(some, _CHUNK))
+        except MemoryError:
+            raise
+        except Exception as error:
+            # Damage surfaces as zip, zlib, XML, lookup or conversion errors alike.
+            file |= {"chunk_no": 0, "error": repr(error), "headers": [], "rows": []}
+            failed = [file | {"sheet_name": sheet} for sheet in sheets]
+            decoded = [pa.RecordBatch.from_pylist(failed, _CHUNK)]
+        yield from decoded
 
 
 def _chunks(content: bytes, sheets: Sequence[str], lenient: bool) -> Iterator[dict]:
@@ -107,52 +99,51 @@ class _Workbook:
 
     def __init__(self, content: bytes) -> None:
         self.archive = ZipFile(io.BytesIO(content))
-        links = self._xml("xl/_rels/workbook.xml.rels")
         parts = {}
-        for link in links:
+        for link in self._xml("xl/_rels/workbook.xml.rels"):
             part = posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
             parts[link.get("Id")] = parts[link.get("Type").rpartition("/")[2]] = part
 
         book = self._xml("xl/workbook.xml")
-        self.ns = book.tag.removesuffix("workbook")
+        self.ns = ns = book.tag.removesuffix("workbook")
+        self.value_tag, self.text_tag = f"{ns}v", f"{ns}t"
         self.sheet_parts = {
             sheet.get("name"): parts[value]
-            for sheet in book.iter(f"{self.ns}sheet")
+            for sheet in book.iter(f"{ns}sheet")
             for attribute, value in sheet.items()
             if attribute.endswith("}id")
         }
-        settings = book.iter(f"{self.ns}workbookPr")
-        self.from_1904 = any(setting.get("date1904") in ("1", "true") for setting in settings)
-        strings = self._xml(parts["sharedStrings"]) if "sharedStrings" in parts else ()
-        self.strings = [self._rich_text(item) for item in strings]
+        self.from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iter(f"{ns}workbookPr"))
+        shared = self._stream(parts["sharedStrings"], "*") if "sharedStrings" in parts else ()
+        self.strings = [self._rich_text(item) for item in shared]
         self.date_styles = self._date_styles(parts["styles"]) if "styles" in parts else set()
 
     def rows(self, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
-        """Stream a sheet's rows. Omitted cells become ``None``; omitted rows stay omitted."""
-        row_no, row_tag, cell_tag = 0, f"{self.ns}row", f"{self.ns}c"
-        for _, row in ElementTree.iterparse(self.archive.open(self.sheet_parts[sheet])):
-            if row.tag == row_tag:
-                row_no, cells = int(row.get("r", row_no + 1)), []
-                for cell in row.iter(cell_tag):
-                    column = _column_no(cell.get("r", "")) or len(cells) + 1
-                    cells += [None] * (column - len(cells))
-                    cells[column - 1] = self._text(cell) or None
-                row.clear()
-                yield row_no, cells
+        """A sheet's numbered rows. Omitted cells become ``None``; omitted rows stay omitted."""
+        row_no, cell_tag, column_numbers = 0, f"{self.ns}c", {}
+        for row in self._stream(self.sheet_parts[sheet], f"*/{self.ns}sheetData"):
+            row_no, cells = int(row.get("r", row_no + 1)), []
+            for cell in row.findall(cell_tag):
+                letters = cell.get("r", "").rstrip("0123456789")
+                if letters not in column_numbers:
+                    column_numbers[letters] = _column_no(letters)
+                column = column_numbers[letters] or len(cells) + 1
+                cells += [None] * (column - len(cells))
+                cells[column - 1] = self._text(cell) or None
+            yield row_no, cells
 
     def _text(self, cell: ElementTree.Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(self._rich_text, cell.findall(f"{self.ns}is")))
-        stored = cell.findtext(f"{self.ns}v")
+            return self._rich_text(cell[-1]) if len(cell) else None
+        stored = cell.findtext(self.value_tag)
         if not stored or kind == "e":
             return None
         if kind == "s":
             return self.strings[int(stored)]
-        if kind == "n" and cell.get("s", "0") in self.date_styles:
-            return self._date_text(float(stored))
         if kind == "n":
-            return np.format_float_positional(float(stored) + 0.0, trim="-")
+            is_date = cell.get("s", "0") in self.date_styles
+            return self._date_text(float(stored)) if is_date else _number_text(float(stored))
         if kind == "d":
             return stored.replace("T", " ")[: len("yyyy-MM-dd HH:mm:ss")]
         return str(stored == "1") if kind == "b" else stored
@@ -168,8 +159,9 @@ class _Workbook:
             return None
 
     def _rich_text(self, item: ElementTree.Element) -> str:
-        runs = (item, *item.findall(f"{self.ns}r"))
-        return "".join(run.findtext(f"{self.ns}t", "") for run in runs)
+        return item.findtext(self.text_tag) or "".join(
+            run.findtext(self.text_tag, "") for run in item.findall(f"{self.ns}r")
+        )
 
     def _date_styles(self, part: str) -> set[str]:
         styles = self._xml(part)
@@ -183,12 +175,31 @@ class _Workbook:
     def _xml(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self.archive.read(part))
 
+    def _stream(self, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
+        """The children of one element of a large part, which is never held as a whole."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        with self.archive.open(part) as source:
+            while block := source.read(XML_BYTES_PER_READ):
+                parser.feed(block)
+                for parent in document.findall(parent_path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{parent_path}/*")
+
+
+def _number_text(number: float) -> str:
+    """The shortest plain decimal that gives the same double."""
+    text = repr(number + 0.0)
+    return format(Decimal(text), "f") if "e" in text else text.removesuffix(".0")
+
 
-def _column_no(address: str) -> int:
-    """``C7`` is column 3. A cell without an address gives 0."""
+def _column_no(letters: str) -> int:
+    """``C`` is column 3. No letters give 0."""
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 0 <= number <= MAX_COLUMNS:
-        raise ValueError(f"no such cell: {address}")
+        raise ValueError(f"no such column: {letters}")
     return number

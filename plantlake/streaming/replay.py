@@ -16,6 +16,7 @@ from plantlake.schemas import Sheet
 from plantlake.session import concurrently, scratch_folder
 from plantlake.sources import drop_folder
 from plantlake.sources.extract import Extract
+from plantlake.sources.folders import Workspace
 from plantlake.sources.warehouse import Warehouse
 from plantlake.streaming.intake import load_arrivals
 
@@ -28,7 +29,7 @@ def replay_bronze(
     """Refill the Bronze tables of an empty warehouse, and run ``job`` after each delivery."""
     spark = extract.spark
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse").path)
-    with warehouse.root.workspace() as waiting:
+    with Workspace(warehouse.root) as waiting:
 
         def split(sheet: Sheet) -> None:
             rows = _with_delivery(extract.bronze(sheet), "_ingested_at")

@@ -1,13 +1,13 @@
 """Running a stream up to date, and keeping a keyed table current from its batches."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.operators.sets import latest_per_key, union_all
+from plantlake.session import default_settings
 from plantlake.sources.folders import Folder
 from plantlake.sources.tables import VersionedTable
 
@@ -58,7 +58,7 @@ class KeyedTable:
 
     def follow(self, aggregate: DataFrame) -> None:
         """Bring the table up to date with a streaming aggregation on its keys."""
-        with _defaults(aggregate.sparkSession, STATE_SETTINGS):
+        with default_settings(aggregate.sparkSession, STATE_SETTINGS):
             catch_up(aggregate, self.upsert, self.checkpoint, "update")
 
     def read(self, where: Column | str = "true") -> DataFrame:
@@ -88,15 +88,3 @@ class KeyedTable:
     def _batches(self) -> VersionedTable:
         schema = f"{self.schema}, is_deleted boolean, batch_id bigint"
         return VersionedTable(self.folder, schema, ["batch_id"])
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = settings.keys() - spark.conf.getAll.keys()
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
