@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.keys import row_fingerprint
-from plantlake.functions.numbers import SKETCH_BITS, total
+from plantlake.functions.numbers import percent, total
+from plantlake.functions.sketches import SKETCH_BITS, merge_group
 from plantlake.operators.sets import union_all
-from plantlake.schemas import TEXT, Sheet
+from plantlake.schemas import TEXT, TIME, Sheet
 
 
 def rows_per_file(bronze: Mapping[Sheet, DataFrame]) -> DataFrame:
@@ -62,23 +63,65 @@ def repeated_rows(bronze: Mapping[Sheet, DataFrame]) -> DataFrame:
     return groups.where("n_copies > 1").drop("content")
 
 
-def profile_columns(rows: DataFrame, sheet: Sheet) -> DataFrame:
+def lateness(bronze: Mapping[Sheet, DataFrame]) -> DataFrame:
+    """Per table and whole days from event to load: the rows, and the share loaded by then.
+
+    An incremental refresh misses late rows, so this tells how much a full refresh will add. Rows
+    loaded ahead of their event count as on time; rows and sheets without a time are left out.
+    """
+    event_times = {
+        sheet: next((name for name, kind in sheet.columns.items() if kind == TIME), None)
+        for sheet in bronze
+    }
+    delays = union_all(
+        bronze[sheet]
+        .where(f"{time} IS NOT NULL")
+        .selectExpr(
+            f"'{sheet.table}' AS source_table",
+            f"greatest(datediff(to_date(_ingested_at), to_date({time})), 0) AS days_late",
+        )
+        for sheet, time in event_times.items()
+        if time
+    )
+    # The windows see one row per table and number of days.
+    so_far = "sum(n_rows) OVER (PARTITION BY source_table ORDER BY days_late)"
+    return (
+        delays.groupBy("source_table", "days_late")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("loaded_pct", percent(so_far, "sum(n_rows) OVER (PARTITION BY source_table)"))
+    )
+
+
+def profile_columns(bronze: Mapping[Sheet, DataFrame]) -> DataFrame:
     """Per business column: its null, blank and padded values, and an estimate of distinct ones.
 
-    It takes one scan, and only fixed-size sketches are shuffled.
+    Each table is scanned once, and only counts and fixed-size sketches are shuffled.
     """
+    partial = union_all(_partial_profiles(rows, sheet) for sheet, rows in bronze.items())
+    listed = ", ".join(f"('{sheet.table}', '{name}')" for sheet in bronze for name in sheet.columns)
+    also_if_empty = partial.sparkSession.sql(f"VALUES {listed} AS t (source_table, column_name)")
+    return (
+        union_all([partial, also_if_empty])
+        .groupBy("source_table", "column_name")
+        .agg(
+            *(total(name).alias(name) for name in ("n_rows", "n_null", "n_blank", "n_padded")),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS n_distinct"),
+        )
+    )
+
 
+def _partial_profiles(rows: DataFrame, sheet: Sheet) -> DataFrame:
     def figures(name: str, kind: str) -> str:
         text = name if kind == TEXT else "NULL"
-        sketch = f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS})"
         return f"""struct(
             '{sheet.table}' AS source_table,
             '{name}' AS column_name,
             count(*) AS n_rows,
-            count_if({name} IS NULL) AS n_null,
+            count(*) - count({name}) AS n_null,
             count_if(trim({text}) = '') AS n_blank,
             count_if(trim({text}) NOT IN ('', {text})) AS n_padded,
-            hll_sketch_estimate({sketch}) AS n_distinct)"""
+            hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS}) AS sketch)"""
 
     columns = ", ".join(figures(name, kind) for name, kind in sheet.columns.items())
-    return rows.selectExpr(f"array({columns}) AS columns").select(F.inline("columns"))
+    profiles = rows.groupBy(merge_group()).agg(F.expr(f"array({columns}) AS columns"))
+    return profiles.select(F.inline("columns"))

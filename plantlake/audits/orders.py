@@ -6,10 +6,18 @@ from pyspark.sql import functions as F
 from plantlake.functions.literals import names_where
 from plantlake.functions.numbers import total, total_minutes
 from plantlake.functions.text import product_code
+from plantlake.functions.times import minutes_between
 from plantlake.models.staging import latest_readings
 from plantlake.operators.intervals import open_interval_timeline
 from plantlake.operators.joins import lookup
-from plantlake.operators.ordered import as_of_join, in_order, last_before, running, sum_before
+from plantlake.operators.ordered import (
+    as_of_join,
+    in_order,
+    last_before,
+    max_before,
+    running,
+    sum_before,
+)
 from plantlake.operators.sets import latest_per_key, union_all
 
 # Each figure reported elsewhere, and the order's own figure it should equal.
@@ -22,7 +30,11 @@ _COMPARED = {
 
 
 def orphans(
-    snapshots: DataFrame, stops: DataFrame, scrap: DataFrame, readings: DataFrame, reports: DataFrame
+    snapshots: DataFrame,
+    stops: DataFrame,
+    scrap: DataFrame,
+    readings: DataFrame,
+    reports: DataFrame,
 ) -> DataFrame:
     """The order codes that other sheets name but that have no valid snapshot, and what they carry.
 
@@ -158,3 +170,50 @@ def attribute_stops(stops: DataFrame, orders: DataFrame) -> DataFrame:
                 WHEN booked_was_running THEN 'match'
                 ELSE 'other_order' END AS verdict""",
     )
+
+
+def double_bookings(orders: DataFrame) -> DataFrame:
+    """The finished orders that began while an earlier order still occupied their machine.
+
+    Of several such earlier orders, the one that ended last is named.
+    """
+    finished = orders.where("date_debut < date_fin")
+    ordered = in_order(
+        finished.select("code_of", "machine", "date_debut", "date_fin"),
+        "machine",
+        "date_debut",
+        "code_of",
+    )
+    overlap = minutes_between("date_debut", "least(date_fin, blocker.date_fin)")
+    return (
+        running(ordered, ["machine"], blocker=max_before(F.struct("date_fin", "code_of")))
+        .where("blocker.date_fin > date_debut")
+        .select(
+            "code_of",
+            "machine",
+            "date_debut",
+            F.col("blocker.code_of").alias("overlaps_code_of"),
+            overlap.alias("overlap_min"),
+        )
+    )
+
+
+def repeat_inflation(stops: DataFrame, scrap: DataFrame) -> DataFrame:
+    """Per order code, the part of its downtime and scrap features that repeated rows make up."""
+
+    def repeats(rows: DataFrame, validation_time: str) -> DataFrame:
+        content = rows.drop("source_id", validation_time).columns
+        return rows.groupBy(*content).agg(F.expr("count(*) - 1 AS extra")).where("extra > 0")
+
+    extras = union_all(
+        [
+            repeats(stops, "validated_at").selectExpr("code_of", "extra AS stops", "duree_min"),
+            repeats(scrap, "date_validation").selectExpr("code_of", "extra AS scrap", "quantite"),
+        ]
+    )
+    return extras.groupBy("code_of").agg(
+        total("stops").alias("extra_stops"),
+        total_minutes("stops * duree_min").alias("extra_stop_min"),
+        total("scrap").alias("extra_scrap_entries"),
+        total("scrap * quantite").alias("extra_scrap_qty"),
+    )

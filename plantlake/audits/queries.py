@@ -28,10 +28,14 @@ def repeated_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.repeated_rows(Extract(spark, data_dir).bronze_tables())
 
 
+def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the event rows reach Bronze, to decide how often to refresh in full."""
+    return loads.lateness(Extract(spark, data_dir).bronze_tables())
+
+
 def approx_bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every business column, to see where new rules are needed."""
-    bronze = Extract(spark, data_dir).bronze_tables()
-    return union_all(loads.profile_columns(rows, sheet) for sheet, rows in bronze.items())
+    return loads.profile_columns(Extract(spark, data_dir).bronze_tables())
 
 
 def unresolved_fact_keys(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -87,3 +91,14 @@ def stop_order_attribution(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     """The order really running when each stop began, exposing stops booked to the wrong one."""
     star = star_of(spark, data_dir, run, compute_once=["stg_realisations"])
     return orders.attribute_stops(star.stg_arrets, star.stg_realisations)
+
+
+def double_booked_orders(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The orders that start on a machine that is still busy, a sign of a wrong time or machine."""
+    return orders.double_bookings(star_of(spark, data_dir, run).stg_realisations)
+
+
+def repeat_inflation(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """How much overlapping exports inflate each order's downtime and scrap features."""
+    star = star_of(spark, data_dir, run)
+    return orders.repeat_inflation(star.stg_arrets, star.stg_rebuts)

@@ -82,8 +82,9 @@ def build_parser() -> argparse.ArgumentParser:
     publish.add_argument("--url", required=True, help="the database's JDBC address")
     publish.add_argument("--table", help="default: the model's name")
 
-    listing = "\n".join(f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
-    query = add("query", _query, dated, epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
+    purposes = [f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()]
+    listing = {"epilog": "\n".join(purposes), "formatter_class": argparse.RawTextHelpFormatter}
+    query = add("query", _query, dated, **listing)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, help="an extract, or a warehouse's bronze folder")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")

@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 MINUTES_TOTAL = "decimal(20,2)"
 
-# Distinct counts are sketched in 2^14 registers, for a standard error of about 0.8%.
-SKETCH_BITS = 14
-
 
 def percent(part: str, whole: str) -> Column:
     """``100 * part / whole``, unrounded; null if the whole is 0. Both are SQL expressions."""

@@ -34,7 +34,7 @@ def or_not_given(text: Column | str) -> Column:
 
 
 def product_code(product: Column | str) -> Column:
-    """What the first non-empty ``[...]`` holds, trimmed. No bracket gives null, ``[ ]`` gives ''."""
+    """The trimmed text of the first non-empty ``[...]``, or null. ``[ ]`` gives empty text."""
     return F.trim(F.nullif(F.regexp_extract(product, PRODUCT_CODE_PATTERN, 1), F.lit("")))
 
 

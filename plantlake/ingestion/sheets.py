@@ -55,11 +55,8 @@ def with_findings(chunks: DataFrame) -> DataFrame:
                        WHEN {cells.is_overflow("cell", "types[i]")} THEN ' is too large' END"""
     in_row = f"array_min(transform(line.cells, (cell, i) -> ', column ' || (i + 1) || {problem}))"
     in_rows = f"array_compact(transform(rows, line -> 'row ' || line.row_no || {in_row}))"
-    return chunks.selectExpr(
-        "*",
-        "size(rows) AS n_rows",
-        f"coalesce('unknown or repeated header ' || get({rejected}, 0), get({in_rows}, 0)) AS defect",
-    )
+    defect = f"coalesce('unknown or repeated header ' || get({rejected}, 0), get({in_rows}, 0))"
+    return chunks.selectExpr("*", "size(rows) AS n_rows", f"{defect} AS defect")
 
 
 def sheet_headers(chunks: DataFrame) -> DataFrame:

@@ -38,23 +38,7 @@ def score_orders(orders: DataFrame) -> DataFrame:
     values = materialize(
         orders.selectExpr(*context, f"stack({len(TRAITS)}, {pairs}) AS (trait, value)")
     )
-    standardised = _standardised(values, _moments(values)).withColumn(
-        "peer_group", F.struct("trait", "produit")
-    )
-    clipped = F.expr(f"CAST(if(abs(value) > {CLIP}, sign(value) * {CLIP}, value) AS decimal(8,6))")
-    norms = materialize(
-        standardised.groupBy("peer_group").agg(
-            F.count("value").alias("n"),
-            F.sum(clipped).alias("total"),
-            F.sum(clipped * clipped).alias("squares"),
-        )
-    ).withColumn("norm", F.expr(f"CAST(total / (n + {PRIOR_ORDERS}) AS decimal(8,6))"))
-    spreads = norms.groupBy("peer_group.trait").agg(
-        F.lit(0.0), F.expr("sqrt(try_divide(sum(squares - 2 * norm * total + n * norm * norm), sum(n)))")
-    )
-    residuals = lookup(standardised, "code_of", peer_group=norms.select("peer_group", "norm"))
-    deviations = _standardised(residuals.withColumn("value", F.expr("value - norm")), spreads)
-
+    deviations = _from_product_norm(_standardised(values, _moments(values)))
     scores = deviations.groupBy(*context).agg(
         F.expr("sqrt(coalesce(sum(value * value), 0)) AS anomaly_score"),
         F.expr("max(if(value IS NULL, NULL, struct(abs(value), trait, value))) AS top"),
@@ -69,6 +53,23 @@ def score_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def _from_product_norm(values: DataFrame) -> DataFrame:
+    """Measure standardised values from their product's mean, in the spread that then remains."""
+    values = values.withColumn("peers", F.struct("trait", "produit"))
+    clipped = F.expr(f"CAST(if(abs(value) > {CLIP}, sign(value) * {CLIP}, value) AS decimal(8,6))")
+    sums = values.groupBy("peers").agg(
+        F.count("value").alias("n"),
+        F.sum(clipped).alias("total"),
+        F.sum(clipped * clipped).alias("squares"),
+    )
+    norm = F.expr(f"CAST(total / (n + {PRIOR_ORDERS}) AS decimal(8,6))")
+    norms = materialize(sums.withColumn("norm", norm))
+    variance = "try_divide(sum(squares - 2 * norm * total + n * norm * norm), sum(n))"
+    spreads = norms.groupBy("peers.trait").agg(F.lit(0.0), F.expr(f"sqrt(greatest({variance}, 0))"))
+    residuals = lookup(values, "code_of", peers=norms.select("peers", "norm"))
+    return _standardised(residuals.withColumn("value", F.expr("value - norm")), spreads)
+
+
 def _moments(values: DataFrame) -> DataFrame:
     """Each trait's mean and standard deviation, from exact sums."""
     variance = "double(avg(value * value)) - pow(avg(value), 2)"

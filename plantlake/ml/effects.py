@@ -28,8 +28,12 @@ def fit_effects(training: DataFrame, factors: Sequence[str], target: str, row_id
         f" / (count_if(fold <> {fold}) + {PRIOR_ROWS})"
         for fold in range(FOLDS + 1)
     )
-    levels = rows.unpivot(["target", "fold"], list(factors), "factor", "level").dropna(subset="level")
-    return levels.groupBy("factor", "level").agg(F.expr(f"array({effects}) AS effects"))
+    return (
+        rows.unpivot(["target", "fold"], list(factors), "factor", "level")
+        .where("level IS NOT NULL")
+        .groupBy("factor", "level")
+        .agg(F.expr(f"array({effects}) AS effects"))
+    )
 
 
 def with_effects(

@@ -35,10 +35,13 @@ def loss_profiles(orders: DataFrame, min_orders: int = 10) -> DataFrame:
 def cluster(profiles: DataFrame, groups: int = 4) -> DataFrame:
     """Add ``cluster_id``, by k-means on the standardised means; 0 has the lowest availability."""
     profiles = materialize(profiles)
+    # MLlib fails when asked for more groups than there are distinct points.
+    groups = profiles.select(*(F.round(name, 6) for name in MEANS)).distinct().limit(groups).count()
+    if groups < 2:
+        return profiles.withColumn("cluster_id", F.lit(0))
+
     moments = profiles.agg(F.count("*"), *(F.array(F.avg(m), F.stddev_pop(m)) for m in MEANS))
     n_machines, *scales = moments.first()
-    if n_machines == 0 or all(spread < NO_SPREAD for _, spread in scales):
-        return profiles.withColumn("cluster_id", F.lit(0))
     standardised = [
         (F.col(name) - round(centre, 9)) / round(spread, 9) if spread >= NO_SPREAD else F.lit(0.0)
         for name, (centre, spread) in zip(MEANS, scales)
@@ -49,8 +52,9 @@ def cluster(profiles: DataFrame, groups: int = 4) -> DataFrame:
         .sortWithinPartitions("machine")
         .withColumn("features", array_to_vector(F.array(*standardised)))
     )
-    attempts = [KMeans(k=groups, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3) for seed in SEEDS]
-    models = concurrently(points.sparkSession, [partial(kmeans.fit, points) for kmeans in attempts])
+    settings = {"k": groups, "initSteps": groups, "maxIter": MAX_ITERATIONS, "tol": 1e-3}
+    attempts = [partial(KMeans(seed=seed, **settings).fit, points) for seed in SEEDS]
+    models = concurrently(points.sparkSession, attempts)
     best = min(models, key=lambda model: model.summary.trainingCost)
 
     centres = [tuple(centre) for centre in best.clusterCenters()]

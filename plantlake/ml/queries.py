@@ -43,7 +43,7 @@ def stop_type_suggestion(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """A suggested type for each stop that lacks one, and for held-out stops as a test."""
-    return _backtest_stop_types(spark, data_dir, run, cutoff).predictions
+    return _backtest_stops(spark, data_dir, run, cutoff).predictions
 
 
 def model_scorecard(
@@ -56,7 +56,7 @@ def model_scorecard(
         partial(orders.backtest, task, features, cutoff, scratch_folder(spark, task.name))
         for task in orders.TASKS
     ]
-    backtests.append(partial(_backtest_stop_types, spark, data_dir, run, cutoff))
+    backtests.append(partial(_backtest_stops, spark, data_dir, run, cutoff))
     return union_all(result.evaluation for result in concurrently(spark, backtests))
 
 
@@ -80,6 +80,7 @@ def _backtest_orders(task: orders.Task, star: StarSchema, cutoff: datetime) -> B
     return orders.backtest(task, features, cutoff, scratch_folder(features.sparkSession, task.name))
 
 
-def _backtest_stop_types(spark: SparkSession, data_dir: str, run: Run, cutoff: datetime) -> Backtest:
-    staged, bronze = star_of(spark, data_dir, run).stg_arrets, Extract(spark, data_dir).bronze(STOPS)
+def _backtest_stops(spark: SparkSession, data_dir: str, run: Run, cutoff: datetime) -> Backtest:
+    staged = star_of(spark, data_dir, run).stg_arrets
+    bronze = Extract(spark, data_dir).bronze(STOPS)
     return stop_types.backtest(staged, bronze, cutoff, scratch_folder(spark, "stop_type"))

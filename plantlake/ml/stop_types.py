@@ -1,6 +1,6 @@
 """Suggesting the type of a stop from its reason, machine and duration.
 
-The model is a table of the most frequent type in each context, from "this reason at about this
+The model is a table of the most frequent type in each context, from "this very text at about this
 duration" down to "any stop". A stop takes the most specific context that was seen often enough.
 """
 
@@ -20,11 +20,12 @@ from plantlake.sources.folders import Folder
 INPUTS = ("motif", "machine", "duree_min")
 
 # Operators add free notes after a colon, and vary case and white space.
-_REASON = r"btrim(lower(substring_index(motif, ':', 1)), ' \t\r\n ')"
+_REASON = r"btrim(lower(substring_index(motif, ':', 1)), ' \t\r\n\u00a0')"
 _DURATION_BAND = "floor(1.5 * log2(1 + abs(duree_min)))"
 
 # Each context, most specific first, with the number of stops from which it is trusted.
 CONTEXTS = {
+    "whole_text_and_duration": (("trim(motif)", _DURATION_BAND), 10),
     "reason_and_duration": ((_REASON, _DURATION_BAND), 5),
     "reason": ((_REASON,), 1),
     "machine_and_duration": (("trim(machine)", _DURATION_BAND), 20),
@@ -41,7 +42,8 @@ def fit(training: DataFrame) -> DataFrame:
         )
     )
     context = ["context", "context_key", "needed"]
-    counts = training.select("type_arret", F.inline(contexts)).groupBy(*context, "type_arret").count()
+    votes = training.select("type_arret", F.inline(contexts))
+    counts = votes.groupBy(*context, "type_arret").count()
     winners = counts.groupBy(*context).agg(
         F.expr("min(struct(-count, type_arret)).type_arret AS suggested_type"),
         # One extra, unknown stop keeps a context that was seen once from being certain.

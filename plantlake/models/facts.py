@@ -16,7 +16,7 @@ from plantlake.operators.joins import lookup
 
 
 def production(orders_with_oee: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per order and matching product row; an order without a product code has a null key."""
+    """One row per order and matching product row; without a product code, that key is null."""
     return lookup(orders_with_oee, "code_of", produit_code=_product_keys(products)).select(
         surrogate_key("code_of").alias("production_key"),
         "code_of",
@@ -51,9 +51,9 @@ def scrap(
     An entry keeps null keys if its order is unknown or its date lies outside the calendar.
     """
     coded = orders.select("code_of", _machine_key(), product_code("produit").alias("produit_code"))
-    with_order = lookup(staged.withColumn("date", F.to_date("date_saisie")), "source_id", code_of=coded)
+    dated = staged.withColumn("date", F.to_date("date_saisie"))
     resolved = lookup(
-        with_order,
+        lookup(dated, "source_id", code_of=coded),
         "source_id",
         produit_code=_product_keys(products),
         date=calendar.select("date", "temps_key"),

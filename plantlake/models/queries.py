@@ -59,7 +59,7 @@ def dim_produit(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> D
     """Store and return the product dimension, with a warning if codes have several labels."""
     products = _stored(spark, data_dir, run, "dim_produit")
     if repeated := products.groupBy("produit_key").count().where("count > 1").count():
-        log.warning("%d product keys occur more than once; repeated_key_values lists them", repeated)
+        log.warning("%d product keys are not unique; repeated_key_values lists them", repeated)
     return products
 
 

@@ -27,6 +27,16 @@ def lookup(rows: DataFrame, row_id: Column | str, **tables: DataFrame) -> DataFr
     return joined
 
 
+def narrowed(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """Spare a later shuffle the rows that cannot match, if that takes no shuffle itself.
+
+    The result holds at least the rows whose key is wanted, and all rows if the keys are too many.
+    """
+    if not fits_broadcast(wanted_keys):
+        return rows
+    return rows.join(wanted_keys, wanted_keys.columns, "left_semi").select(*rows.columns)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer puts the table within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -79,8 +79,9 @@ def running(ordered: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame
     summaries = sliced.groupBy("_slice").agg(
         *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
     )
-    earlier_slices = earlier.partitionBy(*(f"_slice.{key}" for key in keys)).orderBy("_slice.number")
-    carried = [fold.aggregate(name).over(earlier_slices).alias(name) for name, fold in folds.items()]
+    group = [f"_slice.{key}" for key in keys]
+    earlier_slices = earlier.partitionBy(*group).orderBy("_slice.number")
+    carried = [folds[name].aggregate(name).over(earlier_slices).alias(name) for name in folds]
     carries = summaries.select(
         "_slice",
         F.struct(*carried).alias("_carry"),

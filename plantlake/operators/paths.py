@@ -59,7 +59,7 @@ def _collapse_chains(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Stretch each edge back to the head or junction, ``origin``, that it is ``hops`` links from.
 
     A shortest path never turns straight back. So where an edge's source has one parent other than
-    the edge's own target, the edge before it is known, also on chains entered both ways round.
+    the edge's own target, the edge before it is known, also on chains entered in both directions.
     """
     only_way_in = "array_remove(array_distinct(outer_parents), dst)"
     stretches = materialize(
@@ -73,7 +73,8 @@ def _collapse_chains(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     was_pending = 0
     while True:
-        finished, pending = (stretches.where(f"previous IS {test}") for test in ("NULL", "NOT NULL"))
+        finished = stretches.where("previous IS NULL")
+        pending = stretches.where("previous IS NOT NULL")
         n_pending = pending.count()
         # An iteration that finishes no edge leaves only closed cycles, which no head reaches.
         if n_pending in (0, was_pending):

@@ -15,7 +15,10 @@ from plantlake.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class DailyReports:
-    """What became of each sheet, each table's quality rate, and the result of each check."""
+    """What became of each sheet, each table's quality rate, and the result of each check.
+
+    All three are stored under the warehouse's ``reports`` folder.
+    """
 
     ingestion: DataFrame
     quality: DataFrame
@@ -35,5 +38,6 @@ def run_daily(
     nothing but the warehouse, so after a stop at any point the chain is simply run again.
     """
     ingestion = ingest(folder, warehouse, run)
-    quality = check_quality(warehouse, run, thresholds).summary()
+    summary = check_quality(warehouse, run, thresholds).summary()
+    quality = warehouse.table("reports", "quality").replace(summary).orderBy("line_no")
     return DailyReports(ingestion, quality, refresh_gold(warehouse, mode))

@@ -36,10 +36,11 @@ class Fact:
 
     key: str
     time: str
+    time_can_change: bool = False
 
 
 FACTS = {
-    "fact_production": Fact("production_key", "date_debut"),
+    "fact_production": Fact("production_key", "date_debut", time_can_change=True),
     "fact_arrets": Fact("arret_key", "date_debut"),
     "fact_rebuts": Fact("rebut_key", "date_saisie"),
 }
@@ -87,10 +88,9 @@ def refresh_gold(
     build("int_production_cadence", "dim_machine", "dim_produit", "dim_motif_arret", "dim_temps")
     on_inputs = check("input_constraints", constraints.INPUT_CHECKS)
     build(*FACTS)
-    on_facts, _ = concurrently(
-        warehouse.spark,
-        [lambda: check("fact_constraints", constraints.FACT_CHECKS), lambda: star.production_features],
-    )
+    check_facts = partial(check, "fact_constraints", constraints.FACT_CHECKS)
+    build_features = partial(build, "production_features")
+    on_facts, _ = concurrently(warehouse.spark, [check_facts, build_features])
     return on_inputs.unionByName(on_facts)
 
 
@@ -104,7 +104,8 @@ def store_model(
     if model not in FACTS:
         return table.replace(rows)
     fact = FACTS[model]
-    dated = rows.withColumn("month", F.expr(f"nvl(year({fact.time}) * 100 + month({fact.time}), 0)"))
+    month = F.expr(f"coalesce(year({fact.time}) * 100 + month({fact.time}), 0)")
+    dated = rows.withColumn("month", month)
     if mode is Refresh.INCREMENTAL and table.exists():
         _merge(table, dated, fact)
         return table.read().drop("month")
@@ -130,9 +131,12 @@ def model_sizes(warehouse: Warehouse) -> DataFrame:
 def _merge(table: VersionedTable, rows: DataFrame, fact: Fact) -> None:
     """Replace the keys of the recent rows, rewriting only the months that gain or lose a row."""
     stored = table.read()
-    batch = materialize(since_high_water_mark(rows, stored, fact.time))
-    replaced = stored.join(batch, fact.key, "left_semi")
-    touched = batch.select("month").union(replaced.select("month")).distinct().collect()
+    newest = stored.where(F.col("month") == max(map(int, table.partition_values())))
+    batch = materialize(since_high_water_mark(rows, newest, fact.time))
+    months = batch.select("month")
+    if fact.time_can_change:
+        months = months.union(stored.join(batch, fact.key, "left_semi").select("month"))
+    touched = months.distinct().collect()
     affected = stored.where(F.col("month").isin([row.month for row in touched]))
     table.replace_partitions(delete_insert(affected, batch, [fact.key]), cleared=touched)
 

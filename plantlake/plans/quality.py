@@ -5,6 +5,7 @@ changes later is added to the other table and stays in this one. The logs are th
 repeated run replaces what the same run id logged for a table.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +16,13 @@ from pyspark.sql import functions as F
 from plantlake.operators.merges import delete_insert, not_yet_stored
 from plantlake.operators.sets import union_all
 from plantlake.quality import repair, reports, verdicts
-from plantlake.quality.rules import DEFAULT_THRESHOLDS, OeeThresholds, Rule, RuleBook, standard_rules
+from plantlake.quality.rules import (
+    DEFAULT_THRESHOLDS,
+    OeeThresholds,
+    Rule,
+    RuleBook,
+    standard_rules,
+)
 from plantlake.quality.verdicts import QUARANTINE, VALIDATED
 from plantlake.runs import Run
 from plantlake.schemas import READINGS, SHEETS, Sheet
@@ -23,6 +30,8 @@ from plantlake.session import concurrently, materialize
 from plantlake.sources.folders import Workspace
 from plantlake.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class QualityResult:
@@ -61,9 +70,9 @@ def check_quality(
         rules[sheet] += tuple(more)
     bronze = bronze or {sheet: warehouse.bronze(sheet).read() for sheet in SHEETS}
 
-    routes = [partial(route, rows, sheet, rules[sheet], warehouse, run) for sheet, rows in bronze.items()]
-    log = partial(log_checks, bronze, rules, warehouse, run)
-    *written, _ = concurrently(warehouse.spark, [*routes, log])
+    routes = [partial(route, bronze[s], s, rules[s], warehouse, run) for s in bronze]
+    logs = partial(log_checks, bronze, rules, warehouse, run)
+    *written, _ = concurrently(warehouse.spark, [*routes, logs])
     return QualityResult(warehouse, run, rules, written)
 
 
@@ -75,7 +84,11 @@ def log_checks(
     A table without rows logs nothing. The statistics are stored last, as the mark of a whole run.
     """
     statistics = materialize(reports.run_statistics(bronze, rules, run))
-    checked = [tuple(row) for row in statistics.select("dag_run_id", "source_table").collect()]
+    tables = statistics.collect()
+    for table in tables:
+        if table.quality_rate_pct < reports.ALERT_BELOW_PCT:
+            log.warning("only %s%% of %s is valid", table.quality_rate_pct, table.source_table)
+    checked = [(run.id, table.source_table) for table in tables]
     found = union_all(
         verdicts.violations(rows, sheet.table, rules[sheet], run) for sheet, rows in bronze.items()
     )

@@ -62,19 +62,31 @@ def violation_log(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     return warehouse.violations.read().drop("checked_at")
 
 
+def logged_verdicts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Each faulty row's worst severity, failed rules and flags, read back from the stored log."""
+    bronze = Extract(spark, data_dir).bronze_tables()
+    return reports.verdicts_from_log(bronze, violation_log(spark, data_dir, run), run.id)
+
+
+def rule_violation_counts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """For each of the 40 rules, the rows that break it and the rows that only it quarantines."""
+    bronze = Extract(spark, data_dir).bronze_tables()
+    return reports.violations_per_rule(bronze, standard_rules(run.now))
+
+
 def quality_rerun_history(
     spark: SparkSession,
     data_dir: str,
-    first: Run = Run("run_1", DEFAULT_CUTOFF),
-    second: Run = Run("run_2", DEFAULT_RUN.now),
+    now: datetime = DEFAULT_RUN.now,
+    cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Run quality on what was loaded by the first run's time, then again on everything.
+    """Run quality at the cutoff, on what was loaded by then, and again now on everything.
 
     Returns every stored Silver row with the run that put it there and the codes it was given.
     """
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
-    for run, loaded_before in ((first, first.now), (second, None)):
+    for run, loaded_before in ((Run("run_1", cutoff), cutoff), (Run("run_2", now), None)):
         result = job.check_quality(warehouse, run, bronze=extract.bronze_tables(loaded_before))
         for table, destination, added in result.rows_added().collect():
             log.info("%s added %d rows of %s to %s", run.id, added, table, destination)

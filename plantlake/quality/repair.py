@@ -11,7 +11,7 @@ from plantlake.quality.verdicts import failed_rules
 
 
 def stop_corrections() -> dict[str, Column]:
-    """Swap a start and an end that were entered the wrong way round; name a blank type or reason."""
+    """Swap a start and an end that were mixed up, and fill in a blank type or reason."""
     return {
         "date_debut": F.expr("if(date_fin < date_debut, date_fin, date_debut)"),
         "date_fin": F.expr("if(date_fin < date_debut, date_debut, date_fin)"),

@@ -2,15 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantlake.functions.literals import quoted
 from plantlake.functions.numbers import rounded_percent, total
 from plantlake.operators.sets import union_all
 from plantlake.quality import verdicts
 from plantlake.quality.rules import (
     CRITICAL,
     DEFAULT_THRESHOLDS,
+    INFO,
     WARNING,
     OeeThresholds,
     Rule,
@@ -134,16 +136,62 @@ def threshold_sweep(
 ) -> DataFrame:
     """How many readings each setting would flag, and their mean score, from a single scan."""
 
-    def figures(name: str, thresholds: OeeThresholds):
+    def figures(name: str, thresholds: OeeThresholds) -> Column:
         rules = standard_rules(run.now, thresholds)[READINGS]
         broken = {rule.code: verdicts.is_broken(rule) for rule in rules if not rule.rejects}
+        points = F.sum(verdicts.quality_score(rules)).cast("double")
         return F.struct(
             F.lit(name).alias("setting"),
             F.count("*").alias("n_valid"),
             *(F.count_if(broken[code]).alias(column) for column, code in _SWEPT_RULES.items()),
             F.count_if(F.greatest(*broken.values())).alias("n_flagged"),
-            (F.sum(verdicts.quality_score(rules)).cast("double") / F.count("*")).alias("mean_score"),
+            (points / F.count("*")).alias("mean_score"),
         )
 
     per_setting = F.array(*(figures(name, thresholds) for name, thresholds in settings.items()))
     return valid_readings.agg(per_setting.alias("settings")).select(F.inline("settings"))
+
+
+def violations_per_rule(bronze: Mapping[Sheet, DataFrame], rules: RuleBook) -> DataFrame:
+    """How many rows break each rule, and how many it alone keeps out; idle rules are listed too."""
+
+    def per_table(sheet: Sheet, rows: DataFrame) -> DataFrame:
+        counts = [
+            F.struct(
+                F.expr(f"{quoted(sheet.table)} AS source_table"),
+                F.expr(f"{quoted(rule.code)} AS rule_code"),
+                F.expr(f"{quoted(rule.severity)} AS severity"),
+                F.expr("count(*) AS rows_checked"),
+                F.count_if(verdicts.is_broken(rule)).alias("n_violations"),
+                F.expr(f"count_if(failed = array({quoted(rule.code)})) AS n_sole_cause"),
+            )
+            for rule in rules[sheet]
+        ]
+        judged = rows.withColumn("failed", verdicts.failed_rules(rules[sheet]))
+        return judged.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))
+
+    return union_all(per_table(sheet, rows) for sheet, rows in bronze.items())
+
+
+def verdicts_from_log(bronze: Mapping[Sheet, DataFrame], log: DataFrame, run_id: str) -> DataFrame:
+    """What a past run held against each row that it logged, with the row's source file.
+
+    Silver keeps a row's first verdict only. The log has every run's, under the rules of its day.
+    """
+    # A row has at most one entry per rule of its table, which bounds these lists.
+    codes = "sort_array(collect_list(rule_code) FILTER (WHERE severity {} 'INFO'))"
+    rank = f"array_position(array('{CRITICAL}', '{WARNING}', '{INFO}'), severity)"
+    logged = (
+        log.where(F.col("dag_run_id") == run_id)
+        .groupBy("source_table", F.col("source_row_id").alias("_id"))
+        .agg(
+            F.expr(f"min_by(severity, {rank}) AS severity_max"),
+            F.expr(codes.format("<>")).alias("failed_rules"),
+            F.expr(codes.format("=")).alias("info_flags"),
+        )
+    )
+    origins = union_all(
+        rows.selectExpr(f"'{sheet.table}' AS source_table", "_id", "_source_file")
+        for sheet, rows in bronze.items()
+    )
+    return origins.join(logged, ["source_table", "_id"])

@@ -36,7 +36,7 @@ def apply_site_rules(site_rules: DataFrame, bronze: Mapping[Sheet, DataFrame]) -
     The rules become part of the query plan, so their table is collected. People write it by hand,
     and it does not grow with the data.
     """
-    tables = {sheet.table: rows for sheet, rows in bronze.items()}
+    tables = {sheet.table: rows.alias(sheet.table) for sheet, rows in bronze.items()}
     rules = site_rules.collect()
     rejected = {rule.rule_code: why for rule in rules if (why := _why_invalid(rule, tables))}
 

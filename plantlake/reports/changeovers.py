@@ -29,15 +29,16 @@ def by_product_pair(changeovers: DataFrame, orders: DataFrame) -> DataFrame:
 
     ordered = in_order(histogram, "pair", "duree_min")
     sizes = ordered.groupBy("pair").agg(F.sum("n_values").alias("n"))
-    ranked = running(lookup(ordered, "duree_min", pair=sizes), ["pair"], below=sum_before("n_values"))
-
-    def value_at(rank: str) -> str:
-        return f"min(if(below + n_values >= {rank}, duree_min, NULL))"
-
+    sized = lookup(ordered, "duree_min", pair=sizes)
+    ranked = running(sized, ["pair"], below=sum_before("n_values"))
+    lower_middle, upper_middle = (
+        f"min(if(below + n_values >= {rank}, duree_min, NULL))"
+        for rank in ("(n + 1) div 2", "n div 2 + 1")
+    )
     figures = {
         "n_changeovers": F.sum("n_rows"),
         "total_min": F.expr("sum(duree_min * n_values)").cast(MINUTES_TOTAL),
-        "median_min": F.expr(f"double({value_at('(n + 1) div 2')} + {value_at('n div 2 + 1')}) / 2"),
+        "median_min": F.expr(f"double({lower_middle} + {upper_middle}) / 2"),
         "max_min": F.max("duree_min"),
     }
     pairs = ranked.groupBy("pair").agg(*(figure.alias(name) for name, figure in figures.items()))

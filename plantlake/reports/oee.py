@@ -15,8 +15,8 @@ def by_machine_and_week(orders: DataFrame, target: float = DEFAULT_THRESHOLDS.lo
     """Mean OEE and its three factors per machine and ISO week, and OEE weighted by output."""
     weight = "if(trs_pct IS NOT NULL AND qte_produite > 0, qte_produite, NULL)"
     day = F.to_date("date_debut")
-    weeks = orders.groupBy("machine", iso_year(day).alias("annee"), F.weekofyear(day).alias("semaine"))
-    return weeks.agg(
+    week = [iso_year(day).alias("annee"), F.weekofyear(day).alias("semaine")]
+    return orders.groupBy("machine", *week).agg(
         F.expr("count(*) AS n_orders"),
         F.expr("count(trs_pct) AS n_rated"),
         F.expr(f"count_if(trs_pct < {target}) AS n_below_target"),
@@ -38,7 +38,8 @@ def trailing_week_by_workshop(orders: DataFrame) -> DataFrame:
     every_day = (
         daily.withColumn("until", F.coalesce(F.date_sub(next_active_day, 1), "active_day"))
         .withColumn("jour", each_day("active_day", "until"))
-        .withColumns({name: F.expr(f"if(jour = active_day, {name}, 0)") for name in daily.columns[2:]})
+        .withColumn("n_orders", F.expr("if(jour = active_day, n_orders, 0)"))
+        .withColumn("points", F.expr("if(jour = active_day, points, 0)"))
     )
     week = workshop.orderBy("jour").rowsBetween(1 - TRAILING_DAYS, 0)
     return every_day.withColumns(

@@ -5,24 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.functions.numbers import SKETCH_BITS
+from plantlake.functions.sketches import SKETCH_BITS, merge_group
 from plantlake.functions.times import month_start
 
 # The rank of an estimated quantile is off by about one in this many rows at most.
 QUANTILE_ACCURACY = 2_000
 
-# With this many counters, a frequency is off by less than 0.1% of all rows.
-FREQUENCY_COUNTERS = 3_000
+# For every value that could be heavy, a sketch has this many counters and reports this many values.
+# Each of the two limits costs an estimate at most a tenth of the share that makes a value heavy.
+COUNTERS_PER_HEAVY_VALUE = 30
+REPORTED_PER_HEAVY_VALUE = 10
 
 
 def duration_quantiles(stops: DataFrame) -> DataFrame:
-    """Median, 90th and 99th percentile and the exact maximum of stop minutes, per type and month."""
+    """Median, 90th and 99th percentile and exact maximum of stop minutes, per type and month."""
+    quantiles = F.percentile_approx("duree_min", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         stops.where("duree_min IS NOT NULL")
         .groupBy("type_arret", month_start("date_debut").alias("month_start"))
         .agg(
             F.count("*").alias("n_stops"),
-            F.percentile_approx("duree_min", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("quantiles"),
+            quantiles.alias("quantiles"),
             F.max("duree_min").alias("max_min"),
         )
         .selectExpr(
@@ -68,15 +71,20 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
     The cut is made at three quarters of the share, so that the sketch's error hides no value above
     the share and admits none below half of it.
     """
-    cut = 0.75 * share
-    most = int(2 / share)
-    sketches = ", ".join(
-        f"'{name}', approx_top_k(nullif({name}, ''), {most}, {max(FREQUENCY_COUNTERS, 15 * most)})"
-        for name in columns
+    sizes = f"{round(REPORTED_PER_HEAVY_VALUE / share)}, {round(COUNTERS_PER_HEAVY_VALUE / share)}"
+    sketches = ", ".join(f"'{name}', approx_top_k({name}, {sizes})" for name in columns)
+    leaders = (
+        rows.groupBy(merge_group())
+        .agg(F.count("*").alias("n_rows"), F.expr(f"map({sketches}) AS leaders"))
+        .selectExpr("n_rows", "explode(leaders) AS (column_name, items)")
+        .selectExpr("n_rows", "column_name", "posexplode_outer(items) AS (place, leader)")
     )
     return (
-        rows.selectExpr("count(*) AS n_total", f"map({sketches}) AS leaders")
-        .selectExpr("n_total", "explode(leaders) AS (column_name, items)")
-        .selectExpr("column_name", "inline(items) AS (key_value, n_estimate)", "n_total")
-        .where(f"key_value IS NOT NULL AND n_estimate >= {cut} * n_total")
+        leaders.groupBy("column_name", F.col("leader.item").alias("key_value"))
+        .agg(
+            F.expr("sum(leader.count) AS n_estimate"),
+            F.expr("sum(n_rows) FILTER (WHERE coalesce(place, 0) = 0) AS n_total"),
+        )
+        .withColumn("n_total", F.expr("sum(n_total) OVER (PARTITION BY column_name)"))
+        .where(f"key_value <> '' AND n_estimate >= {0.75 * share} * n_total")
     )

@@ -33,7 +33,11 @@ BYTES_PER_TASK = 32 << 20
 
 _FILES = "filename string, content binary"
 # Without the recursive lookup, a subfolder named like a partition would hide the files beside it.
-_BINARY_FILES = {"format": "binaryFile", "pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}
+_BINARY_FILES = {
+    "format": "binaryFile",
+    "pathGlobFilter": f"*{SUFFIX}",
+    "recursiveFileLookup": True,
+}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -72,7 +76,7 @@ def scan_irregular(folder: Folder) -> DataFrame:
 
 
 def scan_packed(workbooks: DataFrame) -> DataFrame:
-    """The workbooks of a drop folder that is packed into a table (``file_path``, ``file_bytes``)."""
+    """The workbooks of a drop folder packed into a table (``file_path``, ``file_bytes``)."""
     files = workbooks.where(f"NOT contains(file_path, '/') AND endswith(file_path, '{SUFFIX}')")
     files = _on_all_cores(files, "file_path")
     return _fingerprinted(files.selectExpr("file_path AS filename", "file_bytes AS content"))
@@ -119,7 +123,7 @@ def archive(files: DataFrame, folder: Folder, day: date) -> None:
 
 
 def _list(folder: Folder) -> list[fs.FileInfo]:
-    system, root = fs.FileSystem.from_uri(folder.uri)
+    system, root = _open(folder.uri)
     return system.get_file_info(fs.FileSelector(root, allow_not_found=True))
 
 
@@ -148,7 +152,7 @@ def _read_directly(folder: Folder, entries: list[fs.FileInfo]) -> DataFrame:
     uri = folder.uri
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
+        system, root = _open(uri)
         for name in (name for batch in batches for name in batch["filename"].to_pylist()):
             content = _content(system, f"{root}/{name}")
             yield pa.RecordBatch.from_pylist([{"filename": name, "content": content}])
@@ -164,7 +168,7 @@ def _for_each_file(
     uri = folder.uri
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
+        system, root = _open(uri)
         for batch in batches:
             for file in batch.to_pylist():
                 action(system, root, file)
@@ -173,6 +177,11 @@ def _for_each_file(
     files.mapInArrow(apply, "done boolean").write.format("noop").mode("append").save()
 
 
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    """A folder as Python workers reach it. They have no JVM, and Arrow calls ``s3a`` ``s3``."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _content(system: fs.FileSystem, path: str) -> bytes:
     with system.open_input_stream(path, compression=None) as stream:
         return stream.read()

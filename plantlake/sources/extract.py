@@ -57,5 +57,5 @@ class Extract:
         return folder
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        path = f"{self.folder}/{table}.parquet"
-        return self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return rows.drop("batch")

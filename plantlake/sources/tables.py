@@ -136,6 +136,10 @@ class VersionedTable:
                 break
         return list(newest.values())
 
+    def partition_values(self) -> list[str]:
+        """The current values of the innermost partition column, from the folder names."""
+        return [unquote(folder.name.partition("=")[2]) for folder in self.current_folders()]
+
     def _versions(self) -> list[str]:
         return self.folder.glob("version=*")
 

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 # Sends this module's code along with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROWS_PER_CHUNK = 1_000
+ROWS_PER_CHUNK = 200
 CHUNKS_PER_BATCH = 64
 XML_BYTES_PER_READ = 1 << 16
 
@@ -113,7 +113,8 @@ class _Workbook:
             for attribute, value in sheet.items()
             if attribute.endswith("}id")
         }
-        self.from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iter(f"{ns}workbookPr"))
+        settings = book.iter(f"{ns}workbookPr")
+        self.from_1904 = any(setting.get("date1904") in ("1", "true") for setting in settings)
         shared = self._stream(parts["sharedStrings"], "*") if "sharedStrings" in parts else ()
         self.strings = [self._rich_text(item) for item in shared]
         self.date_styles = self._date_styles(parts["styles"]) if "styles" in parts else set()

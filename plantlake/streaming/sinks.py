@@ -67,22 +67,24 @@ class KeyedTable:
         ``where`` is pushed down to the files. If it holds for any version of a key's row, it must
         hold for the newer ones too.
         """
-        versions = self._batches.read().where(where)
-        current = latest_per_key(versions, self.keys, ["batch_id"])
-        return current.where("is_deleted IS NOT TRUE").drop("is_deleted", "batch_id")
+        return self._current(self._batches.read().where(where))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's changed rows, unless this batch has been stored before."""
-        stored = [int(folder.name.partition("=")[2]) for folder in self._batches.current_folders()]
-        if batch_id in stored:
+        stored, number = self._batches.partition_values(), F.lit(batch_id).cast("bigint")
+        batch = rows.withColumn("batch_id", number)
+        if str(batch_id) in stored:
             # The batch must still be computed, for Spark to commit the state behind it.
-            rows.write.format("noop").mode("append").save()
+            batch.write.format("noop").mode("append").save()
         elif len(stored) < COMPACT_AFTER:
-            self._batches.replace_partitions(rows.withColumn("batch_id", F.expr(f"{batch_id}L")))
+            self._batches.replace_partitions(batch)
         else:
-            untouched = self.read().join(rows.select(*self.keys), list(self.keys), "left_anti")
-            compacted = union_all([rows, untouched])
-            self._batches.replace(compacted.withColumn("batch_id", F.expr(f"{batch_id}L")))
+            compacted = self._current(union_all([self._batches.read(), batch]))
+            self._batches.replace(compacted.withColumn("batch_id", number))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        newest = latest_per_key(versions, self.keys, ["batch_id"])
+        return newest.where("is_deleted IS NOT TRUE").drop("is_deleted", "batch_id")
 
     @property
     def _batches(self) -> VersionedTable:

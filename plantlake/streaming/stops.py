@@ -7,6 +7,7 @@ from plantlake.functions.numbers import total_minutes
 from plantlake.functions.text import is_filled
 from plantlake.functions.times import timestamp_literal
 from plantlake.models.features import count_long_stops
+from plantlake.operators.joins import narrowed
 from plantlake.operators.sets import union_all
 from plantlake.runs import Run
 from plantlake.sources.tables import AppendTable
@@ -42,7 +43,8 @@ def update_distinct_stops(warehouse: Warehouse, run: Run) -> None:
 
     def append_unseen(batch: DataFrame, _: int) -> None:
         if span := _time_span(batch):
-            seen = table.read().where(F.col("date_debut").between(*span))
+            stored = table.read().where(F.col("date_debut").between(*span))
+            seen = narrowed(stored, batch.select("code_of", "date_debut"))
             table.append(batch.select(*seen.columns).distinct().subtract(seen))
 
     catch_up(valid_arrivals(warehouse, run).stg_arrets, append_unseen, table.folder / "_checkpoint")
@@ -89,8 +91,10 @@ def update_bursts(warehouse: Warehouse, run: Run) -> None:
     def merge(batch: DataFrame, batch_id: int) -> None:
         if span := _time_span(batch):
             # A run keeps its first start as its key, and its last start only ever moves forward.
-            nearby = (F.col("last_start") >= span[0] - gap) & (F.col("first_start") <= span[1] + gap)
-            table.upsert(_changed_runs(batch, table.read(nearby), gap), batch_id)
+            stored = table.read(F.col("last_start") >= span[0] - gap)
+            nearby = stored.where(F.col("first_start") <= span[1] + gap)
+            changes = _changed_runs(batch, narrowed(nearby, batch.select("machine")), gap)
+            table.upsert(changes, batch_id)
 
     catch_up(_machine_stops(warehouse, run), merge, table.checkpoint)
 

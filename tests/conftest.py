@@ -11,6 +11,9 @@ from plantlake.session import build_session, release_scratch
 from plantlake.sources.warehouse import Warehouse
 from tests.support import extracts
 
+# Tests run thousands of tiny jobs, which the JVM's optimising compiler only slows down.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,8 +21,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tests run thousands of tiny jobs, which the optimising compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "3",
             "spark.ui.showConsoleProgress": "false",

@@ -62,6 +62,11 @@ def write(folder: Path, rows: dict[Sheet, list[dict]], ledger=(), files=None, ru
     return str(folder)
 
 
+def read(data_dir: str) -> dict[Sheet, list[dict]]:
+    """The Bronze rows of an extract."""
+    return {s: pq.read_table(f"{data_dir}/{s.table}.parquet").to_pylist() for s in SHEETS}
+
+
 def ledger_row(log_id: int, filename: str, file_hash: str, sheet: Sheet, rows: int = 1) -> dict:
     return {
         "log_id": log_id,

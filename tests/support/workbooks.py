@@ -61,9 +61,8 @@ def workbook(sheets: dict[str, list[list]], inline: bool = False, settings: str
     items = "".join(f"<si><t>{escape(text)}</t></si>" for text in strings)
     parts["sharedStrings.xml"] = f'<sst xmlns="{MAIN}">{items}</sst>'
     parts["_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
-    parts["workbook.xml"] = (
-        f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{settings}<sheets>{entries}</sheets></workbook>'
-    )
+    book = f"{settings}<sheets>{entries}</sheets>"
+    parts["workbook.xml"] = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{book}</workbook>'
 
     buffer = io.BytesIO()
     with ZipFile(buffer, "w") as archive:

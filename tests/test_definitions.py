@@ -9,8 +9,13 @@ from tests.support.compare import assert_same_rows, defined
 DEFINED = [name for name in QUERIES if name in definitions.names()]
 UNDEFINED = [name for name in QUERIES if name not in definitions.names()]
 
-# These list fixed things (models, columns), whatever the data.
-ROWS_WITHOUT_DATA = {"gold_full_refresh": 13, "approx_bronze_profile": 60, "model_scorecard": 4}
+# These list fixed things (models, columns, rules), whatever the data.
+ROWS_WITHOUT_DATA = {
+    "gold_full_refresh": 13,
+    "approx_bronze_profile": 60,
+    "rule_violation_counts": 40,
+    "model_scorecard": 4,
+}
 
 
 @pytest.mark.parametrize("name", DEFINED)

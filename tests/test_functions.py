@@ -28,7 +28,7 @@ def check(spark):
 def test_headers_become_column_names(check):
     cases = {
         "Date Début": "date_debut",
-        "  DATE \t DÉBUT\n": "date_debut",
+        "  DATE\u00a0\t DÉBUT\n": "date_debut",
         "Durée (min)": "duree_min",
         "Cadence Réelle (pcs/min)": "cadence_reelle",
         "Écart (%)": "ecart_pct",
@@ -57,16 +57,19 @@ def test_timestamps_are_day_first_or_iso(check):
 
 
 def test_integers_are_rounded_half_away_from_zero(check):
-    cases = {"12.0": 12, "12.5": 13, "-12.5": -13, " +1e3 ": 1000, ".5": 1, "7.": 7}
-    cases |= {"0.4999999999999999999999": 0, "1e-999999999": 0, "0e999": 0, "2147483647.4": 2**31 - 1}
+    cases = {"12.0": 12, "12.5": 13, "-12.5": -13, " +1e3 ": 1000, ".5": 1, "7.": 7, "0e999": 0}
+    cases |= {"0.4999999999999999999999": 0, "1e-999999999": 0, "2147483647.4": 2**31 - 1}
     unusable = ["12,5", "85%", "1d", "Infinity", "1\t", "2147483647.5", "1e999999999"]
     check(cells.parse_number("x", COUNT), cases | dict.fromkeys(unusable))
 
 
 @pytest.mark.parametrize(
     ("kind", "largest", "too_large"),
-    [(COUNT, "-2147483648", "-2147483649"), (AMOUNT, "99999999.994", "99999999.995")]
-    + [(SPEED, "999999.9999", "1e6")],
+    [
+        (COUNT, "-2147483648", "-2147483649"),
+        (AMOUNT, "99999999.994", "99999999.995"),
+        (SPEED, "999999.9999", "1e6"),
+    ],
 )
 def test_overflow_is_not_a_loss(check, kind, largest, too_large):
     check(cells.is_overflow("x", f"'{kind}'"), {largest: False, too_large: True, "12,5": False})
@@ -112,7 +115,8 @@ def test_percentages_round_ties_away_from_zero(check):
 
 
 def test_durations_ignore_daylight_saving(spark):
-    night = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-29 02:30' a, TIMESTAMP_NTZ '2026-03-29 4:00:30' b")
+    start, end = map(times.timestamp_literal, ("2026-03-29 02:30", "2026-03-29 04:00:30"))
+    night = spark.range(1).select(start.alias("a"), end.alias("b"))
     assert night.select(times.minutes_between("a", "b")).first()[0] == 90.5
 
 

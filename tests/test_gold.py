@@ -1,6 +1,5 @@
 from decimal import Decimal
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -11,7 +10,7 @@ from plantlake.plans import daily
 from plantlake.plans.gold import ConstraintError, Refresh, read_model, refresh_gold, store_model
 from plantlake.plans.quality import check_quality
 from plantlake.runs import DEFAULT_RUN, Run
-from plantlake.schemas import ORDERS, READINGS, SHEETS, STOPS
+from plantlake.schemas import ORDERS, READINGS, STOPS
 from plantlake.sources.database import in_process_database
 from plantlake.sources.folders import Folder
 from plantlake.sources.warehouse import Warehouse
@@ -40,10 +39,12 @@ def test_worked_example_from_bronze_to_features(spark, warehouse, load):
 
     assert published("stg_realisations", "source_id") == [2, 3]
     assert published("stg_arrets", "source_id") == [1, 2]
-    assert published("dim_machine", "machine", "atelier") == [("M1", "A1"), ("M2", "A1"), ("M9", None)]
+    workshops = dict(published("dim_machine", "machine", "atelier"))
+    assert workshops == {"M1": "A1", "M2": "A1", "M9": None}
     assert published("dim_produit", "code", "libelle") == [("P1", "Gel")]
     assert published("dim_motif_arret", "est_planifie") == [True, True]
-    assert published("dim_temps", "temps_key") == [*range(20251229, 20251232), *range(20260101, 20260114)]
+    days = [*range(20251229, 20251232), *range(20260101, 20260114)]
+    assert published("dim_temps", "temps_key") == days
     assert published("fact_rebuts", "code_of", "temps_key") == [("OF1", 20260105), ("OF9", None)]
     features = ("code_of", "produit", "duree_of_min", "trs_pct", *LOSS_COLUMNS, "taux_rebut_pct")
     assert published("production_features", *features) == [
@@ -68,7 +69,8 @@ def test_a_relabelled_product_can_stop_the_build_before_any_fact(warehouse, load
 def test_the_reading_validated_last_wins_over_a_higher_id(warehouse, load):
     load(ORDERS, [order("OF1", "01-05")])
     load(READINGS, [reading("OF1", 81), reading("OF1", 82)])
-    check_quality(warehouse, DEFAULT_RUN, bronze={READINGS: warehouse.bronze(READINGS).read().where("_id = 2")})
+    second_only = warehouse.bronze(READINGS).read().where("_id = 2")
+    check_quality(warehouse, DEFAULT_RUN, bronze={READINGS: second_only})
     check_quality(warehouse, Run("later", at("06-02")))
     refresh_gold(warehouse)
     assert values(read_model(warehouse, "fact_production"), "trs_pct") == [81]
@@ -77,8 +79,10 @@ def test_the_reading_validated_last_wins_over_a_higher_id(warehouse, load):
 def test_merging_by_high_water_mark(spark, warehouse):
     def merge(load_no, mode=Refresh.INCREMENTAL, **starts):
         rows = [(key, start and at(start), load_no) for key, start in starts.items()]
-        batch = spark.createDataFrame(rows, "production_key string, date_debut timestamp_ntz, n int")
-        return dict(values(store_model(warehouse, "fact_production", batch, mode), "production_key", "n"))
+        schema = "production_key string, date_debut timestamp_ntz, load_no int"
+        batch = spark.createDataFrame(rows, schema)
+        stored = store_model(warehouse, "fact_production", batch, mode)
+        return dict(values(stored, "production_key", "load_no"))
 
     def files():
         return set(read_model(warehouse, "fact_production").inputFiles())
@@ -107,7 +111,7 @@ def test_full_refresh_publishes_every_model(spark, sample_dir):
 
 def test_daily_chain_equals_the_features_of_the_grown_bronze(spark, sample_dir, tmp_path):
     added = plain_ingestion.ingest(sample_dir).bronze
-    grown = {s: pq.read_table(f"{sample_dir}/{s.table}.parquet").to_pylist() + added[s] for s in SHEETS}
+    grown = {sheet: rows + added[sheet] for sheet, rows in extracts.read(sample_dir).items()}
     expected = defined(extracts.write(tmp_path, grown), "production_features")
     assert_same_rows(queries.daily_run_end_to_end(spark, sample_dir), expected)
 
@@ -115,8 +119,8 @@ def test_daily_chain_equals_the_features_of_the_grown_bronze(spark, sample_dir,
 def test_daily_chain_resumes_after_a_stop_between_stages(warehouse, tmp_path):
     headers = ["Code OF", "Produit", "Atelier", "Machine", "Date Début"]
     cells = ["OF1", "[P1] - Gel", "A1", "M1", "5/1/2026 8:00"]
-    sheets = {ORDERS: [headers, cells], STOPS: [[*headers, "Type", "Motif"], [*cells, "Panne", "x"]]}
-    (tmp_path / "export.xlsx").write_bytes(export(sheets))
+    stops = [[*headers, "Type", "Motif"], [*cells, "Panne", "Bourrage"]]
+    (tmp_path / "export.xlsx").write_bytes(export({ORDERS: [headers, cells], STOPS: stops}))
     with stop_at(daily, "refresh_gold"), pytest.raises(Stopped):
         daily.run_daily(tmp_path, warehouse, DEFAULT_RUN)
 
@@ -124,7 +128,8 @@ def test_daily_chain_resumes_after_a_stop_between_stages(warehouse, tmp_path):
     assert reports.ingestion.isEmpty()
     assert values(reports.quality, "rows_valid") == [1, 1, 2]
     assert reports.constraints.count() == 18
-    assert values(read_model(warehouse, "production_features"), "code_of", "nb_arrets") == [("OF1", 1)]
+    features = read_model(warehouse, "production_features")
+    assert values(features, "code_of", "nb_arrets") == [("OF1", 1)]
 
 
 @pytest.mark.parametrize("extract", ["sample_dir", "awkward_dir"])

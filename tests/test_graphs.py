@@ -23,7 +23,8 @@ def shuffled_names(prefix, n):
 def tangle(seed):
     """Random links with a hub, repeats and loops, beside a closed cycle with a tail."""
     dice = random.Random(seed)
-    links = [(f"n{dice.choice([0, *dice.sample(range(90), 4)])}", f"n{dice.randrange(90)}") for _ in range(110)]
+    sources = [dice.choice([0, *dice.sample(range(90), 4)]) for _ in range(110)]
+    links = [(f"n{source}", f"n{dice.randrange(90)}") for source in sources]
     return links + links[:9] + chain(["c1", "c2", "c3", "c1"]) + [("c2", "tail"), ("self", "self")]
 
 
@@ -38,7 +39,7 @@ def expected_components(edges):
         smaller, larger = sorted((members.setdefault(end, {end}) for end in (src, dst)), key=len)
         larger |= smaller
         members |= dict.fromkeys(smaller, larger)
-    return [{"node": n, "component": min(group), "size": len(group)} for n, group in members.items()]
+    return [{"node": n, "component": min(members[n]), "size": len(members[n])} for n in members]
 
 
 def expected_distances(edges):
@@ -50,7 +51,7 @@ def expected_distances(edges):
     found = {}
     while frontier:
         found |= frontier
-        offers = [(child, (d + 1, head)) for n, (d, head) in frontier.items() for child in children[n]]
+        offers = [(to, (d + 1, head)) for n, (d, head) in frontier.items() for to in children[n]]
         frontier = {node: path for node, path in sorted(offers, reverse=True) if node not in found}
     columns = ("node", "distance", "head")
     return [dict(zip(columns, (node, *found.get(node, (None, None))))) for node in children]

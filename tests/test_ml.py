@@ -5,13 +5,12 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 
 from plantlake.ml import queries
 from plantlake.ml.machines import MEANS
 from plantlake.runs import DEFAULT_CUTOFF
-from plantlake.schemas import ORDERS, READINGS, SCRAP, SHEETS, STOPS
+from plantlake.schemas import ORDERS, READINGS, SCRAP, STOPS
 from tests.support import extracts
 from tests.support.compare import assert_same_rows, defined, records, values
 from tests.support.worked_example import order, reading, stop
@@ -22,8 +21,8 @@ def as_pandas(rows) -> pd.DataFrame:
 
 
 def shuffled(data_dir: str) -> dict:
-    tables = {s: pq.read_table(f"{data_dir}/{s.table}.parquet").to_pylist() for s in SHEETS}
-    return {sheet: random.Random(1).sample(rows, len(rows)) for sheet, rows in tables.items()}
+    dice = random.Random(1)
+    return {sheet: dice.sample(rows, len(rows)) for sheet, rows in extracts.read(data_dir).items()}
 
 
 @pytest.fixture(scope="module")
@@ -63,8 +62,8 @@ def test_scrap_rate_beats_the_median(scrap_rates, split, scorecard):
 def test_high_scrap_risk_ranks_orders(spark, sample_dir, split, scorecard):
     _, test = split("taux_rebut_pct.notna()")
     result = as_pandas(queries.high_scrap_classifier(spark, sample_dir))
-    assert sorted(result.code_of[result.is_high_scrap]) == sorted(test.code_of[test.taux_rebut_pct > 5])
-    assert len(result) == len(test)
+    labels = sorted(zip(result.code_of, result.is_high_scrap))
+    assert labels == sorted(zip(test.code_of, test.taux_rebut_pct > 5))
     assert result.risk.between(0, 1).all()
     high, low = result.risk[result.is_high_scrap], result.risk[~result.is_high_scrap]
     area = np.greater.outer(high.values, low.values).mean()
@@ -81,7 +80,7 @@ def test_duration_beats_the_median(spark, sample_dir, split, scorecard):
     assert scorecard["duration"]["value"] == pytest.approx(error, abs=0.01)
 
 
-def test_stop_types_are_mostly_right_without_seeing_the_test(spark, sample_dir, scorecard, tmp_path):
+def test_stop_types_are_mostly_right_without_peeking(spark, sample_dir, scorecard, tmp_path):
     result = as_pandas(queries.stop_type_suggestion(spark, sample_dir))
     test = result[result.subset == "test"]
     accuracy = (test.suggested_type == test.actual_type).mean()
@@ -94,7 +93,8 @@ def test_stop_types_are_mostly_right_without_seeing_the_test(spark, sample_dir,
     for row in (row for row in stops if row["_id"] in tested):
         row |= {"type_arret": "Hidden", "motif": f"  {row['motif']} "}
     again = queries.stop_type_suggestion(spark, extracts.write(tmp_path, {STOPS: stops}))
-    assert_same_rows(again.drop("actual_type"), result.drop(columns="actual_type").to_dict("records"))
+    suggestions = result.drop(columns="actual_type").to_dict("records")
+    assert_same_rows(again.drop("actual_type"), suggestions)
 
 
 def test_predictions_ignore_row_order_and_test_labels(spark, sample_dir, scrap_rates, tmp_path):
@@ -106,7 +106,8 @@ def test_predictions_ignore_row_order_and_test_labels(spark, sample_dir, scrap_r
             row["qte_rebut"] = 0
     again = queries.scrap_rate_regression(spark, extracts.write(tmp_path, rows))
     assert set(values(again, "taux_rebut_pct")) == {0}
-    assert values(again, "code_of", "predicted_pct") == values(scrap_rates, "code_of", "predicted_pct")
+    prediction = ("code_of", "predicted_pct")
+    assert values(again, *prediction) == values(scrap_rates, *prediction)
 
 
 @pytest.mark.parametrize(

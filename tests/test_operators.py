@@ -155,5 +155,5 @@ def test_delete_insert_keeps_the_repeats_of_the_batch(frame):
 
 def test_rows_are_missing_below_and_above_the_highest_stored_id(frame):
     rows = frame([{"side": "a", "id": n, "payload": -n} for n in range(2, 8)])
-    stored = frame([{"side": side, "id": n} for side, n in [("a", 1), ("a", 3), ("b", 4), ("a", 5)]])
+    stored = frame([{"side": side, "id": n} for side, n in zip("aaba", (1, 3, 4, 5))])
     assert values(not_yet_stored(rows, stored, "id"), "payload") == [-7, -6, -4, -2]

@@ -25,7 +25,8 @@ def plan(capsys):
 
 
 def test_all_rules_share_one_scan_and_need_no_shuffle(spark, sample_dir, plan):
-    rows, rules = Extract(spark, sample_dir).bronze(READINGS), standard_rules(DEFAULT_RUN.now)[READINGS]
+    rows = Extract(spark, sample_dir).bronze(READINGS)
+    rules = standard_rules(DEFAULT_RUN.now)[READINGS]
     judged = verdicts.judge(rows, rules, DEFAULT_RUN)
     for text in (plan(judged), plan(verdicts.violations(rows, READINGS.table, rules, DEFAULT_RUN))):
         assert text.count("FileScan") == 1

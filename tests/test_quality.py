@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -28,13 +29,13 @@ SOUND_ROWS = {
     CHANGEOVERS: {"machine": "M1", "date_debut": at("01-05 08:00")},
 }
 
-BLANK = ([None, "", "  "], ["\t", " "])
+BLANK = ([None, "", "  "], ["\t", "\u00a0"])
 NEGATIVE = ([-1], [0, None])
 ENDS_EARLY = ([at("01-05 07:59")], [at("01-05 08:00"), None])
 ABOVE_150 = ([150.01], [150, None])
 UNDER_80 = ([79.99, -5], [80, None])
 
-# Per rule: the column that is varied in a sound row, values that break the rule, values that do not.
+# Per rule: the column to vary in a sound row, values that break the rule, and values that do not.
 RULE_CASES = {
     "QA001": ("code_of", *BLANK),
     "QA002": ("date_debut", [None], [at("01-01")]),
@@ -165,7 +166,8 @@ def test_repaired_stops_are_released_once(warehouse, load):
     for run_id in ("repair", "repair again"):
         release_repaired(warehouse, STOPS, stop_corrections(), Run(run_id, DEFAULT_RUN.now))
     released = warehouse.validated(STOPS).read().where("validated_dag_run_id <> 'run_1'")
-    assert values(released, "_id", "date_debut", "motif") == [(1, at("01-05 09:00"), "NON_RENSEIGNE")]
+    corrected = (1, at("01-05 09:00"), "NON_RENSEIGNE")
+    assert values(released, "_id", "date_debut", "motif") == [corrected]
     assert_same_rows(warehouse.quarantine(STOPS).read(), quarantined)
 
 
@@ -180,13 +182,22 @@ def test_violation_log_and_oee_report(spark, request, extract):
 
     in_report_order = f"""
         SELECT source_row_id, rule_code, severity, trs_pct
-        FROM ({definitions.statement("broken_rules")}) JOIN raw_excel_cadences ON _id = source_row_id
+        FROM ({definitions.statement("broken_rules")})
+        JOIN raw_excel_cadences ON _id = source_row_id
         WHERE rule_code LIKE 'QC003%'
         ORDER BY severity = 'CRITICAL', source_row_id"""
     report = queries.oee_anomaly_report(spark, data_dir).drop("description")
     assert records(report) == run_sql(data_dir, in_report_order)
 
 
+def test_rule_counts_agree_with_the_verdicts(spark, awkward_dir):
+    broken = Counter(values(defined(awkward_dir, "broken_rules"), "rule_code"))
+    failures = [row["failed_rules"] for row in defined(awkward_dir, "row_verdicts")]
+    result = queries.rule_violation_counts(spark, awkward_dir)
+    expected = [(code, broken[code], failures.count([code])) for code in RULE_CASES]
+    assert values(result, "rule_code", "n_violations", "n_sole_cause") == expected
+
+
 def test_site_rules_find_what_their_conditions_select(spark, sample_dir):
     expected = []
     for rule in run_sql(sample_dir, "SELECT * FROM site_rules"):
@@ -215,7 +226,7 @@ def test_unusable_site_rules_are_reported_and_harm_no_other(spark, tmp_path):
         {"rule_code": code, "source_table": STOPS.table, "violated_when": condition}
         for code, condition in (usable | unusable).items()
     ]
-    rules.append({"rule_code": "no table", "source_table": "RAW_EXCEL_ARRETS", "violated_when": "true"})
+    rules.append({"rule_code": "no table", "source_table": "arrets", "violated_when": "true"})
     extract = Extract(spark, extracts.write(tmp_path, ROWS, rules=rules))
     result = apply_site_rules(extract.site_rules(), extract.bronze_tables())
     found = values(result.violations, "rule_code", "source_row_id")

@@ -28,7 +28,8 @@ def about(distinct_values: set):
 def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir, stops):
     groups = defaultdict(list)
     for stop in (stop for stop in stops if stop["duree_min"] is not None):
-        groups[stop["type_arret"], stop["date_debut"].date().replace(day=1)].append(stop["duree_min"])
+        month = stop["date_debut"].date().replace(day=1)
+        groups[stop["type_arret"], month].append(stop["duree_min"])
     result = records(queries.approx_stop_quantiles(spark, data_dir))
     assert len(result) == len(groups)
     for row in result:

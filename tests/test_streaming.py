@@ -23,14 +23,17 @@ JOBS = {
     "stream_order_state": (orders.update_order_state, lambda w: orders.order_state(w).read()),
     "stream_order_losses": (orders.update_order_losses, lambda w: orders.order_losses(w).read()),
     "stream_stop_dedup": (stops.update_distinct_stops, lambda w: stops.distinct_stops(w).read()),
-    "stream_downtime_windows": (stops.update_shift_downtime, lambda w: stops.shift_downtime(w).read()),
+    "stream_downtime_windows": (
+        stops.update_shift_downtime,
+        lambda w: stops.shift_downtime(w).read(),
+    ),
     "stream_stop_bursts": (stops.update_bursts, stops.bursts),
 }
 
 
 @pytest.fixture
 def replay(warehouse, load, tmp_path, monkeypatch):
-    """Run a job on three deliveries. The second is stored, but stopped before it is checkpointed."""
+    """Run a job on three deliveries. The second is stored, but stops short of its checkpoint."""
     monkeypatch.setattr(sinks, "COMPACT_AFTER", 1)
     dice = random.Random(3)
     rows = {sheet: extracts.awkward_rows(sheet, dice, 300) for sheet in (ORDERS, STOPS, SCRAP)}
@@ -65,7 +68,8 @@ def test_routing_logs_and_stores_a_repeated_batch_once(warehouse, replay):
     data_dir = replay(route_scrap, (VersionedTable, "replace_partitions"))
     stored = stored_verdicts(warehouse, SCRAP).select("_id", *VERDICT_COLUMNS)
     assert_same_rows(stored, defined(data_dir, "silver_rebuts"))
-    broken = [row for row in defined(data_dir, "broken_rules") if row["source_table"] == SCRAP.table]
+    log = defined(data_dir, "broken_rules")
+    broken = [entry for entry in log if entry["source_table"] == SCRAP.table]
     logged = ("source_row_id", "rule_code")
     assert values(warehouse.violations.read(), *logged) == values(broken, *logged)
 
