@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a task write a few partitions at once, instead of sorting all its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A daily run generates several hundred classes, and streams need the same ones for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -22,6 +22,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "3",
             "spark.ui.showConsoleProgress": "false",
