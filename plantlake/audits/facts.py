@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.functions.keys import row_fingerprint
 from plantlake.functions.literals import names_where
 from plantlake.operators.sets import union_all
 
@@ -20,18 +21,19 @@ def unresolved_keys(fact: DataFrame, model: str, key: str) -> DataFrame:
 
 
 def drift(incremental: DataFrame, full: DataFrame, model: str, key: str) -> DataFrame:
-    """The keys whose rows in an incrementally loaded fact differ from those of a full refresh."""
+    """The keys whose rows in an incrementally loaded fact differ from those of a full refresh.
+
+    A key's rows agree when their fingerprints cancel out, which takes one narrow shuffle.
+    """
+    content = row_fingerprint(*full.columns).alias("content")
     sides = union_all(
-        rows.select(*full.columns, F.lit(is_full).alias("is_full"))
-        for rows, is_full in ((incremental, False), (full, True))
-    )
-    per_row = sides.groupBy(*full.columns).agg(
-        F.expr("count_if(NOT is_full) AS n_incremental"), F.expr("count_if(is_full) AS n_full")
+        rows.select(key, "code_of", content, F.expr(f"{sign}BD AS side"))
+        for rows, sign in ((incremental, -1), (full, 1))
     )
-    per_key = per_row.groupBy(key, "code_of").agg(
-        F.expr("sum(n_incremental) AS rows_incremental"),
-        F.expr("sum(n_full) AS rows_full"),
-        F.expr("any(n_incremental <> n_full) AS differs"),
+    per_key = sides.groupBy(key, "code_of").agg(
+        F.expr("count_if(side < 0) AS rows_incremental"),
+        F.expr("count_if(side > 0) AS rows_full"),
+        F.expr("sum(side * content.high) <> 0 OR sum(side * content.low) <> 0 AS differs"),
     )
     return per_key.where("differs").selectExpr(
         f"'{model}' AS model",

@@ -2,7 +2,8 @@
 WITH sides AS (
     SELECT 'fact_production' AS model, production_key AS fact_key, * FROM fact_production
     UNION ALL BY NAME
-    SELECT 'fact_production' AS model, production_key AS fact_key, * FROM fact_production_incremental
+    SELECT 'fact_production' AS model, production_key AS fact_key, *
+    FROM fact_production_incremental
     UNION ALL BY NAME
     SELECT 'fact_arrets' AS model, arret_key AS fact_key, * FROM fact_arrets
     UNION ALL BY NAME
@@ -13,7 +14,8 @@ WITH sides AS (
     SELECT 'fact_rebuts' AS model, rebut_key AS fact_key, * FROM fact_rebuts_incremental
 ),
 contents AS (
-    SELECT model, fact_key, code_of, load_no, row(*COLUMNS(* EXCLUDE (load_no))) AS content FROM sides
+    SELECT model, fact_key, code_of, load_no, row(*COLUMNS(* EXCLUDE (load_no))) AS content
+    FROM sides
 )
 SELECT
     model, fact_key, code_of,

@@ -3,7 +3,9 @@ WITH declared AS (
     SELECT code_of, sum(quantite)::BIGINT AS declared_rebut FROM stg_rebuts GROUP BY ALL
 ),
 last_reading AS (
-    SELECT code_of, last(qte_produite ORDER BY source_id) AS cadence_prod FROM stg_cadences GROUP BY ALL
+    SELECT code_of, last(qte_produite ORDER BY source_id) AS cadence_prod
+    FROM stg_cadences
+    GROUP BY ALL
 ),
 last_report AS (
     SELECT

@@ -7,8 +7,10 @@ WITH mentions AS (
 )
 SELECT
     code_of,
-    if(code_of IN (SELECT trim(r.code_of, ' ') FROM raw_excel_realisations r), 'quarantined', 'never_seen')
-        AS cause,
+    CASE
+        WHEN code_of IN (SELECT trim(r.code_of, ' ') FROM raw_excel_realisations r)
+        THEN 'quarantined' ELSE 'never_seen'
+    END AS cause,
     count(*) FILTER (kind = 'stop') AS n_stops,
     count(*) FILTER (kind = 'scrap') AS n_scrap,
     count(*) FILTER (kind = 'reading') AS n_readings,

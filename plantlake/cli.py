@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
@@ -39,14 +40,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("plantlake").setLevel(logging.INFO)
     spark = build_session()
-    try:
-        options.command(spark, options)
-    finally:
-        release_scratch()
+    while True:
+        try:
+            options.command(spark, options)
+        finally:
+            release_scratch()
+        if options.every is None:
+            return
+        time.sleep(options.every)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plantlake", description=__doc__)
+    parser.add_argument("--every", type=float, metavar="SECONDS", help="repeat until interrupted")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     stored, dated, dropped, judged = (argparse.ArgumentParser(add_help=False) for _ in range(4))

@@ -1,6 +1,9 @@
 -- Waiting workbooks with their fingerprints and what the ledger knows of them.
 WITH waiting AS (
-    SELECT file_path AS filename, octet_length(file_bytes) AS size_bytes, sha256(file_bytes) AS file_hash
+    SELECT
+        file_path AS filename,
+        octet_length(file_bytes) AS size_bytes,
+        sha256(file_bytes) AS file_hash
     FROM workbooks
     WHERE file_path NOT LIKE '%/%' AND file_path LIKE '%.xlsx'
 )

@@ -24,6 +24,12 @@ from plantlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# STRING is the database's own type for long text, the only one in which Derby takes Spark's nulls.
+STOP_FACT_COLUMN_TYPES = (
+    "arret_key VARCHAR(32), code_of STRING, machine_key STRING, motif_key VARCHAR(32), "
+    "temps_key INT, date_debut TIMESTAMP_NTZ, date_fin TIMESTAMP_NTZ, duree_min DECIMAL(10,2)"
+)
+
 
 def stg_realisations(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The most advanced valid snapshot of each work order."""
@@ -153,8 +159,8 @@ def gold_incremental_refresh(
     """Build the warehouse as of the cutoff, refresh it incrementally, and return its features."""
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
-    for quality_run, loaded_before in ((Run(run.id, cutoff), cutoff), (run, None)):
-        _fill_silver(extract, warehouse, quality_run, loaded_before)
+    for loaded_before in (cutoff, None):
+        _fill_silver(extract, warehouse, run, loaded_before)
         refresh_gold(warehouse, Refresh.INCREMENTAL)
     return read_model(warehouse, "production_features")
 
@@ -177,7 +183,7 @@ def warehouse_database_publish(
     """Publish the stop fact to a database, by default an in-process one, and read it back."""
     database = database or in_process_database(spark)
     fact = star_of(spark, data_dir, run).fact_arrets
-    database.publish(fact, table, column_types="temps_key INTEGER, duree_min DECIMAL(10,2)")
+    database.publish(fact, table, STOP_FACT_COLUMN_TYPES)
     return database.read(spark, table, database.split_by('"temps_key"'))
 
 
@@ -189,8 +195,8 @@ def _stored(spark: SparkSession, data_dir: str, run: Run, model: str) -> DataFra
 def _fill_silver(
     extract: Extract, warehouse: Warehouse, run: Run, loaded_before: datetime | None = None
 ) -> None:
-    """Route the four tables that Gold reads."""
-    rules = standard_rules(run.now)
+    """Route the four tables that Gold reads, as they are or as they were at an earlier moment."""
+    rules = standard_rules(loaded_before or run.now)
     routes = [
         partial(route, extract.bronze(sheet, loaded_before), sheet, rules[sheet], warehouse, run)
         for sheet in (ORDERS, STOPS, SCRAP, READINGS)

@@ -1,6 +1,8 @@
 -- The 18 checks and their failures. Order codes need not be unique.
 WITH checks AS (
-    SELECT *, unnest(if(column_name = 'code_of', ['not_null'], ['unique', 'not_null'])) AS check_kind
+    SELECT
+        *,
+        unnest(if(column_name = 'code_of', ['not_null'], ['unique', 'not_null'])) AS check_kind
     FROM (VALUES
         ('dim_machine', 'machine_key'), ('dim_produit', 'produit_key'), ('dim_temps', 'temps_key'),
         ('dim_motif_arret', 'motif_key'), ('fact_production', 'production_key'),

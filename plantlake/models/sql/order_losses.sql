@@ -7,4 +7,5 @@ SELECT
     ifnull(len(pieces), 0) AS nb_lignes_rebut,
     ifnull(list_sum(pieces), 0)::BIGINT AS qte_rebut_declaree
 FROM (SELECT code_of, list(duree_min) AS minutes FROM stg_arrets GROUP BY code_of)
-FULL JOIN (SELECT code_of, list(quantite) AS pieces FROM stg_rebuts GROUP BY code_of) USING (code_of)
+FULL JOIN (SELECT code_of, list(quantite) AS pieces FROM stg_rebuts GROUP BY code_of)
+    USING (code_of)

@@ -31,7 +31,7 @@ def distance_from_heads(edges: DataFrame) -> DataFrame:
 
     # The search runs on heads and junctions only. The other nodes follow from them in one step.
     origins = shortcuts.selectExpr("origin AS dst", "true AS leads_on").distinct()
-    between_junctions = materialize(lookup(shortcuts, "origin", dst=origins).where("leads_on"))
+    between_junctions = materialize(lookup(shortcuts, "edge", dst=origins).where("leads_on"))
     heads = nodes.where("n_parents = 0")
     best = heads.selectExpr("node", "struct(0L AS distance, node AS head) AS path", "true improved")
     while not (frontier := best.where("improved")).isEmpty():
@@ -43,7 +43,7 @@ def distance_from_heads(edges: DataFrame) -> DataFrame:
 def _relax(best: DataFrame, frontier: DataFrame, shortcuts: DataFrame) -> DataFrame:
     """Extend the frontier's paths by one shortcut, and keep each node's best ``path``."""
     offers = (
-        lookup(shortcuts, "dst", origin=frontier.selectExpr("node AS origin", "path"))
+        lookup(shortcuts, "edge", origin=frontier.selectExpr("node AS origin", "path"))
         .where("path IS NOT NULL")
         .selectExpr("dst AS node", "struct(path.distance + hops AS distance, path.head) AS offer")
     )
@@ -78,7 +78,7 @@ def _collapse_chains(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         n_pending = pending.count()
         # An iteration that finishes no edge leaves only closed cycles, which no head reaches.
         if n_pending in (0, was_pending):
-            return finished.select("origin", "edge.dst", "hops")
+            return finished.select("edge", "origin", "edge.dst", "hops")
         earlier = stretches.selectExpr("edge AS previous", "struct(origin, hops, previous) AS far")
         doubled = lookup(pending, "edge", previous=earlier).selectExpr(
             "edge", "far.origin", "hops + far.hops AS hops", "far.previous"

@@ -1,6 +1,7 @@
 -- The violation log without its wording: one row per Bronze row and rule that it breaks.
 WITH broken AS (
-    SELECT source_table, _id, unnest(critical) AS rule_code, 'CRITICAL' AS severity FROM row_verdicts
+    SELECT source_table, _id, unnest(critical) AS rule_code, 'CRITICAL' AS severity
+    FROM row_verdicts
     UNION ALL
     SELECT source_table, _id, unnest(warning), 'WARNING' FROM row_verdicts
     UNION ALL

@@ -4,7 +4,8 @@ WITH lines AS (
         coalesce(source_table, 'TOTAL') AS name,
         count(*) AS rows_checked,
         count(*) FILTER (is_valid) AS rows_valid,
-        coalesce((20000 * rows_valid + rows_checked) // nullif(2 * rows_checked, 0), 0) * 0.01 AS rate
+        coalesce((20000 * rows_valid + rows_checked) // nullif(2 * rows_checked, 0), 0) * 0.01
+            AS rate
     FROM row_verdicts
     GROUP BY ROLLUP (source_table)
 )

@@ -7,6 +7,7 @@ SELECT
     count(*) FILTER (severity_max = 'WARNING') AS rows_warning,
     count(*) FILTER (severity_max = 'CRITICAL') AS rows_critical,
     rows_warning + rows_critical AS rows_quarantined,
-    ((20000 * rows_valid + rows_checked) // (2 * rows_checked) * 0.01)::DECIMAL(5, 2) AS quality_rate_pct
+    ((20000 * rows_valid + rows_checked) // (2 * rows_checked) * 0.01)::DECIMAL(5, 2)
+        AS quality_rate_pct
 FROM row_verdicts
 GROUP BY source_table

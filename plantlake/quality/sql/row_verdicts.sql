@@ -21,5 +21,8 @@ SELECT
         WHEN is_valid THEN array_to_string(list_sort(info), ', ')
     END AS quality_flags,
     if(is_valid, NULL, list_sort(critical || warning)) AS failed_rules,
-    CASE WHEN len(critical) > 0 THEN 'CRITICAL' WHEN len(warning) > 0 THEN 'WARNING' END AS severity_max
+    CASE
+        WHEN len(critical) > 0 THEN 'CRITICAL'
+        WHEN len(warning) > 0 THEN 'WARNING'
+    END AS severity_max
 FROM checked

@@ -71,7 +71,7 @@ def judge(rows: DataFrame, rules: Sequence[Rule], run: Run) -> DataFrame:
 def violations(
     rows: DataFrame, table: str, rules: Sequence[Rule], run: Run, *carried: str
 ) -> DataFrame:
-    """The violation log of one table: a row per row and broken rule, with any ``carried`` values."""
+    """One table's violation log: an entry per row and broken rule, plus ``carried`` columns."""
     details = {
         "rule_family": {rule.code: rule.family for rule in rules},
         "severity": {rule.code: rule.severity for rule in rules},

@@ -13,7 +13,8 @@ SELECT
     *,
     (row_number() OVER ranked)::INTEGER AS reason_rank,
     100 * total_min::DOUBLE / nullif(sum(total_min) OVER workshop, 0) AS share_pct,
-    100 * (sum(total_min) OVER ranked)::DOUBLE / nullif(sum(total_min) OVER workshop, 0) AS cumulative_pct
+    100 * (sum(total_min) OVER ranked)::DOUBLE / nullif(sum(total_min) OVER workshop, 0)
+        AS cumulative_pct
 FROM reasons
 WINDOW
     workshop AS (PARTITION BY atelier),

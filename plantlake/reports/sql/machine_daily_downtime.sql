@@ -4,7 +4,9 @@ WITH days AS (
     FROM stop_episodes
 ),
 pieces AS (
-    SELECT *, epoch(least(ended, midnight + INTERVAL 1 DAY) - greatest(began, midnight)) / 60 AS minutes
+    SELECT
+        *,
+        epoch(least(ended, midnight + INTERVAL 1 DAY) - greatest(began, midnight)) / 60 AS minutes
     FROM days
 )
 SELECT

@@ -1,9 +1,13 @@
 -- Every day of a workshop against its rated orders of that day and the six before.
 WITH rated AS (
-    SELECT atelier, date_debut::DATE AS started, trs_pct FROM int_production_cadence WHERE trs_pct IS NOT NULL
+    SELECT atelier, date_debut::DATE AS started, trs_pct
+    FROM int_production_cadence
+    WHERE trs_pct IS NOT NULL
 ),
 days AS (
-    SELECT atelier, unnest(generate_series(min(started), max(started), INTERVAL 1 DAY))::DATE AS jour
+    SELECT
+        atelier,
+        unnest(generate_series(min(started), max(started), INTERVAL 1 DAY))::DATE AS jour
     FROM rated
     GROUP BY atelier
 )

@@ -1,6 +1,8 @@
 -- Finished orders against their plan, at four grains.
 SELECT
-    ['machine', 'atelier', 'month', 'total'][1 + bit_count(grouping(month_start, atelier, machine))] AS grain,
+    CASE grouping(month_start, atelier, machine)
+        WHEN 0 THEN 'machine' WHEN 1 THEN 'atelier' WHEN 3 THEN 'month' ELSE 'total'
+    END AS grain,
     month_start, atelier, machine,
     count(*) AS n_orders,
     count(*) FILTER (qte_produite >= qte_prevue) AS n_met,

@@ -1,7 +1,8 @@
 -- The three reasons that scrap the most of each product.
 SELECT
     produit_code,
-    row_number() OVER (PARTITION BY produit_code ORDER BY scrap_qty DESC, motif)::INTEGER AS reason_rank,
+    row_number() OVER (PARTITION BY produit_code ORDER BY scrap_qty DESC, motif)::INTEGER
+        AS reason_rank,
     motif, n_entries, scrap_qty,
     100 * scrap_qty / nullif(sum(scrap_qty) OVER (PARTITION BY produit_code), 0) AS share_pct
 FROM (

@@ -32,6 +32,7 @@ ARCHIVE = "archive"
 BYTES_PER_TASK = 32 << 20
 
 _FILES = "filename string, content binary"
+_IRREGULAR_NAME = "^[._]|:"
 # Without the recursive lookup, a subfolder named like a partition would hide the files beside it.
 _BINARY_FILES = {
     "format": "binaryFile",
@@ -66,7 +67,7 @@ def watch(folder: Folder, max_files_per_batch: int) -> DataFrame:
         maxFileAge="36500d",
         **_BINARY_FILES,
     )
-    return _top_level(arrivals.where("NOT contains(_metadata.file_name, ':')"), folder)
+    return _top_level(arrivals, folder)
 
 
 def scan_irregular(folder: Folder) -> DataFrame:
@@ -83,11 +84,14 @@ def scan_packed(workbooks: DataFrame) -> DataFrame:
 
 
 def unpack(workbooks: DataFrame, folder: Folder) -> None:
-    """Write a packed drop folder out as files, from the executors."""
+    """Write a packed drop folder out as files, from the executors.
+
+    A path that is not plainly relative, such as ``../name``, is not in the folder and is skipped.
+    """
 
     def write(system: fs.FileSystem, root: str, file: dict) -> None:
-        path = posixpath.normpath(f"{root}/{file['file_path']}")
-        if not path.startswith(f"{root}/") or path != f"{root}/{file['file_path']}":
+        path = f"{root}/{file['file_path']}"
+        if path != posixpath.normpath(path):
             return
         if posixpath.dirname(path) != root:
             system.create_dir(posixpath.dirname(path))
@@ -137,12 +141,12 @@ def _split(
     """
     jvm_encoding = folder.spark._jvm.System.getProperty("sun.jnu.encoding")
     spells_all = jvm_encoding == "UTF-8" or not folder.uri.startswith("file:")
-    unusual = r"^[._]|:" if spells_all else r"^[._]|:|[^\x00-\x7f]"
     regular, irregular = [], []
     for entry in entries:
         if entry.is_file and entry.base_name.endswith(SUFFIX):
-            is_irregular = entry.size == 0 or re.search(unusual, entry.base_name)
-            (irregular if is_irregular else regular).append(entry)
+            is_plain = entry.size > 0 and not re.search(_IRREGULAR_NAME, entry.base_name)
+            is_spelled = spells_all or entry.base_name.isascii()
+            (regular if is_plain and is_spelled else irregular).append(entry)
     return regular, irregular
 
 
@@ -189,7 +193,9 @@ def _content(system: fs.FileSystem, path: str) -> bytes:
 
 def _top_level(binary_files: DataFrame, folder: Folder) -> DataFrame:
     depth = len(re.split("/+", folder.uri)) + 1
-    own = binary_files.where(f"size(split(_metadata.file_path, '/+')) = {depth}")
+    own = binary_files.where(f"size(split(_metadata.file_path, '/+')) = {depth}").where(
+        f"NOT _metadata.file_name RLIKE '{_IRREGULAR_NAME}'"
+    )
     return _fingerprinted(own.selectExpr("substring_index(path, '/', -1) AS filename", "content"))
 
 

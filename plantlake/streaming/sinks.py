@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.operators.sets import latest_per_key, union_all
-from plantlake.session import default_settings
+from plantlake.session import default_settings, is_local
 from plantlake.sources.folders import Folder
 from plantlake.sources.tables import VersionedTable
 
@@ -58,7 +58,11 @@ class KeyedTable:
 
     def follow(self, aggregate: DataFrame) -> None:
         """Bring the table up to date with a streaming aggregation on its keys."""
-        with default_settings(aggregate.sparkSession, STATE_SETTINGS):
+        spark, settings = aggregate.sparkSession, dict(STATE_SETTINGS)
+        if is_local(spark):
+            # Every partition opens a store of its own, and streams do not coalesce partitions.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, settings):
             catch_up(aggregate, self.upsert, self.checkpoint, "update")
 
     def read(self, where: Column | str = "true") -> DataFrame:

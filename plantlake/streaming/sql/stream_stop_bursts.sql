@@ -2,8 +2,8 @@
 WITH gaps AS (
     SELECT
         *,
-        date_debut > lag(date_debut) OVER (PARTITION BY machine ORDER BY date_debut) + INTERVAL 30 MINUTE
-            AS after_gap
+        date_debut > lag(date_debut) OVER (PARTITION BY machine ORDER BY date_debut)
+            + INTERVAL 30 MINUTE AS after_gap
     FROM stg_arrets
     WHERE machine <> ''
 ),

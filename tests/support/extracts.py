@@ -101,7 +101,7 @@ def awkward_rows(sheet: Sheet, dice: random.Random, n_rows: int) -> list[dict]:
             row = dict(dice.choice(rows[:20]))
         row["_id"] = 3 * number + 5_000_000_000
         row["_source_file"] = f"export {dice.choice([0, 0, 0, 1, 2, 3, 4, 5, 9])}.xlsx"
-        row["_ingested_at"] = at("03-01") + timedelta(days=80 * number // n_rows)
+        row["_ingested_at"] = at("03-01") + timedelta(days=dice.randrange(80))
         rows.append(row)
     return rows
 

@@ -43,7 +43,7 @@ ODD_FOLDER = {
     "c copy [1] 100%.xlsx": FULL,
     "Z small.xlsx": SMALL,
     "half.xlsx": HALF_LOADED,
-    "_underscore.xlsx": export({ORDERS: [["Code OF"], ["OF3"]]}),
+    "_line=3.xlsx": export({ORDERS: [["Code OF"], ["OF3"]]}),
     ".dot.xlsx": export({ORDERS: [["Code OF"], ["OF4"]]}, inline=True),
     "cut.xlsx": FULL[:900],
     "~$lock.xlsx": b"someone",
