@@ -30,6 +30,7 @@ SETTINGS = {
 
 _scratch_spaces: dict[str, Workspace] = {}
 _scratch_lock = Lock()
+_settings_lock = Lock()
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -40,15 +41,16 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the duration of a block, except those that the session has chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    """Apply SQL settings during a short block, except those that the session has chosen."""
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def is_local(spark: SparkSession) -> bool:

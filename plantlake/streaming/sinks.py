@@ -36,7 +36,14 @@ def catch_up(
         .option("checkpointLocation", checkpoint.path)
         .trigger(availableNow=True)
     )
-    writer.start().awaitTermination()
+    spark, settings = stream.sparkSession, dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition opens a store of its own, and streams do not coalesce partitions.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    # A stream takes its own copy of the settings as it starts.
+    with default_settings(spark, settings):
+        query = writer.start()
+    query.awaitTermination()
 
 
 @dataclass(frozen=True)
@@ -58,12 +65,7 @@ class KeyedTable:
 
     def follow(self, aggregate: DataFrame) -> None:
         """Bring the table up to date with a streaming aggregation on its keys."""
-        spark, settings = aggregate.sparkSession, dict(STATE_SETTINGS)
-        if is_local(spark):
-            # Every partition opens a store of its own, and streams do not coalesce partitions.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        with default_settings(spark, settings):
-            catch_up(aggregate, self.upsert, self.checkpoint, "update")
+        catch_up(aggregate, self.upsert, self.checkpoint, "update")
 
     def read(self, where: Column | str = "true") -> DataFrame:
         """The current rows.

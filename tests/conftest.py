@@ -6,10 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from plantlake.operators import joins, ordered
 from plantlake.session import build_session, release_scratch
 from plantlake.sources.warehouse import Warehouse
 from tests.support import extracts
+from tests.support.running import plans_for_large_data
 
 # Tests run thousands of tiny jobs, which the JVM's optimising compiler only slows down.
 QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -57,21 +57,9 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch):
-    """Send small inputs down the paths of large ones: no broadcasts, salted keys, many slices."""
-    monkeypatch.setattr(joins, "ESTIMATE_STRIDE", 1)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
-    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 4)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def at_scale(spark):
+    with plans_for_large_data(spark):
+        yield
 
 
 @pytest.fixture

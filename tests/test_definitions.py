@@ -5,6 +5,7 @@ import pytest
 from plantlake import definitions
 from plantlake.catalog import QUERIES
 from tests.support.compare import assert_same_rows, defined
+from tests.support.running import plans_for_large_data, run_queries
 
 DEFINED = [name for name in QUERIES if name in definitions.names()]
 UNDEFINED = [name for name in QUERIES if name not in definitions.names()]
@@ -18,25 +19,47 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+def selected(request) -> list[str]:
+    """The queries of the tests in this run that use the requesting fixture."""
+    users = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    return [test.callspec.params["name"] for test in users]
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return run_queries(spark, sample_dir, selected(request))
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    with plans_for_large_data(spark):
+        return run_queries(spark, awkward_dir, selected(request))
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_queries(spark, empty_dir, selected(request))
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, sample_dir, name):
+def test_on_sample_data(on_sample, sample_dir, name):
     expected = defined(sample_dir, name)
     assert expected
-    assert_same_rows(QUERIES[name](spark, sample_dir), expected)
+    assert_same_rows(on_sample[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_data_with_the_plans_for_large_data(spark, awkward_dir, at_scale, name):
+def test_on_awkward_data_with_the_plans_for_large_data(on_awkward, awkward_dir, name):
     expected = defined(awkward_dir, name)
     assert expected
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    assert_same_rows(on_awkward[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), defined(empty_dir, name))
+def test_on_empty_tables(on_empty, empty_dir, name):
+    assert_same_rows(on_empty[name].result(), defined(empty_dir, name))
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
-def test_other_queries_accept_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_other_queries_accept_empty_tables(on_empty, name):
+    assert len(on_empty[name].result()) == ROWS_WITHOUT_DATA.get(name, 0)

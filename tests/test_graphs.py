@@ -1,7 +1,6 @@
 import random
 
 import pyarrow as pa
-import pytest
 
 from plantlake.operators import paths
 from plantlake.operators.components import connected_components
@@ -24,7 +23,7 @@ def tangle(seed):
     """Random links with a hub, repeats and loops, beside a closed cycle with a tail."""
     dice = random.Random(seed)
     sources = [dice.choice([0, *dice.sample(range(90), 4)]) for _ in range(110)]
-    links = [(f"n{source}", f"n{dice.randrange(90)}") for source in sources]
+    links = [(f"{seed}n{source}", f"{seed}n{dice.randrange(90)}") for source in sources]
     return links + links[:9] + chain(["c1", "c2", "c3", "c1"]) + [("c2", "tail"), ("self", "self")]
 
 
@@ -57,9 +56,8 @@ def expected_distances(edges):
     return [dict(zip(columns, (node, *found.get(node, (None, None))))) for node in children]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_components_of_a_tangle(spark, at_scale, seed):
-    edges = tangle(seed)
+def test_components_of_a_tangle(spark, at_scale):
+    edges = tangle(1) + tangle(2) + tangle(3)
     assert_same_rows(connected_components(edge_frame(spark, edges)), expected_components(edges))
 
 
@@ -68,9 +66,8 @@ def test_components_of_a_long_chain_scattered_over_batches(spark, at_scale):
     assert_same_rows(connected_components(edge_frame(spark, edges)), expected_components(edges))
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_distances_in_a_tangle(spark, at_scale, seed):
-    edges = tangle(seed)
+def test_distances_in_a_tangle(spark, at_scale):
+    edges = tangle(1) + tangle(2) + tangle(3)
     assert_same_rows(paths.distance_from_heads(edge_frame(spark, edges)), expected_distances(edges))
 
 

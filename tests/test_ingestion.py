@@ -12,10 +12,10 @@ from plantlake.schemas import CHANGEOVERS, ORDERS, PROGRESS, READINGS, SCRAP, SH
 from plantlake.sources import drop_folder
 from plantlake.sources.folders import Folder
 from plantlake.sources.warehouse import Warehouse
-from plantlake.streaming.queries import stream_drop_folder
 from tests.support import extracts, plain_ingestion
-from tests.support.compare import assert_same_rows, records, values
+from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.faults import Stopped, stop_at
+from tests.support.running import run_queries
 from tests.support.workbooks import Raw, export
 
 FULL = export(
@@ -77,6 +77,12 @@ def case(request, sample_dir, tmp_path_factory):
     return data_dir, plain_ingestion.ingest(data_dir)
 
 
+@pytest.fixture(scope="module")
+def results(spark, case):
+    names = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
+    return run_queries(spark, case[0], ["stream_drop_folder", *names])
+
+
 @pytest.fixture
 def dropped(tmp_path):
     folder = tmp_path / "drop folder"
@@ -103,42 +109,44 @@ def loaded_sheets(expected: plain_ingestion.Ingestion) -> list[dict]:
         ("ingest_drop_folder", "report"),
     ],
 )
-def test_findings_match_plain_python(spark, case, query, part):
-    data_dir, expected = case
-    assert_same_rows(QUERIES[query](spark, data_dir), getattr(expected, part))
+def test_findings_match_plain_python(case, results, query, part):
+    _, expected = case
+    assert_same_rows(results[query].result(), getattr(expected, part))
 
 
 @pytest.mark.parametrize("sheet", SHEETS, ids=lambda sheet: sheet.table)
-def test_bronze_rows_match_plain_python(spark, case, sheet):
-    data_dir, expected = case
-    query = QUERIES[sheet.table.replace("raw_excel", "bronze_load")]
-    assert expected.bronze[sheet]
-    assert_same_rows(query(spark, data_dir), expected.bronze[sheet])
+def test_bronze_rows_match_plain_python(case, results, sheet):
+    _, expected = case
+    added = results[sheet.table.replace("raw_excel", "bronze_load")].result()
+    assert added
+    assert_same_rows(added, expected.bronze[sheet])
 
 
-def test_summary_counts_the_report(spark, case):
-    data_dir, expected = case
-    (total,) = records(queries.ingestion_summary(spark, data_dir).where("sheet_name = 'TOTAL'"))
+def test_summary_counts_the_report(case, results):
+    _, expected = case
     statuses = Counter(f"n_{sheet['status']}" for sheet in expected.report)
     rows = sum(map(len, expected.bronze.values()))
     files = len(expected.report) // len(SHEETS)
-    assert total == {"sheet_name": "TOTAL", "n_files": files, "rows_ingested": rows, **statuses}
+    total = {"sheet_name": "TOTAL", "n_files": files, "rows_ingested": rows, **statuses}
+    assert total in results["ingestion_summary"].result()
 
 
-def test_restart_drill_ends_with_the_ledger_of_an_unbroken_run(spark, case):
+def test_restart_drill_ends_with_the_ledger_of_an_unbroken_run(case, results):
     data_dir, expected = case
-    ledger = queries.ingest_restart(spark, data_dir)
     columns = ("file_hash", "sheet_name", "filename", "rows_ingested")
-    new = ledger.where("dag_run_id = 'run_1' AND rows_in_bronze = rows_ingested")
-    old = spark.read.parquet(f"{data_dir}/ingestion_log.parquet")
-    assert values(new, *columns) == values(loaded_sheets(expected), *columns)
-    assert values(ledger.where("rows_in_bronze IS NULL"), *columns) == values(old, *columns)
-    assert ledger.count() == old.count() + len(loaded_sheets(expected))
-
-
-def test_watching_loads_what_one_batch_loads(spark, case):
-    data_dir, expected = case
-    loaded = records(stream_drop_folder(spark, data_dir))
+    ledger = run_sql(
+        data_dir,
+        f"SELECT {', '.join(columns)}, dag_run_id, NULL AS rows_in_bronze FROM ingestion_log",
+    )
+    for sheet in loaded_sheets(expected):
+        entry = {name: sheet[name] for name in columns}
+        ledger.append(entry | {"dag_run_id": "run_1", "rows_in_bronze": sheet["rows_ingested"]})
+    assert_same_rows(results["ingest_restart"].result(), ledger)
+
+
+def test_watching_loads_what_one_batch_loads(case, results):
+    _, expected = case
+    loaded = results["stream_drop_folder"].result()
     columns = ("file_hash", "sheet_name", "rows_ingested")
     assert values(loaded, *columns) == values(loaded_sheets(expected), *columns)
     assert all(sheet["rows_in_bronze"] == sheet["rows_ingested"] for sheet in loaded)

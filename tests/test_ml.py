@@ -7,12 +7,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from plantlake.catalog import QUERIES
 from plantlake.ml import queries
 from plantlake.ml.machines import MEANS
 from plantlake.runs import DEFAULT_CUTOFF
 from plantlake.schemas import ORDERS, READINGS, SCRAP, STOPS
 from tests.support import extracts
 from tests.support.compare import assert_same_rows, defined, records, values
+from tests.support.running import run_queries
 from tests.support.worked_example import order, reading, stop
 
 
@@ -40,13 +42,19 @@ def split(sample_dir):
 
 
 @pytest.fixture(scope="module")
-def scorecard(spark, sample_dir):
-    return {row["model"]: row for row in records(queries.model_scorecard(spark, sample_dir))}
+def learned(spark, sample_dir):
+    names = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
+    return run_queries(spark, sample_dir, names)
 
 
 @pytest.fixture(scope="module")
-def scrap_rates(spark, sample_dir):
-    return records(queries.scrap_rate_regression(spark, sample_dir))
+def scorecard(learned):
+    return {row["model"]: row for row in learned["model_scorecard"].result()}
+
+
+@pytest.fixture(scope="module")
+def scrap_rates(learned):
+    return learned["scrap_rate_regression"].result()
 
 
 def test_scrap_rate_beats_the_median(scrap_rates, split, scorecard):
@@ -59,9 +67,9 @@ def test_scrap_rate_beats_the_median(scrap_rates, split, scorecard):
     assert scorecard["scrap_rate"]["value"] == pytest.approx(error)
 
 
-def test_high_scrap_risk_ranks_orders(spark, sample_dir, split, scorecard):
+def test_high_scrap_risk_ranks_orders(learned, split, scorecard):
     _, test = split("taux_rebut_pct.notna()")
-    result = as_pandas(queries.high_scrap_classifier(spark, sample_dir))
+    result = as_pandas(learned["high_scrap_classifier"].result())
     labels = sorted(zip(result.code_of, result.is_high_scrap))
     assert labels == sorted(zip(test.code_of, test.taux_rebut_pct > 5))
     assert result.risk.between(0, 1).all()
@@ -71,17 +79,17 @@ def test_high_scrap_risk_ranks_orders(spark, sample_dir, split, scorecard):
     assert scorecard["high_scrap"]["value"] == pytest.approx(area, abs=0.01)
 
 
-def test_duration_beats_the_median(spark, sample_dir, split, scorecard):
+def test_duration_beats_the_median(learned, split, scorecard):
     training, test = split("duree_of_min > 0 and qte_prevue > 0 and qte_produite > 0")
-    result = as_pandas(queries.order_duration_regression(spark, sample_dir))
+    result = as_pandas(learned["order_duration_regression"].result())
     assert sorted(result.code_of) == sorted(test.code_of)
     error = (result.predicted_min / result.duree_of_min - 1).abs().median()
     assert error <= 0.75 * (training.duree_of_min.median() / test.duree_of_min - 1).abs().median()
     assert scorecard["duration"]["value"] == pytest.approx(error, abs=0.01)
 
 
-def test_stop_types_are_mostly_right_without_peeking(spark, sample_dir, scorecard, tmp_path):
-    result = as_pandas(queries.stop_type_suggestion(spark, sample_dir))
+def test_stop_types_are_right_without_peeking(spark, sample_dir, learned, scorecard, tmp_path):
+    result = as_pandas(learned["stop_type_suggestion"].result())
     test = result[result.subset == "test"]
     accuracy = (test.suggested_type == test.actual_type).mean()
     assert accuracy >= 0.8
@@ -110,32 +118,29 @@ def test_predictions_ignore_row_order_and_test_labels(spark, sample_dir, scrap_r
     assert values(again, *prediction) == values(scrap_rates, *prediction)
 
 
-@pytest.mark.parametrize(
-    ("query", "column", "lowest", "highest"),
-    [
-        (queries.scrap_rate_regression, "predicted_pct", 0, 100),
-        (queries.high_scrap_classifier, "risk", 0, 1),
-        (queries.order_duration_regression, "predicted_min", 1e-9, 1e18),
-        (queries.stop_type_suggestion, "confidence", 0, 1),
-        (queries.order_anomaly_scores, "anomaly_score", 0, 1e18),
-    ],
-)
-def test_odd_and_scarce_inputs_get_usable_answers(
-    spark, awkward_dir, tmp_path, query, column, lowest, highest
-):
+def test_odd_and_scarce_inputs_get_usable_answers(spark, awkward_dir, tmp_path):
+    ranges = {
+        "scrap_rate_regression": ("predicted_pct", 0, 100),
+        "high_scrap_classifier": ("risk", 0, 1),
+        "order_duration_regression": ("predicted_min", 1e-9, 1e18),
+        "stop_type_suggestion": ("confidence", 0, 1),
+        "order_anomaly_scores": ("anomaly_score", 0, 1e18),
+    }
     unseen = order("OF2", "05-05", "05-06", (999_999_999, 1, -7), "Never seen", "M7")
     scarce = {
         ORDERS: [order("OF1", "01-05", "01-06"), unseen],
         STOPS: [stop("OF1", "01-05"), stop(None, "05-05", None, None, None, None, None)],
     }
     for data_dir in (awkward_dir, extracts.write(tmp_path, scarce)):
-        answers = values(query(spark, data_dir), column)
-        assert answers
-        assert all(lowest <= answer <= highest for answer in answers)
+        results = run_queries(spark, data_dir, ranges)
+        for name, (column, lowest, highest) in ranges.items():
+            answers = values(results[name].result(), column)
+            assert answers, name
+            assert all(lowest <= answer <= highest for answer in answers), name
 
 
-def test_machine_clusters_are_tight_and_repeatable(spark, sample_dir, tmp_path):
-    clustered = records(queries.machine_loss_clusters(spark, sample_dir))
+def test_machine_clusters_are_tight_and_repeatable(spark, sample_dir, learned, tmp_path):
+    clustered = learned["machine_loss_clusters"].result()
     result = as_pandas(clustered).set_index("machine").sort_index()
     factors = [name.replace("_mean", "_pct") for name in MEANS]
     rated = as_pandas(defined(sample_dir, "int_production_cadence")).dropna(subset=factors)

@@ -1,6 +1,7 @@
 """Arrival order, batch boundaries and stops must not change what the streaming jobs end with."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -74,6 +75,16 @@ def test_routing_logs_and_stores_a_repeated_batch_once(warehouse, replay):
     assert values(warehouse.violations.read(), *logged) == values(broken, *logged)
 
 
+def test_state_lives_in_rocksdb_and_the_session_is_left_as_it_was(spark, warehouse, load):
+    settings = spark.conf.getAll
+    load(STOPS, [stop("OF1", "03-29 05:59"), stop("OF1", "03-29 06:00")])
+    stops.update_shift_downtime(warehouse, DEFAULT_RUN)
+    table = stops.shift_downtime(warehouse)
+    assert values(table.read(), "window_start") == [at("03-28 22:00"), at("03-29 06:00")]
+    assert list(Path(table.checkpoint.path).rglob("*.changelog"))
+    assert spark.conf.getAll == settings
+
+
 def test_a_late_stop_joins_two_bursts(warehouse, load):
     def deliver(*times, **details):
         load(STOPS, [stop("OF1", f"03-29 {time}", **details) for time in times])
