@@ -15,6 +15,7 @@ from plantlake.models.star import LAYERS
 from plantlake.plans.daily import run_daily
 from plantlake.plans.gold import Refresh, read_model, refresh_gold
 from plantlake.plans.ingest import LoadOptions, ingest
+from plantlake.plans.migrate import copy_to_extract
 from plantlake.plans.quality import check_quality, release_repaired
 from plantlake.quality.repair import stop_corrections
 from plantlake.quality.rules import DEFAULT_THRESHOLDS, OeeThresholds
@@ -88,6 +89,11 @@ def build_parser() -> argparse.ArgumentParser:
     publish.add_argument("--url", required=True, help="the database's JDBC address")
     publish.add_argument("--table", help="default: the model's name")
 
+    migrate = add("migrate", _migrate)
+    migrate.add_argument("--url", required=True, help="the database's JDBC address")
+    migrate.add_argument("--prefix", default="", help="in front of each table name: 'staging.'")
+    migrate.add_argument("--output", required=True, help="a new folder for the extract")
+
     purposes = [f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()]
     listing = {"epilog": "\n".join(purposes), "formatter_class": argparse.RawTextHelpFormatter}
     query = add("query", _query, dated, **listing)
@@ -147,6 +153,11 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     Database(options.url).publish(rows, options.table or options.model)
 
 
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy Bronze tables and their ledger from a relational database, for use as --history."""
+    copy_to_extract(spark, Database(options.url), options.output, options.prefix)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query, and show or store its result."""
     query = QUERIES[options.name]

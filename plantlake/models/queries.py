@@ -62,10 +62,13 @@ def dim_machine(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> D
 
 
 def dim_produit(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Store and return the product dimension, with a warning if codes have several labels."""
-    products = _stored(spark, data_dir, run, "dim_produit")
-    if repeated := products.groupBy("produit_key").count().where("count > 1").count():
-        log.warning("%d product keys are not unique; repeated_key_values lists them", repeated)
+    """Store and return the product dimension, and report the keys that have several labels."""
+    warehouse = Extract(spark, data_dir).new_warehouse()
+    products = store_model(warehouse, "dim_produit", star_of(spark, data_dir, run).dim_produit)
+    report = warehouse.table("reports", "repeated_product_keys")
+    repeated = report.replace(products.groupBy("produit_key", "code").count().where("count > 1"))
+    if not repeated.isEmpty():
+        log.warning("some product keys are not unique; see %s", report.folder.path)
     return products
 
 

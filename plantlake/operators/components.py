@@ -9,21 +9,18 @@ A node knows more than its neighbours here: each task resolves the components wi
 of edges. When connected edges lie close together, the first iteration leaves almost nothing.
 """
 
-import sys
 from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.operators.joins import lookup
-from plantlake.session import materialize
+from plantlake.session import materialize, ship_with_tasks
 
-# Sends this module's code along with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,6 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if stars.isEmpty():
             break
 
+    # From the last and smallest graph back to the first, follow each node to its final root.
     roots = merges.pop()
     for merged in reversed(merges):
         followed = lookup(merged, "node", root=roots.toDF("root", "final"))
@@ -69,12 +67,12 @@ def _contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         ends = pa.concat_arrays([batch["src"], batch["dst"]])
         by_hash = np.argsort(np.concatenate([batch["src_hash"], batch["dst_hash"]]))
-        # Nodes are numbered in order of their hash, so the lowest number is the root.
+        # Nodes are numbered in order of their hash, so the lowest number is the hub.
         nodes = ends.take(by_hash).dictionary_encode()
         numbers = np.empty(len(ends), dtype=np.int64)
         numbers[by_hash] = nodes.indices
-        roots = _lowest_numbers(*numbers.reshape(2, -1), len(nodes.dictionary))
-        yield pa.record_batch({"node": nodes.dictionary, "root": nodes.dictionary.take(roots)})
+        hubs = _lowest_numbers(*numbers.reshape(2, -1), len(nodes.dictionary))
+        yield pa.record_batch({"node": nodes.dictionary, "hub": nodes.dictionary.take(hubs)})
 
 
 def _lowest_numbers(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarray:

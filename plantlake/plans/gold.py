@@ -32,7 +32,10 @@ class Refresh(Enum):
 
 @dataclass(frozen=True)
 class Fact:
-    """The column that identifies a fact's rows, and the time that dates and partitions them."""
+    """The column that identifies a fact's rows, and the time that dates and partitions them.
+
+    If a key's time can change between loads, a merge must look for its old rows in every month.
+    """
 
     key: str
     time: str
@@ -91,7 +94,7 @@ def refresh_gold(
     check_facts = partial(check, "fact_constraints", constraints.FACT_CHECKS)
     build_features = partial(build, "production_features")
     on_facts, _ = concurrently(warehouse.spark, [check_facts, build_features])
-    return on_inputs.unionByName(on_facts)
+    return on_inputs.unionByName(on_facts).orderBy("model", "column_name", "check_kind")
 
 
 def store_model(

@@ -27,7 +27,6 @@ from plantlake.quality.verdicts import QUARANTINE, VALIDATED
 from plantlake.runs import Run
 from plantlake.schemas import READINGS, SHEETS, Sheet
 from plantlake.session import concurrently, materialize
-from plantlake.sources.folders import Workspace
 from plantlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -102,17 +101,20 @@ def route(
 ) -> DataFrame:
     """Add each row to validated or quarantine, unless its ``_id`` is already there.
 
-    Both tables are written in one pass over the rows. Returns the verdicts that were added.
+    Each table gets a filtered scan of its own: one write partitioned by destination would first
+    sort all rows. Returns the verdicts that were added.
     """
-    tables = {VALIDATED: warehouse.validated(sheet), QUARANTINE: warehouse.quarantine(sheet)}
-    judged = verdicts.judge(rows, rules, run)
-    if any(table.exists() for table in tables.values()):
+    validated, quarantine = warehouse.validated(sheet), warehouse.quarantine(sheet)
+    if validated.exists() or quarantine.exists():
         stored = stored_verdicts(warehouse, sheet).select("destination", "_id")
-        judged = not_yet_stored(judged, stored, "_id")
-    with Workspace(warehouse.root) as work:
-        judged.write.partitionBy("destination").parquet((work / "rows").path)
-        added = {to: table.adopt(work / f"rows/destination={to}") for to, table in tables.items()}
-    return _verdicts(sheet, added)
+        addressed = rows.withColumn("destination", verdicts.destination(rules))
+        rows = not_yet_stored(addressed, stored, "_id").drop("destination")
+    passed = verdicts.valid_rows(rows, rules, run)
+    failed = verdicts.quarantined_rows(rows, rules, run)
+    if not rows.isEmpty():
+        appends = [partial(validated.append, passed), partial(quarantine.append, failed)]
+        passed, failed = concurrently(warehouse.spark, appends)
+    return _verdicts(sheet, passed, failed)
 
 
 def release_repaired(
@@ -131,16 +133,15 @@ def release_repaired(
 
 def stored_verdicts(warehouse: Warehouse, sheet: Sheet) -> DataFrame:
     """A table's validated and quarantined rows together, without their business columns."""
-    stored = {VALIDATED: warehouse.validated(sheet), QUARANTINE: warehouse.quarantine(sheet)}
-    return _verdicts(sheet, {destination: table.read() for destination, table in stored.items()})
+    return _verdicts(sheet, warehouse.validated(sheet).read(), warehouse.quarantine(sheet).read())
 
 
-def _verdicts(sheet: Sheet, by_destination: Mapping[str, DataFrame]) -> DataFrame:
+def _verdicts(sheet: Sheet, passed: DataFrame, failed: DataFrame) -> DataFrame:
     return union_all(
         rows.selectExpr(
             f"'{sheet.table}' AS source_table",
             f"'{destination}' AS destination",
             f"* EXCEPT ({', '.join(sheet.columns)})",
         )
-        for destination, rows in by_destination.items()
+        for destination, rows in ((VALIDATED, passed), (QUARANTINE, failed))
     )

@@ -31,6 +31,11 @@ def is_rejected(rules: Iterable[Rule]) -> Column:
     return _any_broken(rule for rule in rules if rule.rejects)
 
 
+def destination(rules: Iterable[Rule]) -> Column:
+    """The name of the Silver table that the row belongs in."""
+    return F.when(is_rejected(rules), QUARANTINE).otherwise(VALIDATED)
+
+
 def broken_codes(rules: Iterable[Rule]) -> Column:
     """The sorted codes of the rules that the row breaks."""
     return F.expr(names_where({rule.code: _is_broken(rule) for rule in rules}))
@@ -46,6 +51,13 @@ def info_flags(rules: Iterable[Rule]) -> Column:
     return broken_codes(rule for rule in rules if not rule.rejects)
 
 
+def worst_severity(rules: Sequence[Rule]) -> Column:
+    """CRITICAL if such a rule is broken, else WARNING if such a rule is, else null."""
+    critical = _any_broken(rule for rule in rules if rule.severity == CRITICAL)
+    warning = _any_broken(rule for rule in rules if rule.severity == WARNING)
+    return F.when(critical, CRITICAL).when(warning, WARNING)
+
+
 def quality_score(rules: Sequence[Rule]) -> Column:
     """For a valid row, the percentage of all its table's rules that it keeps."""
     n_flags = range(1 + sum(not rule.rejects for rule in rules))
@@ -55,17 +67,27 @@ def quality_score(rules: Sequence[Rule]) -> Column:
 
 def valid_rows(rows: DataFrame, rules: Sequence[Rule], run: Run) -> DataFrame:
     """The rows that no rule rejects, with the columns of a validated table."""
-    return rows.where(~is_rejected(rules)).withColumns(_validated_columns(rules, run))
+    flags = F.nullif(F.array_join(info_flags(rules), ", "), F.lit(""))
+    return rows.where(~is_rejected(rules)).withColumns(
+        {
+            "quality_score": quality_score(rules),
+            "quality_flags": F.coalesce(flags, F.lit(NO_FLAGS)),
+            "validated_at": run.instant,
+            "validated_dag_run_id": F.lit(run.id),
+        }
+    )
 
 
-def judge(rows: DataFrame, rules: Sequence[Rule], run: Run) -> DataFrame:
-    """Every row with its ``destination`` and that table's columns; the other table's are null."""
-    valid = F.col("destination") == VALIDATED
-    columns = {name: F.when(valid, value) for name, value in _validated_columns(rules, run).items()}
-    for name, value in _quarantine_columns(rules, run).items():
-        columns[name] = F.when(~valid, value)
-    destination = F.when(is_rejected(rules), QUARANTINE).otherwise(VALIDATED)
-    return rows.withColumn("destination", destination).withColumns(columns)
+def quarantined_rows(rows: DataFrame, rules: Sequence[Rule], run: Run) -> DataFrame:
+    """The rows that a rule rejects, with the columns of a quarantine table."""
+    return rows.where(is_rejected(rules)).withColumns(
+        {
+            "failed_rules": failed_rules(rules),
+            "severity_max": worst_severity(rules),
+            "quarantined_at": run.instant,
+            "quarantine_dag_run_id": F.lit(run.id),
+        }
+    )
 
 
 def violations(
@@ -89,32 +111,6 @@ def violations(
     )
 
 
-def worst_severity(rules: Sequence[Rule]) -> Column:
-    """CRITICAL if such a rule is broken, else WARNING if such a rule is, else null."""
-    critical = _any_broken(rule for rule in rules if rule.severity == CRITICAL)
-    warning = _any_broken(rule for rule in rules if rule.severity == WARNING)
-    return F.when(critical, CRITICAL).when(warning, WARNING)
-
-
-def _validated_columns(rules: Sequence[Rule], run: Run) -> dict[str, Column]:
-    flags = F.nullif(F.array_join(info_flags(rules), ", "), F.lit(""))
-    return {
-        "quality_score": quality_score(rules),
-        "quality_flags": F.coalesce(flags, F.lit(NO_FLAGS)),
-        "validated_at": run.instant,
-        "validated_dag_run_id": F.lit(run.id),
-    }
-
-
-def _quarantine_columns(rules: Sequence[Rule], run: Run) -> dict[str, Column]:
-    return {
-        "failed_rules": failed_rules(rules),
-        "severity_max": worst_severity(rules),
-        "quarantined_at": run.instant,
-        "quarantine_dag_run_id": F.lit(run.id),
-    }
-
-
 def _any_broken(rules: Iterable[Rule]) -> Column:
     return F.expr(" OR ".join(map(_is_broken, rules)) or "false")
 

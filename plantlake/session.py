@@ -1,5 +1,6 @@
 """Session settings, shared scratch space and concurrent Spark actions."""
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -7,7 +8,7 @@ from contextlib import contextmanager
 from threading import Lock
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.sources.folders import Folder, Workspace
@@ -20,8 +21,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Lets a task write a few partitions at once, instead of sorting all its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A daily run generates several hundred classes, and streams need the same ones for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the time to build a plan.
@@ -58,6 +57,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that use it, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext

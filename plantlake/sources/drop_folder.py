@@ -7,7 +7,6 @@ Only files directly in the folder whose name ends in ``.xlsx`` count. All reader
 import hashlib
 import posixpath
 import re
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 from itertools import count
@@ -15,16 +14,14 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.session import default_settings
+from plantlake.session import default_settings, ship_with_tasks
 from plantlake.sources.folders import Folder
 from plantlake.sources.tables import empty_frame
 
-# Sends this module's code along with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 SUFFIX = ".xlsx"
 ARCHIVE = "archive"
@@ -33,13 +30,14 @@ BYTES_PER_TASK = 32 << 20
 
 _FILES = "filename string, content binary"
 _IRREGULAR_NAME = "^[._]|:"
-# Without the recursive lookup, a subfolder named like a partition would hide the files beside it.
 _BINARY_FILES = {
     "format": "binaryFile",
     "pathGlobFilter": f"*{SUFFIX}",
+    # Otherwise a subfolder named like a partition would hide the files beside it.
     "recursiveFileLookup": True,
+    # An editor's lock file can vanish between being listed and being read.
+    "ignoreMissingFiles": True,
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def scan(folder: Folder) -> DataFrame:
@@ -50,9 +48,15 @@ def scan(folder: Folder) -> DataFrame:
     if not regular or any(":" in entry.base_name for entry in entries):
         return _read_directly(folder, regular + irregular)
     cores = spark.sparkContext.defaultParallelism
-    # Left alone, Spark starts a task per file to look up its size, and one per 32 files to read.
-    with default_settings(spark, {_LISTING_TASKS: str(cores)}):
+    listing = {
+        # Otherwise Spark starts one task per file, just to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # Otherwise it logs a stack trace, because the pattern is no stream's output folder.
+        "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
+    }
+    with default_settings(spark, listing):
         found = spark.read.load(f"{folder.path}/*{SUFFIX}", **_BINARY_FILES)
+    # Spark gives a task at most 32 files, however small, and each task writes its own output.
     tasks = max(cores, sum(entry.size for entry in regular) // BYTES_PER_TASK)
     return _top_level(found, folder).coalesce(tasks).unionByName(_read_directly(folder, irregular))
 
@@ -86,12 +90,12 @@ def scan_packed(workbooks: DataFrame) -> DataFrame:
 def unpack(workbooks: DataFrame, folder: Folder) -> None:
     """Write a packed drop folder out as files, from the executors.
 
-    A path that is not plainly relative, such as ``../name``, is not in the folder and is skipped.
+    Existing files are left alone, and so are paths that are not plainly relative, like ``../name``.
     """
 
     def write(system: fs.FileSystem, root: str, file: dict) -> None:
         path = f"{root}/{file['file_path']}"
-        if path != posixpath.normpath(path):
+        if path != posixpath.normpath(path) or system.get_file_info(path).is_file:
             return
         if posixpath.dirname(path) != root:
             system.create_dir(posixpath.dirname(path))

@@ -19,9 +19,20 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
 
 
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """The rows with the schema's columns, matched by name, in its order and with its types."""
+    return rows.to(empty_frame(rows.sparkSession, schema).schema)
+
+
+def _next_number(names: Sequence[str]) -> str:
+    """The number that follows those of subfolders such as ``batch=000000007-...``."""
+    numbers = [int(name.partition("=")[2].partition("-")[0]) for name in names]
+    return f"{max(numbers, default=0) + 1:09d}"
+
+
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only gains rows, one subfolder per batch.
+    """A table that only gains rows, one numbered subfolder per batch.
 
     ``history`` is the path of rows loaded before the table existed. They are read where they are.
     """
@@ -41,6 +52,10 @@ class AppendTable:
         """The rows without ``history``."""
         return self._scan([self.folder] if self.exists() else [])
 
+    def read_last_batch(self) -> DataFrame:
+        """The rows of the latest append."""
+        return self._scan([self.folder / name for name in self._batches()[-1:]])
+
     def read_stream(self) -> DataFrame:
         """The batches of the table as they are appended. ``history`` is not part of the stream."""
         reader = self.folder.spark.readStream.schema(self.schema)
@@ -48,19 +63,21 @@ class AppendTable:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, matched to the declared schema by name. Returns them as stored."""
-        declared = empty_frame(rows.sparkSession, self.schema).schema
         with Workspace(self.folder) as work:
-            rows.to(declared).write.parquet((work / "rows").path)
+            conformed(rows, self.schema).write.parquet((work / "rows").path)
             return self.adopt(work / "rows")
 
     def adopt(self, written: Folder) -> DataFrame:
         """Add a finished folder of Parquet files, if there is one. Returns its rows."""
         if not written.exists():
             return self._scan([])
-        batch = self.folder.unique("batch=new")
+        batch = self.folder.unique(f"batch={_next_number(self._batches())}")
         written.move_to(batch)
         return self._scan([batch])
 
+    def _batches(self) -> list[str]:
+        return self.folder.glob("batch=*")
+
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         spark = self.folder.spark
         if not folders:
@@ -151,7 +168,6 @@ class VersionedTable:
         return "/".join(f"{column}={quote(str(value), safe='')}" for column, value in pairs)
 
     def _commit(self, written: Folder, kind: str) -> Folder:
-        numbers = [int(name.partition("=")[2].partition("-")[0]) for name in self._versions()]
-        version = self.folder.unique(f"version={max(numbers, default=0) + 1:09d}-{kind}")
+        version = self.folder.unique(f"version={_next_number(self._versions())}-{kind}")
         written.move_to(version)
         return version

@@ -7,7 +7,6 @@ Python only unzips the XML and renders each cell as text. Everything that knows
 import io
 import posixpath
 import re
-import sys
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -17,12 +16,12 @@ from xml.etree import ElementTree
 from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# Sends this module's code along with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from plantlake.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 ROWS_PER_CHUNK = 200
 CHUNKS_PER_BATCH = 64

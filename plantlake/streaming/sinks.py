@@ -11,7 +11,7 @@ from plantlake.session import default_settings, is_local
 from plantlake.sources.folders import Folder
 from plantlake.sources.tables import VersionedTable
 
-# State without a watermark outgrows the heap. These apply unless the session has chosen otherwise.
+# State without a watermark outgrows the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,15 +28,19 @@ def catch_up(
     handle_batch: Callable[[DataFrame, int], None],
     checkpoint: Folder,
     output_mode: str = "append",
+    settings: dict[str, str] | None = None,
 ) -> None:
-    """Process everything that has arrived since the checkpoint, then stop."""
+    """Process everything that has arrived since the checkpoint, then stop.
+
+    ``settings`` apply to this stream alone, and only where the session has not chosen otherwise.
+    """
     writer = (
         stream.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint.path)
         .trigger(availableNow=True)
     )
-    spark, settings = stream.sparkSession, dict(STATE_SETTINGS)
+    spark, settings = stream.sparkSession, dict(settings or {})
     if is_local(spark):
         # Every partition opens a store of its own, and streams do not coalesce partitions.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -65,7 +69,7 @@ class KeyedTable:
 
     def follow(self, aggregate: DataFrame) -> None:
         """Bring the table up to date with a streaming aggregation on its keys."""
-        catch_up(aggregate, self.upsert, self.checkpoint, "update")
+        catch_up(aggregate, self.upsert, self.checkpoint, "update", STATE_SETTINGS)
 
     def read(self, where: Column | str = "true") -> DataFrame:
         """The current rows.

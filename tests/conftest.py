@@ -63,13 +63,14 @@ def at_scale(spark):
 
 
 @pytest.fixture
-def load(spark, warehouse):
+def load(warehouse):
     """Append rows to a Bronze table of ``warehouse``, with ids that go on from the last call."""
     ids = defaultdict(lambda: count(1))
 
     def append(sheet, rows):
         numbered = [row | {"_id": next(ids[sheet])} for row in rows]
-        path = Path(warehouse.bronze(sheet).folder.unique("batch=test").create().path)
-        pq.write_table(extracts.bronze(sheet, numbered), path / "rows.parquet")
+        written = warehouse.root.unique("_rows").create()
+        pq.write_table(extracts.bronze(sheet, numbered), f"{written.path}/rows.parquet")
+        warehouse.bronze(sheet).adopt(written)
 
     return append

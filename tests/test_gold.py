@@ -1,7 +1,6 @@
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from plantlake.models import queries
 from plantlake.models.features import LOSS_COLUMNS
@@ -11,7 +10,6 @@ from plantlake.plans.gold import ConstraintError, Refresh, read_model, refresh_g
 from plantlake.plans.quality import check_quality
 from plantlake.runs import DEFAULT_RUN, Run
 from plantlake.schemas import ORDERS, READINGS, STOPS
-from plantlake.sources.database import in_process_database
 from plantlake.sources.folders import Folder
 from plantlake.sources.warehouse import Warehouse
 from tests.support import extracts, plain_ingestion
@@ -130,25 +128,3 @@ def test_daily_chain_resumes_after_a_stop_between_stages(warehouse, tmp_path):
     assert reports.constraints.count() == 18
     features = read_model(warehouse, "production_features")
     assert values(features, "code_of", "nb_arrets") == [("OF1", 1)]
-
-
-@pytest.mark.parametrize("extract", ["sample_dir", "awkward_dir"])
-def test_the_trip_through_a_database_changes_nothing(spark, request, extract):
-    data_dir, database = request.getfixturevalue(extract), in_process_database(spark)
-    queries.warehouse_database_publish(spark, data_dir, database=database, table="stops")
-    again = queries.warehouse_database_publish(spark, data_dir, database=database, table="stops")
-    assert_same_rows(again, defined(data_dir, "fact_arrets"))
-
-
-def test_rows_inserted_twice_by_a_repeated_task_are_noticed(spark, monkeypatch):
-    write, repeats = DataFrameWriter.jdbc, ["append"]
-
-    def write_with_one_repeat(writer, url, table, mode, properties):
-        write(writer, url, table, mode, properties)
-        if repeats:
-            write(writer, url, table, repeats.pop(), properties)
-
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_one_repeat)
-    database = in_process_database(spark)
-    database.publish(spark.range(5), "numbers")
-    assert values(database.read(spark, "numbers"), "id") == [0, 1, 2, 3, 4]

@@ -27,8 +27,12 @@ def plan(capsys):
 def test_all_rules_share_one_scan_and_need_no_shuffle(spark, sample_dir, plan):
     rows = Extract(spark, sample_dir).bronze(READINGS)
     rules = standard_rules(DEFAULT_RUN.now)[READINGS]
-    judged = verdicts.judge(rows, rules, DEFAULT_RUN)
-    for text in (plan(judged), plan(verdicts.violations(rows, READINGS.table, rules, DEFAULT_RUN))):
+    results = [
+        verdicts.valid_rows(rows, rules, DEFAULT_RUN),
+        verdicts.quarantined_rows(rows, rules, DEFAULT_RUN),
+        verdicts.violations(rows, READINGS.table, rules, DEFAULT_RUN),
+    ]
+    for text in map(plan, results):
         assert text.count("FileScan") == 1
         assert not re.search("Exchange|Python|lambdafunction", text)
 
