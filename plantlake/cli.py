@@ -19,7 +19,7 @@ from plantlake.plans.migrate import copy_to_extract
 from plantlake.plans.quality import check_quality, release_repaired
 from plantlake.quality.repair import stop_corrections
 from plantlake.quality.rules import DEFAULT_THRESHOLDS, OeeThresholds
-from plantlake.runs import Run
+from plantlake.runs import DEFAULT_CUTOFF, Run
 from plantlake.schemas import STOPS
 from plantlake.session import build_session, release_scratch
 from plantlake.sources.database import Database
@@ -99,6 +99,12 @@ def build_parser() -> argparse.ArgumentParser:
     query = add("query", _query, dated, **listing)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, help="an extract, or a warehouse's bronze folder")
+    query.add_argument(
+        "--cutoff",
+        type=datetime.fromisoformat,
+        default=DEFAULT_CUTOFF,
+        help="where training data or a first load ends",
+    )
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
@@ -160,9 +166,10 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query, and show or store its result."""
-    query = QUERIES[options.name]
-    dated = {"run": _run(options)} if "run" in inspect.signature(query).parameters else {}
-    result = query(spark, options.data, **dated)
+    query, run = QUERIES[options.name], _run(options)
+    offered = {"run": run, "now": run.now, "cutoff": options.cutoff}
+    accepted = offered.keys() & inspect.signature(query).parameters.keys()
+    result = query(spark, options.data, **{name: offered[name] for name in accepted})
     if options.output:
         result.write.parquet(options.output)
     else:

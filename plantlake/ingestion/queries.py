@@ -76,43 +76,49 @@ def ingest_restart(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -
     )
 
 
-def bronze_load_realisations(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load_realisations(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Load new work-order snapshots into Bronze, and return the added rows."""
-    return _load_sheet(spark, data_dir, ORDERS)
+    return _load_sheet(spark, data_dir, ORDERS, run)
 
 
-def bronze_load_arrets(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load_arrets(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Load new machine stops into Bronze, and return the added rows."""
-    return _load_sheet(spark, data_dir, STOPS)
+    return _load_sheet(spark, data_dir, STOPS, run)
 
 
-def bronze_load_rebuts(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load_rebuts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Load new scrap entries into Bronze, and return the added rows."""
-    return _load_sheet(spark, data_dir, SCRAP)
+    return _load_sheet(spark, data_dir, SCRAP, run)
 
 
-def bronze_load_cadences(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load_cadences(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Load new speed and OEE readings into Bronze, and return the added rows."""
-    return _load_sheet(spark, data_dir, READINGS)
+    return _load_sheet(spark, data_dir, READINGS, run)
 
 
-def bronze_load_progressions(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load_progressions(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Load new progress reports into Bronze, and return the added rows."""
-    return _load_sheet(spark, data_dir, PROGRESS)
+    return _load_sheet(spark, data_dir, PROGRESS, run)
 
 
-def bronze_load_changements(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load_changements(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Load new changeovers into Bronze, and return the added rows."""
-    return _load_sheet(spark, data_dir, CHANGEOVERS)
+    return _load_sheet(spark, data_dir, CHANGEOVERS, run)
 
 
 def _chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.read_sheets(drop_folder.scan_packed(Extract(spark, data_dir).workbooks()))
 
 
-def _load_sheet(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
+def _load_sheet(spark: SparkSession, data_dir: str, sheet: Sheet, run: Run) -> DataFrame:
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
     files = drop_folder.scan_packed(extract.workbooks())
-    load_files(files, warehouse, DEFAULT_RUN, LoadOptions(sheets=[sheet]))
+    load_files(files, warehouse, run, LoadOptions(sheets=[sheet]))
     return warehouse.bronze(sheet).read_appended()

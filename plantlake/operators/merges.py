@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.times import timestamp_literal
@@ -18,13 +18,13 @@ def delete_insert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return kept.unionByName(batch).select(*stored.columns)
 
 
-def since_high_water_mark(rows: DataFrame, stored: DataFrame, time: str) -> DataFrame:
-    """The rows at or after the latest stored time. Late rows and rows without a time are missed.
+def since_high_water_mark(stored: DataFrame, time: str) -> Column:
+    """True for rows at or after the latest stored time; false for late rows and undated ones.
 
-    The mark becomes a literal, so the filter reaches the scans under ``rows``.
+    The mark becomes a literal, so a filter on this condition reaches the scans.
     """
     mark = stored.agg(F.max(time).cast("string")).first()[0]
-    return rows.where(F.col(time) >= timestamp_literal(mark or EARLIEST_MARK))
+    return F.isnotnull(time) & (F.col(time) >= timestamp_literal(mark or EARLIEST_MARK))
 
 
 def not_yet_stored(rows: DataFrame, stored_keys: DataFrame, row_id: str) -> DataFrame:

@@ -82,6 +82,7 @@ def running(ordered: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame
     group = [f"_slice.{key}" for key in keys]
     earlier_slices = earlier.partitionBy(*group).orderBy("_slice.number")
     carried = [folds[name].aggregate(name).over(earlier_slices).alias(name) for name in folds]
+    # Only a group that began in an earlier slice needs a carry: at most one per slice.
     carries = summaries.select(
         "_slice",
         F.struct(*carried).alias("_carry"),

@@ -135,13 +135,18 @@ def _merge(table: VersionedTable, rows: DataFrame, fact: Fact) -> None:
     """Replace the keys of the recent rows, rewriting only the months that gain or lose a row."""
     stored = table.read()
     newest = stored.where(F.col("month") == max(map(int, table.partition_values())))
-    batch = materialize(since_high_water_mark(rows, newest, fact.time))
+    is_recent = since_high_water_mark(newest, fact.time)
+    batch = materialize(rows.where(is_recent))
+    # Where times never change, only recent rows can be replaced; the others are copied unshuffled.
+    at_stake = F.lit(True) if fact.time_can_change else is_recent
+
     months = batch.select("month")
     if fact.time_can_change:
         months = months.union(stored.join(batch, fact.key, "left_semi").select("month"))
     touched = months.distinct().collect()
     affected = stored.where(F.col("month").isin([row.month for row in touched]))
-    table.replace_partitions(delete_insert(affected, batch, [fact.key]), cleared=touched)
+    merged = delete_insert(affected.where(at_stake), batch, [fact.key])
+    table.replace_partitions(affected.where(~at_stake).unionByName(merged), cleared=touched)
 
 
 def _table(warehouse: Warehouse, model: str) -> VersionedTable:

@@ -44,7 +44,7 @@ def test_the_largest_fact_needs_no_join_and_reads_only_its_columns(spark, sample
 
 def test_the_high_water_mark_reaches_the_scan(spark, sample_dir, plan):
     fact = star_of(spark, sample_dir).fact_arrets
-    text = plan(since_high_water_mark(fact, fact, "date_debut"), "formatted")
+    text = plan(fact.where(since_high_water_mark(fact, "date_debut")), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_debut", text)
 
 
