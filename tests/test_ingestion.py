@@ -180,6 +180,24 @@ def test_names_with_a_colon_are_read(spark, dropped):
     assert found == {path.name: sha256(path.read_bytes()) for path in dropped.iterdir()}
 
 
+def test_ids_continue_from_the_highest_even_if_an_older_batch_has_it(spark, dropped, warehouse):
+    for row_id in (90, 7):
+        earlier = spark.createDataFrame(extracts.bronze(ORDERS, [{"_id": row_id}]))
+        warehouse.bronze(ORDERS).append(earlier)
+    ingest(dropped, warehouse, DEFAULT_RUN, LoadOptions(sheets=[ORDERS]))
+    assert values(warehouse.bronze(ORDERS).read(), "_id") == [7, 90, 91, 92, 93]
+    assert names_in(dropped) == ["a.xlsx", "b.xlsx", "cut.xlsx"]
+
+
+def test_unpacking_stays_inside_its_folder_and_replaces_nothing(spark, dropped, tmp_path):
+    files = [(path, SMALL) for path in ("../escaped.xlsx", "a.xlsx", "new/c.xlsx")]
+    packed = spark.createDataFrame(files, "file_path string, file_bytes binary")
+    drop_folder.unpack(packed, Folder(spark, dropped))
+    assert names_in(dropped) == ["a.xlsx", "b.xlsx", "cut.xlsx", "new/c.xlsx"]
+    assert (dropped / "a.xlsx").read_bytes() == FULL
+    assert not (tmp_path / "escaped.xlsx").exists()
+
+
 def test_an_empty_folder_creates_the_tables(spark, tmp_path, warehouse):
     assert ingest(tmp_path / "not there", warehouse, DEFAULT_RUN).isEmpty()
     for table in (warehouse.ledger, *map(warehouse.bronze, SHEETS)):
