@@ -71,11 +71,11 @@ def _contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         nodes = ends.take(by_hash).dictionary_encode()
         numbers = np.empty(len(ends), dtype=np.int64)
         numbers[by_hash] = nodes.indices
-        hubs = _lowest_numbers(*numbers.reshape(2, -1), len(nodes.dictionary))
+        hubs = lowest_numbers(*numbers.reshape(2, -1), len(nodes.dictionary))
         yield pa.record_batch({"node": nodes.dictionary, "hub": nodes.dictionary.take(hubs)})
 
 
-def _lowest_numbers(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_numbers(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarray:
     """For each node of a small graph, the lowest node of its component."""
     roots = np.arange(n_nodes)
     while (roots[src] != roots[dst]).any():

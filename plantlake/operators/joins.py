@@ -57,7 +57,7 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, key: str, row_id: Column | str, hot_keys: DataFrame
 ) -> DataFrame:
     # Equal keys of different types, such as int and bigint, must get the same hash on both sides.
-    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType.simpleString()))
     salts = F.expr(f"least(coalesce(_salts, 1), {MAX_SALTS})")
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:

@@ -10,7 +10,6 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 from itertools import count
-from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from plantlake.session import default_settings, ship_with_tasks
 from plantlake.sources.folders import Folder
 from plantlake.sources.tables import empty_frame
+from plantlake.sources.task_files import locate, write_whole
 
 ship_with_tasks(__name__)
 
@@ -99,11 +99,7 @@ def unpack(workbooks: DataFrame, folder: Folder) -> None:
             return
         if posixpath.dirname(path) != root:
             system.create_dir(posixpath.dirname(path))
-        # A watcher must never see half a file under its final name.
-        partial = f"{root}/.{uuid4().hex}.part"
-        with system.open_output_stream(partial, compression=None) as stream:
-            stream.write(file["file_bytes"])
-        system.move(partial, path)
+        write_whole(system, path, [file["file_bytes"]])
 
     _for_each_file(workbooks.select("file_path", "file_bytes"), folder.create(), write)
 
@@ -131,7 +127,7 @@ def archive(files: DataFrame, folder: Folder, day: date) -> None:
 
 
 def _list(folder: Folder) -> list[fs.FileInfo]:
-    system, root = _open(folder.uri)
+    system, root = locate(folder.uri)
     return system.get_file_info(fs.FileSelector(root, allow_not_found=True))
 
 
@@ -160,7 +156,7 @@ def _read_directly(folder: Folder, entries: list[fs.FileInfo]) -> DataFrame:
     uri = folder.uri
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(uri)
+        system, root = locate(uri)
         for name in (name for batch in batches for name in batch["filename"].to_pylist()):
             content = _content(system, f"{root}/{name}")
             yield pa.RecordBatch.from_pylist([{"filename": name, "content": content}])
@@ -176,7 +172,7 @@ def _for_each_file(
     uri = folder.uri
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(uri)
+        system, root = locate(uri)
         for batch in batches:
             for file in batch.to_pylist():
                 action(system, root, file)
@@ -185,11 +181,6 @@ def _for_each_file(
     files.mapInArrow(apply, "done boolean").write.format("noop").mode("append").save()
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    """A folder as Python workers reach it. They have no JVM, and Arrow calls ``s3a`` ``s3``."""
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-
-
 def _content(system: fs.FileSystem, path: str) -> bytes:
     with system.open_input_stream(path, compression=None) as stream:
         return stream.read()

@@ -25,6 +25,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        system, path = self._resolve()
+        return Folder(self.spark, system.makeQualified(path).getParent().toString())
+
     @property
     def uri(self) -> str:
         """The absolute, percent-encoded address, which means the same on every machine."""
