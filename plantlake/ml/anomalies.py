@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.ml.orders import UNLIMITED_PLAN
 from plantlake.operators.joins import lookup
 from plantlake.operators.ordered import count_before, in_order, running
 from plantlake.session import materialize
 
-# What is compared between orders. Ratios are on a log scale, where they are about symmetric.
-# A trait is null for an order that lacks its inputs, such as one that is still open.
+# What is compared between orders. Ratios are on a log scale, where they are about symmetric, with
+# one more piece or minute on each side, so that making nothing or taking no time is an extreme.
+# A trait is null for an order that lacks its inputs, such as one that is open or has no plan.
+_MINUTES = "(duree_of_min + 1)"
+_PIECES = "(qte_produite + 1D)"
+_HAS_PLAN = f"qte_prevue > 0 AND qte_prevue < {UNLIMITED_PLAN} AND date_fin IS NOT NULL"
 TRAITS = {
-    "minutes_per_piece": "ln(try_divide(duree_of_min, qte_produite))",
-    "output_to_plan": "if(date_fin IS NULL, NULL, ln(try_divide(qte_produite, qte_prevue)))",
+    "minutes_per_piece": f"ln({_MINUTES} / {_PIECES})",
+    "output_to_plan": f"if({_HAS_PLAN}, ln({_PIECES} / (qte_prevue + 1)), NULL)",
     "scrap_rate": "ln(0.1 + taux_rebut_pct)",
-    "stopped_share": "ln(0.05 + try_divide(duree_arrets_totale_min, duree_of_min))",
-    "stops_per_hour": "ln(0.2 + try_divide(60 * nb_arrets, duree_of_min))",
+    "stopped_share": f"ln(0.05 + duree_arrets_totale_min / {_MINUTES})",
+    "stops_per_hour": f"ln(0.2 + 60 * nb_arrets / {_MINUTES})",
     "availability": "disponibilite_pct",
     "performance": "performance_pct",
 }

@@ -15,7 +15,8 @@ MEANS = tuple(f"{factor}_mean" for factor in LOSS_FACTORS)
 
 # k-means can settle in a poor optimum, so it is started from several seeds.
 SEEDS = (1, 2, 3)
-MAX_ITERATIONS = 50
+# MLlib demands a limit. With its highest, k-means ends only when the centres have settled.
+UNTIL_SETTLED = 2**31 - 1
 MACHINES_PER_TASK = 500_000
 
 # A standard deviation under this is floating-point noise on a constant.
@@ -52,7 +53,7 @@ def cluster(profiles: DataFrame, groups: int = 4) -> DataFrame:
         .sortWithinPartitions("machine")
         .withColumn("features", array_to_vector(F.array(*standardised)))
     )
-    settings = {"k": groups, "initSteps": groups, "maxIter": MAX_ITERATIONS, "tol": 1e-3}
+    settings = {"k": groups, "initSteps": groups, "maxIter": UNTIL_SETTLED, "tol": 1e-3}
     attempts = [partial(KMeans(seed=seed, **settings).fit, points) for seed in SEEDS]
     models = concurrently(points.sparkSession, attempts)
     best = min(models, key=lambda model: model.summary.trainingCost)

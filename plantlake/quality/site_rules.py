@@ -5,13 +5,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from plantlake.operators.sets import union_all
 from plantlake.schemas import Sheet
-from plantlake.session import materialize
 from plantlake.sources.tables import empty_frame
 
 log = logging.getLogger(__name__)
@@ -33,36 +32,35 @@ class SiteRuleResult:
 def apply_site_rules(site_rules: DataFrame, bronze: Mapping[Sheet, DataFrame]) -> SiteRuleResult:
     """Evaluate every usable rule, with one scan per table.
 
+    A row on which a condition cannot be evaluated, say because it divides by zero, does not break
+    that rule; the other rows still count. Whole numbers are calculated in 64 bits.
+
     The rules become part of the query plan, so their table is collected. People write it by hand,
     and it does not grow with the data.
     """
     tables = {sheet.table: rows.alias(sheet.table) for sheet, rows in bronze.items()}
     rules = site_rules.collect()
-    rejected = {rule.rule_code: why for rule in rules if (why := _why_invalid(rule, tables))}
-
-    def evaluate() -> DataFrame:
-        found = [empty_frame(site_rules.sparkSession, RESULT_SCHEMA)]
-        for table, rows in tables.items():
-            usable = [r for r in rules if r.source_table == table and r.rule_code not in rejected]
-            found += [_violations(rows, usable)] if usable else []
-        return materialize(union_all(found))
-
-    try:
-        violations = evaluate()
-    except PySparkException:
-        # A valid condition can still raise on some row, say by dividing by zero.
-        for rule in rules:
-            if rule.rule_code not in rejected and (why := _why_failing(rule, tables)):
-                rejected[rule.rule_code] = why
-        violations = evaluate()
-
-    for code, why in sorted(rejected.items()):
+    reasons = {rule.rule_code: _why_invalid(rule, tables.get(rule.source_table)) for rule in rules}
+    rejected = {code: why for code, why in sorted(reasons.items()) if why}
+    for code, why in rejected.items():
         log.warning("site rule %s was not applied: %s", code, why)
-    return SiteRuleResult(violations, rejected)
 
-
-def _violations(rows: DataFrame, rules: Sequence[Row]) -> DataFrame:
-    hits = [F.when(F.expr(rule.violated_when), n).otherwise(-1) for n, rule in enumerate(rules)]
+    found = [empty_frame(site_rules.sparkSession, RESULT_SCHEMA)]
+    for table, rows in tables.items():
+        if usable := [r for r in rules if r.source_table == table and r.rule_code not in rejected]:
+            found.append(_violations(rows, table, usable))
+    return SiteRuleResult(union_all(found), rejected)
+
+
+def _violations(rows: DataFrame, table: str, rules: Sequence[Row]) -> DataFrame:
+    wider = {name: F.col(name).cast("bigint") for name, kind in rows.dtypes if kind == "int"}
+    widened = rows.withColumns(wider).alias(table)
+    hits = [F.when(_holds(rule), n).otherwise(-1) for n, rule in enumerate(rules)]
+    # A few functions, such as date_add, refuse 64 bits. Their rules see the columns as stored.
+    for n, rule in enumerate(rules):
+        if _why_invalid(rule, widened):
+            rows, hits[n] = rows.withColumn(f"_hit_{n}", hits[n]), F.col(f"_hit_{n}")
+    rows = rows.withColumns(wider).alias(table)
     broken = rows.select("_id", F.explode(F.array_remove(F.array(*hits), -1)).alias("rule_no"))
     copied = [
         F.lit([rule[name] for rule in rules])[F.col("rule_no")].cast("string").alias(name)
@@ -71,26 +69,25 @@ def _violations(rows: DataFrame, rules: Sequence[Row]) -> DataFrame:
     return broken.select(F.col("_id").alias("source_row_id"), *copied)
 
 
-def _why_invalid(rule: Row, tables: Mapping[str, DataFrame]) -> str | None:
-    if rule.source_table not in tables:
+def _holds(rule: Row) -> Column:
+    """Whether the condition is true for a row; false where it raises an error."""
+
+    # Spark SQL has no general TRY, but this conversion turns any error in its argument into null.
+    def attempt(_: Column) -> Column:
+        return F.try_to_binary(F.when(F.expr(rule.violated_when), ""), F.lit("utf-8")).isNotNull()
+
+    # The lambda keeps a part that two rules share from being calculated ahead of both attempts.
+    return F.exists(F.array(F.lit(0)), attempt)
+
+
+def _why_invalid(rule: Row, rows: DataFrame | None) -> str | None:
+    if rows is None:
         return f"{rule.source_table} is not a Bronze table"
     try:
         # Inside a lambda inside an aggregate, Spark accepts only a deterministic expression on one
         # row. That rules out subqueries, aggregates, windows and calls into Java.
         per_row = F.transform(F.array(F.lit(0)), lambda _: F.expr(rule.violated_when))
-        result = tables[rule.source_table].agg(F.first(per_row[0])).schema[0].dataType
+        result = rows.agg(F.first(per_row[0])).schema[0].dataType
     except PySparkException as error:
-        return _first_line(error)
+        return str(error).strip().splitlines()[0]
     return None if result == BooleanType() else f"gives {result.simpleString()}, not true or false"
-
-
-def _why_failing(rule: Row, tables: Mapping[str, DataFrame]) -> str | None:
-    try:
-        _violations(tables[rule.source_table], [rule]).count()
-    except PySparkException as error:
-        return _first_line(error)
-    return None
-
-
-def _first_line(error: Exception) -> str:
-    return str(error).strip().splitlines()[0]

@@ -26,6 +26,7 @@ ship_with_tasks(__name__)
 ROWS_PER_CHUNK = 200
 CHUNKS_PER_BATCH = 64
 XML_BYTES_PER_READ = 1 << 16
+MAX_HELD_BYTES = 64 << 20
 
 # From the file format: the built-in number formats that show a date or time, and the last column.
 DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -54,28 +55,48 @@ def read_workbooks(
     grows with the sheet. Every file gives at least one chunk per sheet. If the file is unreadable
     or lacks a sheet, its chunks are empty and ``error`` says why. Nothing is shuffled.
     """
-    decode = partial(_decode_files, sheets=tuple(sheet_names), lenient=allow_missing_sheets)
+    decode = partial(
+        _decode_files,
+        sheets=tuple(sheet_names),
+        lenient=allow_missing_sheets,
+        max_held_bytes=MAX_HELD_BYTES,
+    )
     columns = files.select("filename", "file_hash", "content")
     return columns.mapInArrow(decode, from_arrow_schema(_CHUNK))
 
 
 def _decode_files(
-    batches: Iterable[pa.RecordBatch], sheets: Sequence[str], lenient: bool
+    batches: Iterable[pa.RecordBatch], sheets: Sequence[str], lenient: bool, max_held_bytes: int
 ) -> Iterator[pa.RecordBatch]:
+    """Damage anywhere voids a whole file, so nothing is passed on before its end has been read.
+
+    A file too large to be held until then is read twice: once as a check, and once for its rows.
+    """
     for file in (file for batch in batches for file in batch.to_pylist()):
-        chunks = (file | chunk for chunk in _chunks(file.pop("content"), sheets, lenient))
-        decoded = []
+        decode = partial(_decoded, file, file.pop("content"), sheets, lenient)
+        held, n_bytes = [], 0
         try:
-            while some := list(islice(chunks, CHUNKS_PER_BATCH)):
-                decoded.append(pa.RecordBatch.from_pylist(some, _CHUNK))
+            for decoded in decode():
+                n_bytes += decoded.nbytes
+                if n_bytes <= max_held_bytes:
+                    held.append(decoded)
         except MemoryError:
             raise
         except Exception as error:
             # Damage surfaces as zip, zlib, XML, lookup or conversion errors alike.
             file |= {"chunk_no": 0, "error": repr(error), "headers": [], "rows": []}
             failed = [file | {"sheet_name": sheet} for sheet in sheets]
-            decoded = [pa.RecordBatch.from_pylist(failed, _CHUNK)]
-        yield from decoded
+            yield pa.RecordBatch.from_pylist(failed, _CHUNK)
+        else:
+            yield from held if n_bytes <= max_held_bytes else decode()
+
+
+def _decoded(
+    file: dict, content: bytes, sheets: Sequence[str], lenient: bool
+) -> Iterator[pa.RecordBatch]:
+    chunks = (file | chunk for chunk in _chunks(content, sheets, lenient))
+    while some := list(islice(chunks, CHUNKS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _CHUNK)
 
 
 def _chunks(content: bytes, sheets: Sequence[str], lenient: bool) -> Iterator[dict]:
@@ -145,10 +166,11 @@ class _Workbook:
             is_date = cell.get("s", "0") in self.date_styles
             return self._date_text(float(stored)) if is_date else _number_text(float(stored))
         if kind == "d":
-            return stored.replace("T", " ")[: len("yyyy-MM-dd HH:mm:ss")]
+            return _iso_date_text(stored)
         return str(stored == "1") if kind == "b" else stored
 
-    def _date_text(self, days: float) -> str | None:
+    def _date_text(self, days: float) -> str:
+        """To the nearest second. Beyond the calendar it stays a number, for typing to count."""
         # The 1900 system counts a 29 February 1900, so its first 59 days start one day later.
         epoch = datetime(1899, 12, 31 if 1 <= days < 60 else 30)
         if self.from_1904:
@@ -156,7 +178,7 @@ class _Workbook:
         try:
             return str(epoch + timedelta(seconds=(days * 86_400 + 0.5) // 1))
         except (OverflowError, ValueError):
-            return None
+            return _number_text(days)
 
     def _rich_text(self, item: ElementTree.Element) -> str:
         return item.findtext(self.text_tag) or "".join(
@@ -189,6 +211,15 @@ class _Workbook:
         yield from document.findall(f"{parent_path}/*")
 
 
+def _iso_date_text(stored: str) -> str:
+    """To the nearest second, as on the wall clock. What is no date stays as it is."""
+    try:
+        moment = datetime.fromisoformat(stored.removesuffix("Z")) + timedelta(seconds=0.5)
+    except (OverflowError, ValueError):
+        return stored
+    return str(moment.replace(microsecond=0, tzinfo=None))
+
+
 def _number_text(number: float) -> str:
     """The shortest plain decimal that gives the same double."""
     text = repr(number + 0.0)

@@ -118,6 +118,26 @@ def test_predictions_ignore_row_order_and_test_labels(spark, sample_dir, scrap_r
     assert values(again, *prediction) == values(scrap_rates, *prediction)
 
 
+def test_planning_models_ignore_the_outcomes_of_test_orders(spark, sample_dir, learned, tmp_path):
+    risks = learned["high_scrap_classifier"].result()
+    durations = learned["order_duration_regression"].result()
+    rows, tested = shuffled(sample_dir), set(values(risks + durations, "code_of"))
+    for row in rows[ORDERS]:
+        if (row["code_of"] or "").strip(" ") in tested:
+            if row["qte_rebut"] and row["qte_rebut"] <= (row["qte_produite"] or 0):
+                row["qte_rebut"] = 0
+            if row["date_debut"] and row["date_fin"] and row["date_debut"] < row["date_fin"]:
+                row["date_fin"] += timedelta(hours=1)
+    changed_dir = extracts.write(tmp_path, rows | {SCRAP: [], READINGS: []})
+    for query, before, predicted in (
+        (queries.high_scrap_classifier, risks, "risk"),
+        (queries.order_duration_regression, durations, "predicted_min"),
+    ):
+        again = records(query(spark, changed_dir))
+        assert values(again, *again[0]) != values(before, *again[0])
+        assert values(again, "code_of", predicted) == values(before, "code_of", predicted)
+
+
 def test_odd_and_scarce_inputs_get_usable_answers(spark, awkward_dir, tmp_path):
     ranges = {
         "scrap_rate_regression": ("predicted_pct", 0, 100),
@@ -181,9 +201,23 @@ def test_planted_anomalies_rank_first_with_their_cause(spark, tmp_path):
     rows += [made(f"B{n}", "[B] - Delicate", 1, 0.1) for n in range(150)]
     # Both would be ordinary for the other product.
     rows += [made("slow", "[A] - Quick", 1, 0.01), made("wasteful", "[A] - Quick", 0.1, 0.1)]
-    result = queries.order_anomaly_scores(spark, extracts.write(tmp_path, {ORDERS: rows}))
+    result = queries.order_anomaly_scores(spark, extracts.write(tmp_path / "two", {ORDERS: rows}))
     assert values(result, "anomaly_rank") == list(range(1, 303))
     assert values(result.where("anomaly_rank <= 2"), "code_of", "top_trait") == [
         ("slow", "minutes_per_piece"),
         ("wasteful", "scrap_rate"),
     ]
+
+    def changed(code, **figures):
+        return made(code, "[A] - Quick", 0.1, 0.01) | figures
+
+    start = rows[0]["date_debut"]
+    rows[300:] = [
+        changed("nothing", qte_produite=0, qte_rebut=0, date_fin=start + timedelta(minutes=5000)),
+        changed("no time", date_fin=start),
+        changed("no limit", qte_prevue=999_999_999),
+    ]
+    result = queries.order_anomaly_scores(spark, extracts.write(tmp_path / "zeros", {ORDERS: rows}))
+    ranks = dict(values(result, "code_of", "anomaly_rank"))
+    assert {ranks["nothing"], ranks["no time"]} == {1, 2}
+    assert ranks["no limit"] > 30

@@ -17,10 +17,14 @@ CELLS = [
     (Raw('t="e"', "<v>#DIV/0!</v>"), None),
     (Raw('t="b"', "<v>1</v>"), "True"),
     (Raw('t="d"', "<v>2026-04-03T08:05:00.000</v>"), "2026-04-03 08:05:00"),
+    (Raw('t="d"', "<v>2026-04-03T07:59:59.999Z</v>"), "2026-04-03 08:00:00"),
+    (Raw('t="d"', "<v>2026-04-03</v>"), "2026-04-03 00:00:00"),
+    (Raw('t="d"', "<v>2026-02-30T08:00:00.250</v>"), "2026-02-30T08:00:00.250"),
     (Raw('s="1"', "<v>46115.336805555</v>"), "2026-04-03 08:05:00"),
     (Raw('s="2"', "<v>46114.999999999</v>"), "2026-04-03 00:00:00"),
     (Raw('s="1"', "<v>1</v>"), "1900-01-01 00:00:00"),
-    (Raw('s="1"', "<v>1e30</v>"), None),
+    (Raw('s="1"', "<v>20260105</v>"), "20260105"),
+    (Raw('s="1"', "<v>1e30</v>"), "1" + "0" * 30),
     (Raw('s="3"', "<v>46115.5</v>"), "46115.5"),
     (Raw("", "<v>0.10000000000000001</v>"), "0.1"),
     (Raw("", "<v>-0</v>"), "0"),
@@ -58,7 +62,14 @@ def test_omitted_cells_and_rows_keep_their_places(decode):
     assert chunk["rows"] == [{"row_no": 3, "cells": [None] * 27 + ["far"]}]
 
 
-def test_a_long_sheet_comes_whole_in_bounded_chunks(decode):
+@pytest.fixture(params=["held in memory", "read twice"])
+def any_size(request, monkeypatch):
+    if request.param == "read twice":
+        monkeypatch.setattr(xlsx, "CHUNKS_PER_BATCH", 1)
+        monkeypatch.setattr(xlsx, "MAX_HELD_BYTES", 10)
+
+
+def test_a_long_sheet_comes_whole_in_bounded_chunks(decode, any_size):
     texts = [f"text number {n}" for n in range(5 * xlsx.ROWS_PER_CHUNK)]
     chunks = decode(workbook({"S": [["header"], *([text] for text in texts)]}))
     assert [chunk["chunk_no"] for chunk in chunks] == list(range(6))
@@ -66,7 +77,7 @@ def test_a_long_sheet_comes_whole_in_bounded_chunks(decode):
     assert [row["cells"][0] for chunk in chunks for row in chunk["rows"]] == texts
 
 
-def test_damage_in_a_later_sheet_fails_the_whole_file(decode):
+def test_damage_in_a_later_sheet_fails_the_whole_file(decode, any_size):
     # The second sheet's XML is corrupted on purpose.
     chunks = decode(workbook({"S": [["a"], [1]], "T": [[Raw("", "<v>")]]}), sheets=("S", "T"))
     assert [(chunk["sheet_name"], chunk["rows"]) for chunk in chunks] == [("S", []), ("T", [])]
