@@ -50,14 +50,16 @@ def production_features(
 ) -> DataFrame:
     """One row per production fact row and matching product row, with names in place of keys.
 
-    The scrap rate uses the order's own figure, not the sum of its scrap entries.
+    The scrap rate uses the order's own figure, not the sum of its scrap entries. Losses are joined
+    last, so that the lookups neither carry them along nor compute them to find their hot keys.
     """
-    described = lookup(
-        production.join(losses, "code_of", "left").fillna(0, list(LOSS_COLUMNS)),
+    named = lookup(
+        production,
         "code_of",
         machine_key=machines.select("machine_key", "machine", "atelier"),
         produit_key=products.selectExpr("produit_key", "libelle AS produit"),
     )
+    described = named.join(losses, "code_of", "left").fillna(0, list(LOSS_COLUMNS))
     scrap_rate = rounded_percent("qte_rebut", "if(qte_produite > 0, qte_produite, NULL)", 18)
     return described.select(
         "production_key",

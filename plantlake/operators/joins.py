@@ -1,5 +1,7 @@
 """Lookups into tables that grow with the data, from rows whose keys may be very uneven."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,13 @@ def lookup(rows: DataFrame, row_id: Column | str, **tables: DataFrame) -> DataFr
     session's broadcast threshold is left to Spark to broadcast. A larger one is shuffled, with
     the rows of hot keys (null included) spread over several tasks by their ``row_id``.
     """
-    joined = rows
+    shuffled = [key for key, table in tables.items() if not fits_broadcast(table)]
+    joined, hot_keys = rows, _hot_keys(rows, shuffled, row_id) if shuffled else None
     for key, table in tables.items():
-        if fits_broadcast(table):
-            joined = joined.join(table, key, "left")
+        if key in shuffled:
+            joined = _salted_join(joined, table, key, row_id, hot_keys)
         else:
-            joined = _salted_join(joined, table, key, row_id, _hot_keys(rows, key, row_id))
+            joined = joined.join(table, key, "left")
     return joined
 
 
@@ -43,11 +46,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_keys(rows: DataFrame, key: str, row_id: Column | str) -> DataFrame:
-    """Hashes of the keys that need more than one task, with the number of salts for each."""
+def _hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Column | str) -> DataFrame:
+    """Hashes of the values that need more than one task, with the number of salts for each.
+
+    One pass over the rows serves all the key columns.
+    """
+    hashes = F.array(*(F.xxhash64(F.lit(key), key) for key in keys))
     estimates = (
         rows.where(F.pmod(F.hash(row_id), F.lit(ESTIMATE_STRIDE)) == 0)
-        .groupBy(F.xxhash64(key).alias("_key_hash"))
+        .select(F.explode(hashes).alias("_key_hash"))
+        .groupBy("_key_hash")
         .agg(F.ceil(F.count("*") * ESTIMATE_STRIDE / ROWS_PER_SALT).alias("_salts"))
     )
     return estimates.where("_salts > 1").orderBy(F.desc("_salts"), "_key_hash").limit(MAX_HOT_KEYS)
@@ -57,7 +65,7 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, key: str, row_id: Column | str, hot_keys: DataFrame
 ) -> DataFrame:
     # Equal keys of different types, such as int and bigint, must get the same hash on both sides.
-    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType.simpleString()))
+    key_hash = F.xxhash64(F.lit(key), F.col(key).try_cast(rows.schema[key].dataType.simpleString()))
     salts = F.expr(f"least(coalesce(_salts, 1), {MAX_SALTS})")
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:

@@ -14,6 +14,8 @@ from plantlake.runs import DEFAULT_RUN
 from plantlake.schemas import READINGS
 from plantlake.sources.extract import Extract
 
+FEATURE_INPUTS = ("fact_production", "dim_machine", "dim_produit")
+
 
 @pytest.fixture
 def plan(capsys):
@@ -61,6 +63,13 @@ def test_only_the_bounded_list_of_hot_keys_is_ever_forced_to_broadcast(
     assert set(broadcast) == {"TakeOrderedAndProject"}
 
 
+def test_features_take_few_shuffles_and_still_split_hot_keys(spark, sample_dir, plan, at_scale):
+    text = plan(star_of(spark, sample_dir, compute_once=FEATURE_INPUTS).production_features)
+    assert text.count("Exchange hashpartitioning") < 12
+    for key in ("machine_key", "produit_key"):
+        assert re.search(rf"hashpartitioning\({key}#\d+, _salt", text)
+
+
 def test_top_reasons_are_cut_before_the_shuffle(spark, sample_dir, plan):
     assert re.search("WindowGroupLimit.*Partial", plan(scrap_top_reasons(spark, sample_dir)))
 
