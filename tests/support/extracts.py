@@ -15,10 +15,15 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
     "binary": pa.binary(),
+    "array<string>": pa.list_(pa.string()),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(10,2)": pa.decimal128(10, 2),
     "decimal(10,4)": pa.decimal128(10, 4),
+    "decimal(20,2)": pa.decimal128(20, 2),
 }
 
 
