@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantlake.catalog import QUERIES
 from plantlake.ingestion.outcomes import summarize
@@ -15,25 +16,21 @@ from plantlake.models.star import LAYERS
 from plantlake.plans.daily import run_daily
 from plantlake.plans.gold import Refresh, read_model, refresh_gold
 from plantlake.plans.ingest import LoadOptions, ingest
+from plantlake.plans.live import LIVE_TABLES, run_live
 from plantlake.plans.migrate import copy_to_extract
-from plantlake.plans.quality import check_quality, release_repaired
+from plantlake.plans.quality import check_quality, logged_oee_anomalies, release_repaired
 from plantlake.quality.repair import stop_corrections
 from plantlake.quality.rules import DEFAULT_THRESHOLDS, OeeThresholds
 from plantlake.runs import DEFAULT_CUTOFF, Run
 from plantlake.schemas import STOPS
 from plantlake.session import build_session, release_scratch
 from plantlake.sources.database import Database
+from plantlake.sources.folders import Folder
 from plantlake.sources.warehouse import Warehouse
-from plantlake.streaming import intake, orders, stops
-
-LIVE_TABLES = {
-    "silver": intake.route_arrivals,
-    "order-state": orders.update_order_state,
-    "order-losses": orders.update_order_losses,
-    "distinct-stops": stops.update_distinct_stops,
-    "shift-downtime": stops.update_shift_downtime,
-    "bursts": stops.update_bursts,
-}
+from plantlake.streaming import intake
+from plantlake.upkeep.compaction import TARGET_FILE_BYTES, compact
+from plantlake.upkeep.expiry import expire
+from plantlake.upkeep.retraction import retract
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -59,6 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     stored, dated, dropped, judged = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     stored.add_argument("--history", help="an extract with earlier Bronze rows, read in place")
+    stored.add_argument("--catalog-prefix", help="name Gold in the catalog, as <prefix>gold.*")
     dated.add_argument("--run-id", help="reuse an id to retry that run (default: from the time)")
     dated.add_argument("--now", type=datetime.fromisoformat, help="in UTC (default: the clock)")
     dropped.add_argument("--drop-folder", required=True, help="where the workbooks arrive")
@@ -77,12 +75,19 @@ def build_parser() -> argparse.ArgumentParser:
     loading = add("ingest", _ingest, stored, dated, dropped)
     loading.add_argument("--allow-missing-sheets", action="store_true")
     add("quality", _quality, stored, dated, judged)
+    add("anomalies", _anomalies, stored).add_argument("run_id", help="the id of a quality run")
     add("repair", _repair, stored, dated)
     gold = add("gold", _gold, stored)
     gold.add_argument("--mode", choices=modes, default=Refresh.INCREMENTAL.value)
     gold.add_argument("--stop-on-failed-check", action="store_true")
     add("watch", _watch, stored, dated, dropped)
     add("stream", _stream, stored, dated).add_argument("tables", nargs="+", choices=LIVE_TABLES)
+    add("live", _live, stored, dated, dropped)
+
+    add("expire", _expire, stored)
+    compacting = add("compact", _compact, stored)
+    compacting.add_argument("--target-file-mb", type=int, default=TARGET_FILE_BYTES >> 20)
+    add("retract", _retract, stored).add_argument("filenames", nargs="+", metavar="FILENAME")
 
     publish = add("publish", _publish, stored)
     publish.add_argument("model", choices=LAYERS)
@@ -113,7 +118,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run ingestion, quality and the warehouse build in turn."""
     warehouse, mode = _warehouse(spark, options), Refresh(options.mode)
     reports = run_daily(options.drop_folder, warehouse, _run(options), mode, _thresholds(options))
-    _show(summarize(reports.ingestion), reports.quality, reports.constraints)
+    _show(summarize(reports.ingestion), reports.quality, reports.oee_anomalies, reports.constraints)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -129,6 +134,11 @@ def _quality(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(result.summary(), result.rows_added(), result.oee_anomalies())
 
 
+def _anomalies(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the OEE anomalies that a past quality run logged."""
+    _show(logged_oee_anomalies(_warehouse(spark, options), options.run_id))
+
+
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     """Correct quarantined stops and release those that then pass."""
     warehouse = _warehouse(spark, options)
@@ -143,7 +153,7 @@ def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the workbooks that have arrived since the last call, and leave them in place."""
+    """Load and archive the workbooks that have arrived since the last call."""
     intake.load_arrivals(options.drop_folder, _warehouse(spark, options), _run(options))
 
 
@@ -153,6 +163,27 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         LIVE_TABLES[table](_warehouse(spark, options), _run(options))
 
 
+def _live(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the workbooks that have arrived, and bring Silver and all live tables up to date."""
+    run_live(options.drop_folder, _warehouse(spark, options), _run(options))
+
+
+def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of replaced builds and batches, which can be deleted."""
+    _list(expire(_warehouse(spark, options)))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of Bronze, Silver and the logs, and list what can then be deleted."""
+    _list(compact(_warehouse(spark, options), options.target_file_mb << 20))
+
+
+def _retract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Withdraw loaded exports from every layer, and list what can then be deleted."""
+    names = spark.range(1).select(F.explode(F.lit(options.filenames)))
+    _list(retract(_warehouse(spark, options), names))
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a Gold model to a relational database."""
     rows = read_model(_warehouse(spark, options), options.model)
@@ -177,7 +208,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.history)
+    return Warehouse(spark, options.warehouse, options.history, options.catalog_prefix)
 
 
 def _run(options: argparse.Namespace) -> Run:
@@ -189,6 +220,11 @@ def _thresholds(options: argparse.Namespace) -> OeeThresholds:
     return OeeThresholds(options.oee_low, options.oee_high, options.oee_quality)
 
 
+def _list(folders: Sequence[Folder]) -> None:
+    for folder in folders:
+        print(folder.path)
+
+
 def _show(*reports: DataFrame) -> None:
     for report in reports:
         report.show(truncate=100)

@@ -46,8 +46,11 @@ def ingest_drop_folder(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
 
 def ingestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ingesting the waiting workbooks would do, per sheet and in total, without loading."""
-    chunks = materialize(sheets.with_findings(_chunks(spark, data_dir)).drop("rows"))
-    return outcomes.summarize(outcomes.sheet_outcomes(chunks, Extract(spark, data_dir).ledger()))
+    extract = Extract(spark, data_dir)
+    files = drop_folder.scan_packed(extract.workbooks())
+    past = outcomes.with_past(files, extract.ledger())
+    chunks = sheets.with_findings(sheets.read_sheets(outcomes.to_decode(files, past)))
+    return outcomes.summarize(outcomes.sheet_outcomes(past, materialize(chunks.drop("rows"))))
 
 
 def ingest_restart(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

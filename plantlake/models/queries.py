@@ -11,7 +11,14 @@ from plantlake.functions.text import trimmed
 from plantlake.models import constraints, dimensions, features
 from plantlake.models.star import star_of
 from plantlake.plans.daily import run_daily
-from plantlake.plans.gold import Refresh, model_sizes, read_model, refresh_gold, store_model
+from plantlake.plans.gold import (
+    Refresh,
+    model_sizes,
+    published_sizes,
+    read_model,
+    refresh_gold,
+    store_model,
+)
 from plantlake.plans.quality import route
 from plantlake.plans.two_loads import load_twice
 from plantlake.quality.rules import standard_rules
@@ -21,6 +28,7 @@ from plantlake.session import concurrently
 from plantlake.sources.database import Database, in_process_database
 from plantlake.sources.extract import Extract
 from plantlake.sources.warehouse import Warehouse
+from plantlake.upkeep.expiry import expire
 
 log = logging.getLogger(__name__)
 
@@ -151,7 +159,7 @@ def gold_full_refresh(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
     """Validate Bronze, rebuild the whole warehouse, and return the size of each published model."""
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
-    _fill_silver(extract, warehouse, run)
+    _fill_silver(extract, warehouse, run, run.now)
     refresh_gold(warehouse, Refresh.FULL)
     return model_sizes(warehouse)
 
@@ -163,11 +171,27 @@ def gold_incremental_refresh(
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
     for loaded_before in (cutoff, None):
-        _fill_silver(extract, warehouse, run, loaded_before)
+        _fill_silver(extract, warehouse, run, loaded_before or run.now, loaded_before)
         refresh_gold(warehouse, Refresh.INCREMENTAL)
     return read_model(warehouse, "production_features")
 
 
+def gold_shared_tables(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Build Gold twice and expire the first build; then count each model from another session.
+
+    ``row_count`` is what its published name gives, and ``rows_stored`` what all its files hold.
+    """
+    extract = Extract(spark, data_dir)
+    warehouse = extract.new_warehouse()
+    for loaded_before in (cutoff, None):
+        _fill_silver(extract, warehouse, run, run.now, loaded_before)
+        refresh_gold(warehouse, Refresh.FULL)
+    expire(warehouse)
+    return published_sizes(Warehouse(spark.newSession(), warehouse.root.path))
+
+
 def daily_run_end_to_end(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Run the daily chain on the waiting workbooks, and return the published feature table."""
     extract = Extract(spark, data_dir)
@@ -187,7 +211,7 @@ def warehouse_database_publish(
     database = database or in_process_database(spark)
     fact = star_of(spark, data_dir, run).fact_arrets
     database.publish(fact, table, STOP_FACT_COLUMN_TYPES)
-    return database.read(spark, table, database.split_by('"temps_key"'))
+    return database.read_by_ranges(spark, table, "temps_key")
 
 
 def _stored(spark: SparkSession, data_dir: str, run: Run, model: str) -> DataFrame:
@@ -196,10 +220,14 @@ def _stored(spark: SparkSession, data_dir: str, run: Run, model: str) -> DataFra
 
 
 def _fill_silver(
-    extract: Extract, warehouse: Warehouse, run: Run, loaded_before: datetime | None = None
+    extract: Extract,
+    warehouse: Warehouse,
+    run: Run,
+    judged_at: datetime,
+    loaded_before: datetime | None = None,
 ) -> None:
     """Route the four tables that Gold reads, as they are or as they were at an earlier moment."""
-    rules = standard_rules(loaded_before or run.now)
+    rules = standard_rules(judged_at)
     routes = [
         partial(route, extract.bronze(sheet, loaded_before), sheet, rules[sheet], warehouse, run)
         for sheet in (ORDERS, STOPS, SCRAP, READINGS)

@@ -1,5 +1,7 @@
 """Validated rows with clean text, and the current state of each work order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,22 @@ OEE_COLUMNS = ("trs_pct", "disponibilite_pct", "performance_pct", "qualite_pct")
 ORDER_FIGURES = ("date_debut", "date_fin", "qte_prevue", "qte_produite", "qte_rebut")
 
 
+def _select_list(texts: Sequence[str], others: Sequence[str]) -> tuple[str, ...]:
+    return ("_id AS source_id", *(f"trim({name}) AS {name}" for name in texts), *others)
+
+
+# These three models are also published as SQL views, so their columns are kept as SQL.
+STOP_COLUMNS = _select_list(
+    ["code_of", "machine", "motif", "type_arret"],
+    ["date_debut", "date_fin", "duree_min", "validated_at"],
+)
+READING_COLUMNS = _select_list(["code_of"], ["qte_produite", *OEE_COLUMNS, "validated_at"])
+SCRAP_COLUMNS = _select_list(
+    ["code_of", "motif", "composant_cible"],
+    ["quantite", "date_saisie", "validated_at AS date_validation"],
+)
+
+
 def current_orders(snapshots: DataFrame, **aggregates: Column) -> DataFrame:
     """The most advanced snapshot of each order, in a table or in a stream.
 
@@ -30,32 +48,17 @@ def current_orders(snapshots: DataFrame, **aggregates: Column) -> DataFrame:
 
 def stops(validated: DataFrame) -> DataFrame:
     """Machine stops. Those that overlapping exports repeat all stay."""
-    return validated.select(
-        _source_id(),
-        *trimmed("code_of", "machine", "motif", "type_arret"),
-        "date_debut",
-        "date_fin",
-        "duree_min",
-        "validated_at",
-    )
+    return validated.selectExpr(*STOP_COLUMNS)
 
 
 def readings(validated: DataFrame) -> DataFrame:
     """OEE readings, with the percentages as the terminal reported them."""
-    return validated.select(
-        _source_id(), *trimmed("code_of"), "qte_produite", *OEE_COLUMNS, "validated_at"
-    )
+    return validated.selectExpr(*READING_COLUMNS)
 
 
 def scrap(validated: DataFrame) -> DataFrame:
     """Scrap entries. Their own machine and product are left behind; the order's are used."""
-    return validated.select(
-        _source_id(),
-        *trimmed("code_of", "motif", "composant_cible"),
-        "quantite",
-        "date_saisie",
-        F.expr("validated_at AS date_validation"),
-    )
+    return validated.selectExpr(*SCRAP_COLUMNS)
 
 
 def progress_reports(validated: DataFrame) -> DataFrame:

@@ -33,6 +33,9 @@ LAYERS = {
     "production_features": "gold_ml",
 }
 
+# The dimensions, facts and features that users query. The other models only prepare them.
+MARTS = tuple(model for model, layer in LAYERS.items() if layer in ("gold", "gold_ml"))
+
 
 def _model(define: Callable[[StarSchema], DataFrame]) -> cached_property[DataFrame]:
     @wraps(define)

@@ -27,23 +27,28 @@ def since_high_water_mark(stored: DataFrame, time: str) -> Column:
     return F.isnotnull(time) & (F.col(time) >= timestamp_literal(mark or EARLIEST_MARK))
 
 
-def not_yet_stored(rows: DataFrame, stored_keys: DataFrame, row_id: str) -> DataFrame:
+def not_yet_stored(
+    rows: DataFrame, stored_keys: DataFrame, row_id: str, highest_stored: int | None = None
+) -> DataFrame:
     """The rows whose key is absent from ``stored_keys``; the key includes a growing ``row_id``.
 
     A plain anti-join would shuffle every column of all history on each run. Rows above the highest
-    stored id are new without a join. For the others only keys are shuffled, and the few that turn
-    out to be missing are fetched afterwards.
+    stored id, which is looked up if not given, are new without a join. For the others only keys are
+    shuffled, and the few that turn out to be missing are fetched afterwards.
     """
-    identifier = F.col(row_id)
-    lowest = rows.agg(F.min(row_id)).first()[0]
-    nearby = stored_keys.where(identifier >= lowest)
-    highest_stored = nearby.agg(F.max(row_id)).first()[0]
+    if highest_stored is None:
+        highest_stored = stored_keys.agg(F.max(row_id)).first()[0]
     if highest_stored is None:
         return rows
     keys = stored_keys.columns
-    new = rows.where(identifier > highest_stored)
-    revisited = rows.where(identifier <= highest_stored)
-    missing = materialize(revisited.select(*keys).join(nearby, keys, "left_anti"))
+    new = rows.where(F.col(row_id) > highest_stored)
+    revisited = rows.where(F.col(row_id) <= highest_stored)
+    doubtful = materialize(revisited.select(*keys))
+    lowest = doubtful.agg(F.min(row_id)).first()[0]
+    if lowest is None:
+        return new
+    nearby = stored_keys.where(F.col(row_id) >= lowest)
+    missing = materialize(doubtful.join(nearby, keys, "left_anti"))
     if missing.isEmpty():
         return new
     return new.unionByName(revisited.join(missing, keys, "left_semi"))

@@ -15,13 +15,14 @@ from plantlake.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class DailyReports:
-    """What became of each sheet, each table's quality rate, and the result of each check.
+    """Each sheet's outcome, each table's quality rate, the OEE anomalies and each check's result.
 
-    All three are stored under the warehouse's ``reports`` folder.
+    The anomalies are read from the violation log. The rest is stored in the ``reports`` folder.
     """
 
     ingestion: DataFrame
     quality: DataFrame
+    oee_anomalies: DataFrame
     constraints: DataFrame
 
 
@@ -38,6 +39,6 @@ def run_daily(
     nothing but the warehouse, so after a stop at any point the chain is simply run again.
     """
     ingestion = ingest(folder, warehouse, run)
-    summary = check_quality(warehouse, run, thresholds).summary()
-    quality = warehouse.table("reports", "quality").replace(summary).orderBy("line_no")
-    return DailyReports(ingestion, quality, refresh_gold(warehouse, mode))
+    checked = check_quality(warehouse, run, thresholds)
+    quality = warehouse.table("reports", "quality").replace(checked.summary()).orderBy("line_no")
+    return DailyReports(ingestion, quality, checked.oee_anomalies(), refresh_gold(warehouse, mode))

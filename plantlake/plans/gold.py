@@ -14,12 +14,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.models import constraints
-from plantlake.models.star import LAYERS, StarSchema
+from plantlake.functions.literals import quoted
+from plantlake.models import constraints, staging
+from plantlake.models.star import LAYERS, MARTS, StarSchema
 from plantlake.operators.merges import delete_insert, since_high_water_mark
 from plantlake.operators.sets import union_all
+from plantlake.schemas import READINGS, SCRAP, STOPS
 from plantlake.session import concurrently, materialize
-from plantlake.sources.tables import VersionedTable
+from plantlake.sources.folders import Folder
+from plantlake.sources.tables import VersionedTable, no_rows_sql
 from plantlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,7 +52,13 @@ FACTS = {
 }
 
 # Plain projections of a validated table. Storing them would only copy it.
-VIEWS = ("stg_arrets", "stg_cadences", "stg_rebuts")
+VIEWS = {
+    "stg_arrets": (STOPS, staging.STOP_COLUMNS),
+    "stg_cadences": (READINGS, staging.READING_COLUMNS),
+    "stg_rebuts": (SCRAP, staging.SCRAP_COLUMNS),
+}
+
+PUBLISHED_NAMES = {f"{layer}.{model}": model for model, layer in LAYERS.items()}
 
 
 class ConstraintError(RuntimeError):
@@ -94,6 +103,7 @@ def refresh_gold(
     check_facts = partial(check, "fact_constraints", constraints.FACT_CHECKS)
     build_features = partial(build, "production_features")
     on_facts, _ = concurrently(warehouse.spark, [check_facts, build_features])
+    name_in_catalog(warehouse)
     return on_inputs.unionByName(on_facts).orderBy("model", "column_name", "check_kind")
 
 
@@ -103,7 +113,7 @@ def store_model(
     """Store a model's rows the way that model is kept, and return its contents afterwards."""
     if model in VIEWS:
         return rows
-    table = _table(warehouse, model)
+    table = model_table(warehouse, model)
     if model not in FACTS:
         return table.replace(rows)
     fact = FACTS[model]
@@ -112,14 +122,61 @@ def store_model(
     if mode is Refresh.INCREMENTAL and table.exists():
         _merge(table, dated, fact)
         return table.read().drop("month")
-    return table.replace(dated).drop("month")
+    return table.replace(_by_month(dated)).drop("month")
 
 
 def read_model(warehouse: Warehouse, model: str) -> DataFrame:
     """A published model, from any session."""
     if model in VIEWS:
         return StarSchema(lambda sheet: warehouse.validated(sheet).read())[model]
-    return _table(warehouse, model).read().drop("month")
+    return model_table(warehouse, model).read().drop("month")
+
+
+def read_published(warehouse: Warehouse, name: str) -> DataFrame:
+    """A model by its published name, such as ``gold.dim_machine``. This needs no catalog."""
+    return read_model(warehouse, PUBLISHED_NAMES[name])
+
+
+def name_in_catalog(warehouse: Warehouse) -> None:
+    """Point each published name at its model's current files, if the warehouse has a prefix.
+
+    The names are permanent views. A metastore keeps them for every SQL user; without one, a reader
+    calls this once, and they last as long as its application.
+    """
+    spark, prefix = warehouse.spark, warehouse.catalog_prefix
+    if prefix is None:
+        return
+    for model, layer in LAYERS.items():
+        if model in VIEWS or model_table(warehouse, model).exists():
+            # An empty folder, so that dropping the schema cannot take any data with it.
+            location = quoted((warehouse.root / "_catalog" / layer).uri)
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer} LOCATION {location}")
+            definition = _view_sql(warehouse, model)
+            spark.sql(f"CREATE OR REPLACE VIEW {prefix}{layer}.{model} AS {definition}")
+
+
+def published_sizes(warehouse: Warehouse) -> DataFrame:
+    """The rows under each published name, and for a mart the rows in all files kept for it."""
+
+    def size(name: str, model: str) -> DataFrame:
+        n_stored = None
+        if model in MARTS:
+            folder = model_table(warehouse, model).folder
+            n_stored = warehouse.spark.read.parquet(folder.path, recursiveFileLookup=True).count()
+        return read_published(warehouse, name).select(
+            F.lit(model).alias("model"),
+            F.lit(name).alias("published_name"),
+            F.count("*").alias("row_count"),
+            F.lit(n_stored).cast("bigint").alias("rows_stored"),
+        )
+
+    sizes = [partial(size, name, model) for name, model in PUBLISHED_NAMES.items()]
+    return union_all(concurrently(warehouse.spark, sizes))
+
+
+def model_table(warehouse: Warehouse, model: str) -> VersionedTable:
+    """Where a model that is no view is stored."""
+    return warehouse.table(LAYERS[model], model, partition_by=["month"] if model in FACTS else [])
 
 
 def model_sizes(warehouse: Warehouse) -> DataFrame:
@@ -146,8 +203,25 @@ def _merge(table: VersionedTable, rows: DataFrame, fact: Fact) -> None:
     touched = months.distinct().collect()
     affected = stored.where(F.col("month").isin([row.month for row in touched]))
     merged = delete_insert(affected.where(at_stake), batch, [fact.key])
-    table.replace_partitions(affected.where(~at_stake).unionByName(merged), cleared=touched)
+    rewritten = affected.where(~at_stake).unionByName(_by_month(merged))
+    table.replace_partitions(rewritten, cleared=touched)
 
 
-def _table(warehouse: Warehouse, model: str) -> VersionedTable:
-    return warehouse.table(LAYERS[model], model, partition_by=["month"] if model in FACTS else [])
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Let adaptive execution size the files, or every task would write one for every month."""
+    return rows.hint("rebalance", "month")
+
+
+def _view_sql(warehouse: Warehouse, model: str) -> str:
+    def files(table: Folder, folders: Sequence[Folder]) -> str:
+        names = (folder.path.removeprefix(f"{table.path}/") for folder in folders)
+        return f"parquet.`{(table.parent / table.name).any_of(names).path}`"
+
+    if model not in VIEWS:
+        table = model_table(warehouse, model)
+        return f"SELECT * FROM {files(table.folder, table.current_folders())}"
+    sheet, columns = VIEWS[model]
+    table = warehouse.validated(sheet)
+    folders = [batch.folder for batch in table.batches()]
+    source = files(table.folder, folders) if folders else f"({no_rows_sql(table.schema)})"
+    return f"SELECT {', '.join(columns)} FROM {source}"

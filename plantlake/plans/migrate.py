@@ -19,7 +19,7 @@ def copy_to_extract(
     """
     schemas = {sheet.table: sheet.bronze_schema for sheet in SHEETS} | {LEDGER_TABLE: LEDGER_SCHEMA}
     for table, schema in schemas.items():
-        rows = database.read_by_id(spark, prefix + table)
+        rows = database.read_by_ranges(spark, prefix + table)
         # The first column is the table's serial number, whatever the database calls it.
         renamed = rows.withColumnRenamed(rows.columns[0], schema.split()[0])
         conformed(renamed, schema).write.parquet(f"{folder}/{table}.parquet")

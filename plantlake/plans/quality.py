@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plantlake.operators.merges import delete_insert, not_yet_stored
@@ -25,8 +25,9 @@ from plantlake.quality.rules import (
 )
 from plantlake.quality.verdicts import QUARANTINE, VALIDATED
 from plantlake.runs import Run
-from plantlake.schemas import READINGS, SHEETS, Sheet
+from plantlake.schemas import SHEETS, Sheet
 from plantlake.session import concurrently, materialize
+from plantlake.sources.tables import AppendTable
 from plantlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,11 +35,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class QualityResult:
-    """The reports of a finished quality run. Each is computed when it is asked for."""
+    """The reports of a finished quality run. Each is read from the warehouse when asked for."""
 
     warehouse: Warehouse
     run: Run
-    rules: RuleBook
     written: Sequence[DataFrame]
 
     def summary(self) -> DataFrame:
@@ -51,9 +51,16 @@ class QualityResult:
         return added.agg(F.count("*").alias("rows_added"))
 
     def oee_anomalies(self) -> DataFrame:
-        """The readings whose OEE is low, high or impossible."""
-        readings = self.warehouse.bronze(READINGS).read()
-        return reports.oee_anomalies(readings, self.rules[READINGS], self.run)
+        """The readings whose OEE this run found low, high or impossible."""
+        return logged_oee_anomalies(self.warehouse, self.run.id)
+
+
+@dataclass(frozen=True)
+class Findings:
+    """What one scan of a table finds: the rows that break any rule, and the tallies of all rows."""
+
+    faulty: DataFrame
+    tallies: DataFrame
 
 
 def check_quality(
@@ -63,39 +70,68 @@ def check_quality(
     extra_rules: RuleBook | None = None,
     bronze: Mapping[Sheet, DataFrame] | None = None,
 ) -> QualityResult:
-    """Run the job on the warehouse's Bronze tables, or on the part of them given as ``bronze``."""
+    """Run the job on the warehouse's Bronze tables, or on the part of them given as ``bronze``.
+
+    Bronze is read twice: once for the valid rows, and once for the few faulty ones, from which
+    quarantine and both logs follow.
+    """
     rules = standard_rules(run.now, thresholds)
     for sheet, more in (extra_rules or {}).items():
         rules[sheet] += tuple(more)
     bronze = bronze or {sheet: warehouse.bronze(sheet).read() for sheet in SHEETS}
 
-    routes = [partial(route, bronze[s], s, rules[s], warehouse, run) for s in bronze]
-    logs = partial(log_checks, bronze, rules, warehouse, run)
-    *written, _ = concurrently(warehouse.spark, [*routes, logs])
-    return QualityResult(warehouse, run, rules, written)
+    def handle_faults() -> list[DataFrame]:
+        found = inspect(bronze, rules)
+        writes = [partial(_quarantine, found[s].faulty, s, rules[s], warehouse, run) for s in found]
+        logs = partial(log_findings, found, rules, warehouse, run)
+        return concurrently(warehouse.spark, [logs, *writes])[1:]
 
+    writes = [partial(_validate, bronze[s], s, rules[s], warehouse, run) for s in bronze]
+    failed, *passed = concurrently(warehouse.spark, [handle_faults, *writes])
+    return QualityResult(warehouse, run, list(map(_verdicts, bronze, passed, failed)))
 
-def log_checks(
-    bronze: Mapping[Sheet, DataFrame], rules: RuleBook, warehouse: Warehouse, run: Run
+
+def inspect(bronze: Mapping[Sheet, DataFrame], rules: RuleBook) -> dict[Sheet, Findings]:
+    """Scan each table once. Its rows are counted on their way to the filter for faulty ones."""
+
+    def scan(rows: DataFrame, own_rules: Sequence[Rule]) -> Findings:
+        counted = Observation()
+        observed = rows.observe(counted, *reports.tallies(own_rules))
+        faulty = materialize(observed.where(verdicts.is_faulty(own_rules)))
+        counts = ", ".join(f"{count}L AS {name}" for name, count in counted.get.items())
+        return Findings(faulty, rows.sparkSession.sql(f"SELECT {counts}"))
+
+    spark = next(iter(bronze.values())).sparkSession
+    scans = [partial(scan, rows, rules[sheet]) for sheet, rows in bronze.items()]
+    return dict(zip(bronze, concurrently(spark, scans)))
+
+
+def log_findings(
+    findings: Mapping[Sheet, Findings], rules: RuleBook, warehouse: Warehouse, run: Run
 ) -> None:
     """Store a run's violations and statistics, replacing those of an earlier attempt.
 
-    A table without rows logs nothing. The statistics are stored last, as the mark of a whole run.
+    A table without rows logs nothing. The statistics are stored last, as the mark of a whole log.
     """
-    statistics = materialize(reports.run_statistics(bronze, rules, run))
+    statistics = reports.run_statistics({s: found.tallies for s, found in findings.items()}, run)
     tables = statistics.collect()
     for table in tables:
         if table.quality_rate_pct < reports.ALERT_BELOW_PCT:
             log.warning("only %s%% of %s is valid", table.quality_rate_pct, table.source_table)
-    checked = [(run.id, table.source_table) for table in tables]
-    found = union_all(
-        verdicts.violations(rows, sheet.table, rules[sheet], run) for sheet, rows in bronze.items()
+    entries = union_all(
+        verdicts.violations(found.faulty, sheet.table, rules[sheet], run)
+        for sheet, found in findings.items()
     )
-    warehouse.violations.replace_partitions(found, cleared=checked)
+    warehouse.violations.record(run.id, [table.source_table for table in tables], entries)
     run_log = warehouse.run_log
     run_log.replace(delete_insert(run_log.read(), statistics, ["dag_run_id", "source_table"]))
 
 
+def logged_oee_anomalies(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """The OEE anomalies as a run saw them, whatever has been loaded or changed since."""
+    return reports.oee_anomalies(warehouse.violations.of_run(run_id))
+
+
 def route(
     rows: DataFrame, sheet: Sheet, rules: Sequence[Rule], warehouse: Warehouse, run: Run
 ) -> DataFrame:
@@ -104,17 +140,8 @@ def route(
     Each table gets a filtered scan of its own: one write partitioned by destination would first
     sort all rows. Returns the verdicts that were added.
     """
-    validated, quarantine = warehouse.validated(sheet), warehouse.quarantine(sheet)
-    if validated.exists() or quarantine.exists():
-        stored = stored_verdicts(warehouse, sheet).select("destination", "_id")
-        addressed = rows.withColumn("destination", verdicts.destination(rules))
-        rows = not_yet_stored(addressed, stored, "_id").drop("destination")
-    passed = verdicts.valid_rows(rows, rules, run)
-    failed = verdicts.quarantined_rows(rows, rules, run)
-    if not rows.isEmpty():
-        appends = [partial(validated.append, passed), partial(quarantine.append, failed)]
-        passed, failed = concurrently(warehouse.spark, appends)
-    return _verdicts(sheet, passed, failed)
+    writes = [partial(add, rows, sheet, rules, warehouse, run) for add in (_validate, _quarantine)]
+    return _verdicts(sheet, *concurrently(warehouse.spark, writes))
 
 
 def release_repaired(
@@ -136,6 +163,26 @@ def stored_verdicts(warehouse: Warehouse, sheet: Sheet) -> DataFrame:
     return _verdicts(sheet, warehouse.validated(sheet).read(), warehouse.quarantine(sheet).read())
 
 
+def _validate(
+    rows: DataFrame, sheet: Sheet, rules: Sequence[Rule], warehouse: Warehouse, run: Run
+) -> DataFrame:
+    return _add_absent(warehouse.validated(sheet), verdicts.valid_rows(rows, rules, run))
+
+
+def _quarantine(
+    rows: DataFrame, sheet: Sheet, rules: Sequence[Rule], warehouse: Warehouse, run: Run
+) -> DataFrame:
+    return _add_absent(warehouse.quarantine(sheet), verdicts.quarantined_rows(rows, rules, run))
+
+
+def _add_absent(table: AppendTable, rows: DataFrame) -> DataFrame:
+    if table.batches():
+        rows = not_yet_stored(rows, table.read().select("_id"), "_id", table.highest("_id"))
+        if rows.isEmpty():
+            return table.scan([])
+    return table.append(rows)
+
+
 def _verdicts(sheet: Sheet, passed: DataFrame, failed: DataFrame) -> DataFrame:
     return union_all(
         rows.selectExpr(

@@ -1,6 +1,7 @@
 """Named queries on the quality of an extract. Those that write use a scratch warehouse."""
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from plantlake.operators.sets import union_all
 from plantlake.plans import quality as job
 from plantlake.quality import repair, reports, site_rules
-from plantlake.quality.rules import standard_rules
-from plantlake.quality.verdicts import VERDICT_COLUMNS, valid_rows
+from plantlake.quality.rules import DEFAULT_THRESHOLDS, OeeThresholds, standard_rules
+from plantlake.quality.verdicts import VERDICT_COLUMNS, valid_rows, violations
 from plantlake.runs import DEFAULT_CUTOFF, DEFAULT_RUN, Run
 from plantlake.schemas import CHANGEOVERS, ORDERS, PROGRESS, READINGS, SCRAP, SHEETS, STOPS, Sheet
 from plantlake.sources.extract import Extract
+from plantlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -58,8 +60,8 @@ def violation_log(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     """Log every rule that any Bronze row breaks, and return the stored log."""
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
-    job.log_checks(extract.bronze_tables(), standard_rules(run.now), warehouse, run)
-    return warehouse.violations.read().drop("checked_at")
+    _log(extract.bronze_tables(), warehouse, run)
+    return warehouse.violations.of_run(run.id).drop("checked_at")
 
 
 def logged_verdicts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -112,8 +114,7 @@ def run_log_upsert(
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
     for run_id, loaded_before in zip(("run_1", "run_2", "run_2"), (*cutoffs, None)):
-        bronze = extract.bronze_tables(loaded_before)
-        job.log_checks(bronze, standard_rules(now), warehouse, Run(run_id, now))
+        _log(extract.bronze_tables(loaded_before), warehouse, Run(run_id, now))
     keys = ["dag_run_id", "source_table"]
     logged = warehouse.violations.read().groupBy(keys).count().toDF(*keys, "violations_logged")
     run_log = warehouse.run_log.read().drop("run_at")
@@ -122,8 +123,9 @@ def run_log_upsert(
 
 def quality_report(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The tables from worst to best quality rate, then the total, with an alert under 90%."""
-    bronze = Extract(spark, data_dir).bronze_tables()
-    return reports.run_summary(reports.run_statistics(bronze, standard_rules(run.now), run), run.id)
+    bronze, rules = Extract(spark, data_dir).bronze_tables(), standard_rules(run.now)
+    tallied = {sheet: rows.agg(*reports.tallies(rules[sheet])) for sheet, rows in bronze.items()}
+    return reports.run_summary(reports.run_statistics(tallied, run), run.id)
 
 
 def quality_by_source_file(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -133,8 +135,26 @@ def quality_by_source_file(spark: SparkSession, data_dir: str, run: Run = DEFAUL
 
 def oee_anomaly_report(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The readings whose OEE is low, unusually high or impossible."""
-    readings = Extract(spark, data_dir).bronze(READINGS)
-    return reports.oee_anomalies(readings, standard_rules(run.now)[READINGS], run)
+    readings, rules = Extract(spark, data_dir).bronze(READINGS), standard_rules(run.now)[READINGS]
+    entries = violations(readings, READINGS.table, rules, run, "trs_pct")
+    listed = ("source_row_id", "rule_code", "severity", "trs_pct", "description")
+    return reports.oee_anomalies(entries).select(*listed)
+
+
+def run_oee_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = DEFAULT_RUN.now,
+    cutoff: datetime = DEFAULT_CUTOFF,
+) -> DataFrame:
+    """The OEE anomalies that two runs logged: one at the cutoff, one now with wider thresholds."""
+    extract = Extract(spark, data_dir)
+    warehouse = extract.new_warehouse()
+    runs = {"run_1": (cutoff, DEFAULT_THRESHOLDS), "run_2": (None, OeeThresholds(70, 110))}
+    for run_id, (loaded_before, thresholds) in runs.items():
+        readings = {READINGS: extract.bronze(READINGS, loaded_before)}
+        job.check_quality(warehouse, Run(run_id, now), thresholds, bronze=readings)
+    return union_all(job.logged_oee_anomalies(warehouse, run_id) for run_id in runs)
 
 
 def oee_threshold_sweep(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -162,6 +182,11 @@ def quarantine_repair_replay(
     return rechecked.select("_id", *corrections, "rules_before", "rules_after", "released")
 
 
+def _log(bronze: Mapping[Sheet, DataFrame], warehouse: Warehouse, run: Run) -> None:
+    rules = standard_rules(run.now)
+    job.log_findings(job.inspect(bronze, rules), rules, warehouse, run)
+
+
 def _route(spark: SparkSession, data_dir: str, sheet: Sheet, run: Run) -> DataFrame:
     extract = Extract(spark, data_dir)
     rules = standard_rules(run.now)[sheet]

@@ -43,26 +43,31 @@ _SWEPT_RULES = {
 }
 
 
-def run_statistics(bronze: Mapping[Sheet, DataFrame], rules: RuleBook, run: Run) -> DataFrame:
-    """A run's log entries: for each table that has rows, how many are valid and how many not."""
-    severities = union_all(
-        rows.select(
-            F.lit(sheet.table).alias("source_table"),
-            verdicts.worst_severity(rules[sheet]).alias("severity"),
-        )
-        for sheet, rows in bronze.items()
+def tallies(rules: Sequence[Rule]) -> list[Column]:
+    """Aggregates for the number of rows, and of those whose worst fault is of either severity."""
+    worst = verdicts.worst_severity(rules)
+    return [
+        F.count("*").alias("rows_checked"),
+        F.count_if(worst == WARNING).alias("rows_warning"),
+        F.count_if(worst == CRITICAL).alias("rows_critical"),
+    ]
+
+
+def run_statistics(tallied: Mapping[Sheet, DataFrame], run: Run) -> DataFrame:
+    """A run's log entries, from each table's :func:`tallies`. A table without rows has none."""
+    tables = union_all(
+        counts.withColumn("source_table", F.lit(sheet.table)) for sheet, counts in tallied.items()
     )
-    counts = severities.groupBy("source_table").agg(
-        F.expr("count(*) AS rows_checked"),
-        F.expr("count_if(severity IS NULL) AS rows_valid"),
-        F.expr(f"count_if(severity = '{WARNING}') AS rows_warning"),
-        F.expr(f"count_if(severity = '{CRITICAL}') AS rows_critical"),
-        F.expr("count(severity) AS rows_quarantined"),
-    )
-    return counts.select(
+    valid = "rows_checked - rows_warning - rows_critical"
+    return tables.where("rows_checked > 0").select(
         F.lit(run.id).alias("dag_run_id"),
-        "*",
-        rounded_percent("rows_valid", "rows_checked").alias("quality_rate_pct"),
+        "source_table",
+        "rows_checked",
+        F.expr(f"{valid} AS rows_valid"),
+        "rows_warning",
+        "rows_critical",
+        F.expr("rows_warning + rows_critical AS rows_quarantined"),
+        rounded_percent(valid, "rows_checked").alias("quality_rate_pct"),
         run.wall_clock.alias("run_at"),
     )
 
@@ -92,12 +97,12 @@ def run_summary(run_log: DataFrame, run_id: str) -> DataFrame:
     )
 
 
-def oee_anomalies(readings: DataFrame, rules: Sequence[Rule], run: Run) -> DataFrame:
-    """Readings whose OEE is low or high (INFO) and then those where it is impossible (CRITICAL)."""
-    oee_rules = [rule for rule in rules if rule.code.startswith(OEE_RULES)]
+def oee_anomalies(log: DataFrame) -> DataFrame:
+    """The log's entries on a low or high OEE (INFO), then those on an impossible one (CRITICAL)."""
+    on_oee = f"source_table = '{READINGS.table}' AND startswith(rule_code, '{OEE_RULES}')"
     return (
-        verdicts.violations(readings, READINGS.table, oee_rules, run, "trs_pct")
-        .select("source_row_id", "rule_code", "severity", "trs_pct", "description")
+        log.where(on_oee)
+        .drop("source_table", "rule_family", "is_violated", "checked_at")
         .orderBy(F.desc("severity"), "source_row_id")
     )
 

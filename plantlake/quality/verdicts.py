@@ -31,9 +31,9 @@ def is_rejected(rules: Iterable[Rule]) -> Column:
     return _any_broken(rule for rule in rules if rule.rejects)
 
 
-def destination(rules: Iterable[Rule]) -> Column:
-    """The name of the Silver table that the row belongs in."""
-    return F.when(is_rejected(rules), QUARANTINE).otherwise(VALIDATED)
+def is_faulty(rules: Iterable[Rule]) -> Column:
+    """Whether the row breaks any rule, even one that only flags it."""
+    return _any_broken(rules)
 
 
 def broken_codes(rules: Iterable[Rule]) -> Column:

@@ -81,7 +81,7 @@ def release_scratch() -> None:
     """Remove the scratch space that this process made. Results kept there become unreadable."""
     with _scratch_lock:
         while _scratch_spaces:
-            _scratch_spaces.popitem()[1].remove()
+            _scratch_spaces.popitem()[1].remove_if_own()
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -42,42 +42,46 @@ _BINARY_FILES = {
 
 def scan(folder: Folder) -> DataFrame:
     """The workbooks now in the folder. Subfolders, the ever-growing archive too, are not listed."""
-    spark, entries = folder.spark, _list(folder)
-    regular, irregular = _split(folder, entries)
-    # A colon in any name of the folder breaks Hadoop's pattern matching.
-    if not regular or any(":" in entry.base_name for entry in entries):
-        return _read_directly(folder, regular + irregular)
-    cores = spark.sparkContext.defaultParallelism
-    listing = {
-        # Otherwise Spark starts one task per file, just to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        # Otherwise it logs a stack trace, because the pattern is no stream's output folder.
-        "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
-    }
-    with default_settings(spark, listing):
+    spark, (regular, irregular) = folder.spark, _waiting(folder)
+    if not regular:
+        return _read_directly(folder, irregular)
+    with default_settings(spark, listing(folder)):
         found = spark.read.load(f"{folder.path}/*{SUFFIX}", **_BINARY_FILES)
     # Spark gives a task at most 32 files, however small, and each task writes its own output.
-    tasks = max(cores, sum(entry.size for entry in regular) // BYTES_PER_TASK)
+    n_bytes = sum(entry.size for entry in regular)
+    tasks = max(spark.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
     return _top_level(found, folder).coalesce(tasks).unionByName(_read_directly(folder, irregular))
 
 
-def watch(folder: Folder, max_files_per_batch: int) -> DataFrame:
-    """The folder as a stream. It misses the files that :func:`scan_irregular` returns."""
+def watch(folder: Folder, max_files_per_batch: int) -> tuple[DataFrame | None, DataFrame | None]:
+    """The folder's workbooks as a stream, and a table of those that a stream cannot deliver.
+
+    Either is ``None`` if there is no such file. As in :func:`scan`, subfolders are not listed.
+    """
+    regular, irregular = _waiting(folder)
+    overlooked = _read_directly(folder, irregular) if irregular else None
+    if not regular:
+        return None, overlooked
     arrivals = folder.spark.readStream.load(
-        folder.create().path,
+        f"{folder.path}/*{SUFFIX}",
         schema="path string, modificationTime timestamp_ltz, length bigint, content binary",
         maxFilesPerTrigger=max_files_per_batch,
         # A copied file keeps its modification time, so no file is too old to be new.
         maxFileAge="36500d",
         **_BINARY_FILES,
     )
-    return _top_level(arrivals, folder)
+    return _top_level(arrivals, folder), overlooked
 
 
-def scan_irregular(folder: Folder) -> DataFrame:
-    """The workbooks that Spark's file sources cannot deliver."""
-    _, irregular = _split(folder, _list(folder))
-    return _read_directly(folder, irregular)
+def listing(folder: Folder) -> dict[str, str]:
+    """The settings under which Spark should list the folder."""
+    cores = folder.spark.sparkContext.defaultParallelism
+    return {
+        # Otherwise Spark starts one task per file, just to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # Otherwise it logs a stack trace, because the pattern is no stream's output folder.
+        "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
+    }
 
 
 def scan_packed(workbooks: DataFrame) -> DataFrame:
@@ -126,19 +130,15 @@ def archive(files: DataFrame, folder: Folder, day: date) -> None:
     _for_each_file(files.select("filename", "file_hash"), folder, move)
 
 
-def _list(folder: Folder) -> list[fs.FileInfo]:
-    system, root = locate(folder.uri)
-    return system.get_file_info(fs.FileSelector(root, allow_not_found=True))
-
-
-def _split(
-    folder: Folder, entries: list[fs.FileInfo]
-) -> tuple[list[fs.FileInfo], list[fs.FileInfo]]:
+def _waiting(folder: Folder) -> tuple[list[fs.FileInfo], list[fs.FileInfo]]:
     """The workbooks that Spark's file sources read, and those that they skip or fail on.
 
-    These are empty files, names that start with a dot or an underscore or contain a colon, and
-    names that the JVM's locale cannot spell.
+    These are empty files, names that start with a dot or an underscore, and names that the JVM's
+    locale cannot spell. A colon in any name breaks Hadoop's pattern matching for the whole folder.
     """
+    system, root = locate(folder.uri)
+    entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    can_match = not any(":" in entry.base_name for entry in entries)
     jvm_encoding = folder.spark._jvm.System.getProperty("sun.jnu.encoding")
     spells_all = jvm_encoding == "UTF-8" or not folder.uri.startswith("file:")
     regular, irregular = [], []
@@ -146,7 +146,7 @@ def _split(
         if entry.is_file and entry.base_name.endswith(SUFFIX):
             is_plain = entry.size > 0 and not re.search(_IRREGULAR_NAME, entry.base_name)
             is_spelled = spells_all or entry.base_name.isascii()
-            (regular if is_plain and is_spelled else irregular).append(entry)
+            (regular if can_match and is_plain and is_spelled else irregular).append(entry)
     return regular, irregular
 
 

@@ -11,6 +11,7 @@ from plantlake.schemas import SHEETS, Sheet
 from plantlake.session import scratch_folder
 from plantlake.sources import drop_folder
 from plantlake.sources.folders import Folder
+from plantlake.sources.tables import current_data
 from plantlake.sources.warehouse import Warehouse
 
 
@@ -57,5 +58,5 @@ class Extract:
         return folder
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
-        return rows.drop("batch")
+        files = current_data(Folder(self.spark, self.folder) / f"{table}.parquet")
+        return self.spark.read.schema(schema).parquet(files.path).drop("batch")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from os import PathLike
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The workspaces that this process has made, and where it has moved their contents.
+_own_paths: set[str] = set()
+
 
 class Folder:
     """A path on a Hadoop file system, with the few operations that Spark's writers lack."""
@@ -40,6 +44,10 @@ class Folder:
         """A child whose name has never been used."""
         return self / f"{prefix}-{uuid4().hex}"
 
+    def any_of(self, names: Iterable[str]) -> Folder:
+        """A pattern that Spark's readers expand to these children."""
+        return self / f"{{{','.join(names)}}}"
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -53,9 +61,19 @@ class Folder:
         """The sorted relative paths that match a pattern such as ``month=*`` or ``a=*/b=*``."""
         system, path = (self / pattern)._resolve()
         depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in system.globStatus(path) or [])
+        jvm, statuses = self.spark._jvm, system.globStatus(path)
+        if not statuses:
+            return []
+        # One text for all matches, as every call into the JVM takes a round trip.
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        found = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
         return sorted("/".join(match.split("/")[-depth:]) for match in found)
 
+    def n_bytes(self) -> int:
+        """The size of everything in the folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write rows to this folder, which must not exist yet, and read them back."""
         rows.write.partitionBy(*partition_by).parquet(self.path)
@@ -68,6 +86,25 @@ class Folder:
         system.mkdirs(target_path.getParent())
         if system.exists(target_path) or not system.rename(path, target_path):
             raise OSError(f"could not move {self.path} to {target.path}")
+        if self._is_own():
+            _own_paths.add(target.path)
+
+    def remove_if_own(self) -> bool:
+        """Remove the folder if this process wrote it, and tell whether it did.
+
+        Anything else stays, whatever its name: a mistaken path must never cost anybody's data.
+        """
+        if not self._is_own():
+            return False
+        system, path = self._resolve()
+        system.delete(path, True)
+        _own_paths.discard(self.path)
+        return True
+
+    def _is_own(self) -> bool:
+        steps = self.path.split("/")
+        enclosing = ("/".join(steps[:n]) for n in range(len(steps) + 1) if ".." not in steps[n:])
+        return any(path in _own_paths for path in enclosing)
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -75,20 +112,17 @@ class Folder:
 
 
 class Workspace(Folder):
-    """A new folder to prepare files in, and the only kind of folder that is ever removed.
+    """A new folder to prepare files in. Only what was written in one is ever removed.
 
     Its default name starts with an underscore, which hides it from readers of its parent.
     """
 
     def __init__(self, parent: Folder, prefix: str = "_work") -> None:
         super().__init__(parent.spark, parent.unique(prefix).create().path)
+        _own_paths.add(self.path)
 
     def __enter__(self) -> Workspace:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self.remove()
-
-    def remove(self) -> None:
-        system, path = self._resolve()
-        system.delete(path, True)
+        self.remove_if_own()

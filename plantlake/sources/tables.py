@@ -2,21 +2,32 @@
 
 Spark's own overwrite deletes before it writes, and cannot rewrite a table that it is reading. So
 every write here goes to a hidden folder, which is renamed into the table once it is complete.
-Stored files are never changed or deleted. Each table expects one writing job at a time.
+Folder names alone tell which are current, and stored files are never changed. Each table expects
+one writing job at a time.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from threading import Lock
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantlake.sources.folders import Folder, Workspace
 
+_BATCH_NAME = re.compile(r"batch=(\d+)(?:-to(\d+)-rev(\d+))?(?:-for(\w+))?-")
+_numbering_lock = Lock()
+
+
+def no_rows_sql(schema: str) -> str:
+    """A query without rows, in a form that the optimizer removes from unions and joins."""
+    return f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0"
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that the optimizer removes from unions and joins."""
-    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
+    return spark.sql(no_rows_sql(schema))
 
 
 def conformed(rows: DataFrame, schema: str) -> DataFrame:
@@ -24,15 +35,65 @@ def conformed(rows: DataFrame, schema: str) -> DataFrame:
     return rows.to(empty_frame(rows.sparkSession, schema).schema)
 
 
+def scan_folders(spark: SparkSession, schema: str, folders: Sequence[Folder]) -> DataFrame:
+    """The rows of all Parquet files in and below these folders."""
+    if not folders:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(*(f.path for f in folders), recursiveFileLookup=True)
+
+
 def _next_number(names: Sequence[str]) -> str:
-    """The number that follows those of subfolders such as ``batch=000000007-...``."""
+    """The number that follows those of subfolders such as ``version=000000007-...``."""
     numbers = [int(name.partition("=")[2].partition("-")[0]) for name in names]
     return f"{max(numbers, default=0) + 1:09d}"
 
 
+def _value(partition_name: str) -> str:
+    return unquote(partition_name.partition("=")[2])
+
+
+@dataclass(frozen=True)
+class Batch:
+    """The folder with a table's appends number ``first`` to ``last``. Its history is number 0.
+
+    A rewritten batch has a higher ``revision`` than those that it replaces.
+    """
+
+    folder: Folder
+    first: int = 0
+    last: int = 0
+    revision: int = 0
+    label: str = ""
+
+
+def current_data(table: Folder) -> Folder:
+    """A table's file or folder; or, if it holds replaced batches, a pattern for the others."""
+    stored = _stored_batches(table)
+    current = _current(stored)
+    return table if len(current) == len(stored) else table.any_of(b.folder.name for b in current)
+
+
+def _stored_batches(table: Folder) -> list[Batch]:
+    batches = []
+    for name in table.glob("batch=*"):
+        first, last, revision, label = _BATCH_NAME.match(name).groups("")
+        batches.append(Batch(table / name, *map(int, (first, last or first, revision or 0)), label))
+    return batches
+
+
+def _current(batches: Sequence[Batch]) -> list[Batch]:
+    current, rewritten_to = [], -1
+    for batch in sorted(batches, key=lambda batch: (batch.first, -batch.revision)):
+        if batch.last > rewritten_to:
+            current.append(batch)
+            if batch.revision:
+                rewritten_to = batch.last
+    return current
+
+
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only gains rows, one numbered subfolder per batch.
+    """A table that gains rows in batches, one numbered subfolder each.
 
     ``history`` is the path of rows loaded before the table existed. They are read where they are.
     """
@@ -46,44 +107,80 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
-        return self._scan([part for part in (self.history, self.folder) if part and part.exists()])
+        return self.scan(self.batches())
 
     def read_appended(self) -> DataFrame:
         """The rows without ``history``."""
-        return self._scan([self.folder] if self.exists() else [])
+        return self.scan([batch for batch in self.batches() if batch.first])
 
     def read_last_batch(self) -> DataFrame:
         """The rows of the latest append."""
-        return self._scan([self.folder / name for name in self._batches()[-1:]])
+        return self.scan([batch for batch in self.batches()[-1:] if batch.first])
 
-    def read_stream(self) -> DataFrame:
-        """The batches of the table as they are appended. ``history`` is not part of the stream."""
-        reader = self.folder.spark.readStream.schema(self.schema)
-        return reader.parquet(self.folder.create().path, recursiveFileLookup=True)
+    def highest(self, column: str) -> int | None:
+        """The maximum of a column that tends to grow with each batch; none without rows.
 
-    def append(self, rows: DataFrame) -> DataFrame:
+        The last batch gives a floor, above which file statistics let the scan skip all older data.
+        """
+        floor = self.read_last_batch().agg(F.max(column)).first()[0]
+        rows = self.read() if floor is None else self.read().where(F.col(column) >= floor)
+        return rows.agg(F.max(column)).first()[0]
+
+    def scan(self, batches: Sequence[Batch]) -> DataFrame:
+        return scan_folders(self.folder.spark, self.schema, [batch.folder for batch in batches])
+
+    def batches(self) -> list[Batch]:
+        """The batches that hold the current rows, oldest first."""
+        stored = _stored_batches(self.folder)
+        if self.history and self.history.exists():
+            stored.append(Batch(current_data(self.history)))
+        return _current(stored)
+
+    def batches_with(
+        self, wanted: Callable[[DataFrame], DataFrame], among: Sequence[Batch]
+    ) -> list[Batch]:
+        """The batches of which the filter ``wanted`` keeps a row."""
+        found = [b for b in among if not b.first and not wanted(self.scan([b])).isEmpty()]
+        if appended := {batch.folder.name: batch for batch in among if batch.first}:
+            name = F.regexp_extract("_metadata.file_path", ".*/(batch=[^/]+)", 1)
+            rows = wanted(self.scan(list(appended.values())).withColumn("_batch", name))
+            found += [appended[name] for (name,) in rows.select("_batch").distinct().collect()]
+        return found
+
+    def replaced_folders(self) -> list[Folder]:
+        """The table's subfolders that are no longer read."""
+        stored = _stored_batches(self.folder)
+        current = set(_current(stored))
+        return [batch.folder for batch in stored if batch not in current]
+
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows, matched to the declared schema by name. Returns them as stored."""
         with Workspace(self.folder) as work:
             conformed(rows, self.schema).write.parquet((work / "rows").path)
-            return self.adopt(work / "rows")
+            return self.adopt(work / "rows", label)
 
-    def adopt(self, written: Folder) -> DataFrame:
+    def adopt(self, written: Folder, label: str = "") -> DataFrame:
         """Add a finished folder of Parquet files, if there is one. Returns its rows."""
         if not written.exists():
-            return self._scan([])
-        batch = self.folder.unique(f"batch={_next_number(self._batches())}")
-        written.move_to(batch)
-        return self._scan([batch])
-
-    def _batches(self) -> list[str]:
-        return self.folder.glob("batch=*")
+            return self.scan([])
+        with _numbering_lock:
+            number = max((batch.last for batch in _stored_batches(self.folder)), default=0) + 1
+            folder = self._commit(written, f"{number:09d}", label)
+        return self.scan([Batch(folder, number, number)])
+
+    def rewrite(self, batches: Sequence[Batch], rows: DataFrame) -> None:
+        """Replace consecutive batches, all at once, by one that holds ``rows``."""
+        revision = max(batch.revision for batch in batches) + 1
+        numbers = f"{batches[0].first:09d}-to{batches[-1].last}-rev{revision}"
+        label = batches[0].label if len(batches) == 1 else ""
+        with Workspace(self.folder) as work:
+            conformed(rows, self.schema).write.parquet((work / "rows").path)
+            self._commit(work / "rows", numbers, label)
 
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        spark = self.folder.spark
-        if not folders:
-            return empty_frame(spark, self.schema)
-        paths = [folder.path for folder in folders]
-        return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+    def _commit(self, written: Folder, numbers: str, label: str) -> Folder:
+        folder = self.folder.unique(f"batch={numbers}-for{label}" if label else f"batch={numbers}")
+        written.move_to(folder)
+        return folder
 
 
 @dataclass(frozen=True)
@@ -100,10 +197,13 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self._versions())
 
-    def read(self) -> DataFrame:
-        """The current rows. Without a declared schema, the table must have been written."""
+    def read(self, only: Collection[str] | None = None) -> DataFrame:
+        """The current rows. Without a declared schema, the table must have been written.
+
+        With ``only``, just these values of the innermost partition column are listed and read.
+        """
         spark = self.folder.spark
-        paths = [folder.path for folder in self.current_folders()]
+        paths = [f.path for f in self.current_folders() if only is None or _value(f.name) in only]
         reader = spark.read.option("basePath", self.folder.path)
         if self.schema is None:
             if not paths:
@@ -141,7 +241,7 @@ class VersionedTable:
             self._commit(written, "part")
 
     def current_folders(self) -> list[Folder]:
-        """The folders that hold the current rows. Any other may be expired."""
+        """The folders that hold the current rows."""
         versions = self._versions()
         if not self.partition_by:
             return [self.folder / version for version in versions[-1:]]
@@ -153,9 +253,24 @@ class VersionedTable:
                 break
         return list(newest.values())
 
-    def partition_values(self) -> list[str]:
-        """The current values of the innermost partition column, from the folder names."""
-        return [unquote(folder.name.partition("=")[2]) for folder in self.current_folders()]
+    def replaced_folders(self) -> list[Folder]:
+        """The versions and partitions that are no longer read."""
+        versions = self._versions()
+        last_full = max((n for n, name in enumerate(versions) if "-full-" in name), default=0)
+        replaced = [self.folder / name for name in versions[:last_full]]
+        current = {folder.path for folder in self.current_folders()}
+        for name in versions[last_full:] if self.partition_by else ():
+            partitions = [self.folder / name / p for p in self._partitions(self.folder / name)]
+            stale = [folder for folder in partitions if folder.path not in current]
+            # The last full version stays even when it is empty, as it ends a reader's search.
+            is_spent = len(stale) == len(partitions) and "-full-" not in name
+            replaced += [self.folder / name] if is_spent else stale
+        return replaced
+
+    def partition_values(self) -> set[str]:
+        """The current values of the outermost partition column, from the folder names."""
+        depth = len(self.partition_by)
+        return {_value(folder.path.split("/")[-depth]) for folder in self.current_folders()}
 
     def _versions(self) -> list[str]:
         return self.folder.glob("version=*")

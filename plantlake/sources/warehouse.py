@@ -9,6 +9,7 @@ from plantlake import schemas
 from plantlake.schemas import Sheet
 from plantlake.sources.folders import Folder
 from plantlake.sources.tables import AppendTable, VersionedTable
+from plantlake.sources.violation_log import ViolationLog
 
 
 class Warehouse:
@@ -16,6 +17,9 @@ class Warehouse:
 
     ``history`` may name an extract (see :class:`plantlake.sources.extract.Extract`) with Bronze
     tables and a ledger from before this warehouse. They are read in place and never written to.
+
+    With a ``catalog_prefix``, jobs keep Gold named in Spark's catalog: ``""`` gives names such as
+    ``gold.dim_machine``, and ``"plant_"`` gives ``plant_gold.dim_machine``.
     """
 
     def __init__(
@@ -23,8 +27,10 @@ class Warehouse:
         spark: SparkSession,
         root: str | PathLike[str],
         history: str | PathLike[str] | None = None,
+        catalog_prefix: str | None = None,
     ) -> None:
         self.spark = spark
+        self.catalog_prefix = catalog_prefix
         self.root = Folder(spark, root)
         self._history = Folder(spark, history) if history else None
 
@@ -33,8 +39,8 @@ class Warehouse:
             self.root / "reports/ingestion", schemas.INGESTION_REPORT_SCHEMA
         )
         self.run_log = self.table("quality", "run_log", schemas.RUN_LOG_SCHEMA)
-        self.violations = self.table(
-            "quality", "check_results", schemas.VIOLATION_SCHEMA, ["dag_run_id", "source_table"]
+        self.violations = ViolationLog(
+            self.root / "quality/check_results", schemas.VIOLATION_SCHEMA
         )
 
     def bronze(self, sheet: Sheet) -> AppendTable:
@@ -46,6 +52,16 @@ class Warehouse:
     def quarantine(self, sheet: Sheet) -> AppendTable:
         return AppendTable(self.root / "quarantine" / sheet.table, sheet.quarantine_schema)
 
+    def row_tables(self) -> dict[tuple[str, str], AppendTable]:
+        """Bronze, Silver and the violation log, by layer and name."""
+        layers = {"bronze": self.bronze, "validated": self.validated, "quarantine": self.quarantine}
+        tables = {
+            (layer, sheet.table): table(sheet)
+            for layer, table in layers.items()
+            for sheet in schemas.SHEETS
+        }
+        return tables | {("log", "violation_log"): self.violations}
+
     def table(
         self, layer: str, name: str, schema: str | None = None, partition_by: Sequence[str] = ()
     ) -> VersionedTable:

@@ -22,9 +22,10 @@ def order_state(warehouse: Warehouse) -> KeyedTable:
 
 def update_order_state(warehouse: Warehouse, run: Run) -> None:
     """Take in new snapshots. A less advanced one never replaces a better one, in any order."""
-    snapshots = valid_arrivals(warehouse, run).validated(ORDERS)
-    current = staging.current_orders(snapshots, n_snapshots=F.count("*"))
-    order_state(warehouse).follow(current.drop("atelier", "quality_score", "validated_at"))
+    table = order_state(warehouse)
+    with valid_arrivals(warehouse, run, table.checkpoint) as arrivals:
+        current = staging.current_orders(arrivals.validated(ORDERS), n_snapshots=F.count("*"))
+        table.follow(current.drop("atelier", "quality_score", "validated_at"))
 
 
 def order_losses(warehouse: Warehouse) -> KeyedTable:
@@ -38,5 +39,6 @@ def order_losses(warehouse: Warehouse) -> KeyedTable:
 
 def update_order_losses(warehouse: Warehouse, run: Run) -> None:
     """Add new stops and scrap entries to their orders' totals."""
-    arrivals = valid_arrivals(warehouse, run)
-    order_losses(warehouse).follow(features.order_losses(arrivals.stg_arrets, arrivals.stg_rebuts))
+    table = order_losses(warehouse)
+    with valid_arrivals(warehouse, run, table.checkpoint) as arrivals:
+        table.follow(features.order_losses(arrivals.stg_arrets, arrivals.stg_rebuts))

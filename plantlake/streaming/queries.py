@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.audits.loads import rows_per_file
 from plantlake.operators.sets import union_all
+from plantlake.plans.live import live_totals, run_live
 from plantlake.plans.quality import stored_verdicts
 from plantlake.quality.verdicts import VERDICT_COLUMNS
 from plantlake.runs import DEFAULT_RUN, Run
@@ -15,7 +16,7 @@ from plantlake.streaming.replay import replay_bronze, replay_workbooks
 
 def stream_drop_folder(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The sheets loaded from a watched folder, with their ledger and Bronze row counts."""
-    warehouse = replay_workbooks(Extract(spark, data_dir), run)
+    warehouse = replay_workbooks(Extract(spark, data_dir), intake.load_arrivals, run)
     found = rows_per_file({sheet: warehouse.bronze(sheet).read_appended() for sheet in SHEETS})
     loaded = warehouse.ledger.read_appended().join(found, ["filename", "sheet_name"], "left")
     return loaded.selectExpr(
@@ -64,3 +65,8 @@ def stream_downtime_windows(
 def stream_stop_bursts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Bursts of three or more stops in quick succession, the sign of a developing fault."""
     return stops.bursts(replay_bronze(Extract(spark, data_dir), [STOPS], stops.update_bursts, run))
+
+
+def stream_run_end_to_end(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Totals of the six live tables, after following the history and the arriving workbooks."""
+    return live_totals(replay_workbooks(Extract(spark, data_dir), run_live, run))

@@ -18,7 +18,6 @@ from plantlake.sources import drop_folder
 from plantlake.sources.extract import Extract
 from plantlake.sources.folders import Workspace
 from plantlake.sources.warehouse import Warehouse
-from plantlake.streaming.intake import load_arrivals
 
 DELIVERIES = 3
 
@@ -43,13 +42,15 @@ def replay_bronze(
     return warehouse
 
 
-def replay_workbooks(extract: Extract, run: Run) -> Warehouse:
-    """Drop the waiting workbooks into a watched folder, and load them after each delivery."""
+def replay_workbooks(
+    extract: Extract, job: Callable[[str, Warehouse, Run], None], run: Run
+) -> Warehouse:
+    """Drop the waiting workbooks into a watched folder, and run ``job`` after each delivery."""
     warehouse, folder = extract.new_warehouse(), scratch_folder(extract.spark, "drop")
     workbooks = _with_delivery(extract.workbooks(), "modified_at")
     for delivery in range(DELIVERIES):
         drop_folder.unpack(workbooks.where(F.col("delivery") == delivery), folder)
-        load_arrivals(folder.path, warehouse, run)
+        job(folder.path, warehouse, run)
     return warehouse
 
 

@@ -1,15 +1,16 @@
-"""Running a stream up to date, and keeping a keyed table current from its batches."""
+"""Running a stream up to date, and keeping a table current from its batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.functions.keys import row_fingerprint
 from plantlake.operators.sets import latest_per_key, union_all
 from plantlake.session import default_settings, is_local
-from plantlake.sources.folders import Folder
-from plantlake.sources.tables import VersionedTable
+from plantlake.sources.folders import Folder, Workspace
+from plantlake.sources.tables import VersionedTable, scan_folders
 
 # State without a watermark outgrows the heap.
 STATE_SETTINGS = {
@@ -50,34 +51,41 @@ def catch_up(
     query.awaitTermination()
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, upserted by one stream.
+def days_of(rows: DataFrame) -> set[str]:
+    """The values of the column ``day``. However many rows there are, the calendar bounds them."""
+    return {day for (day,) in rows.select(F.col("day").cast("string")).distinct().collect()}
 
-    An upsert writes only the changed rows, and a reader takes each key from its newest batch, so a
-    batch costs in proportion to its own size. A row with ``is_deleted`` set removes its key.
-    """
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A table that one stream writes."""
 
     folder: Folder
     schema: str
-    keys: Sequence[str]
 
     @property
     def checkpoint(self) -> Folder:
-        """Kept inside the table: batch numbers mean nothing without the checkpoint."""
+        """Kept inside the table, as neither means anything without the other."""
         return self.folder / "_checkpoint"
 
+
+@dataclass(frozen=True)
+class KeyedTable(LiveTable):
+    """A table with one row per key. If ``day`` is among the keys, it is stored by day.
+
+    An upsert writes only the changed rows, and a reader takes each key from its newest batch, so a
+    batch costs in proportion to its own size. A row with ``is_deleted`` set removes its key.
+    """
+
+    keys: Sequence[str]
+
     def follow(self, aggregate: DataFrame) -> None:
         """Bring the table up to date with a streaming aggregation on its keys."""
         catch_up(aggregate, self.upsert, self.checkpoint, "update", STATE_SETTINGS)
 
-    def read(self, where: Column | str = "true") -> DataFrame:
-        """The current rows.
-
-        ``where`` is pushed down to the files. If it holds for any version of a key's row, it must
-        hold for the newer ones too.
-        """
-        return self._current(self._batches.read().where(where))
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or only those of some days."""
+        return self._current(self._batches.read(only=days))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's changed rows, unless this batch has been stored before."""
@@ -87,16 +95,55 @@ class KeyedTable:
             # The batch must still be computed, for Spark to commit the state behind it.
             batch.write.format("noop").mode("append").save()
         elif len(stored) < COMPACT_AFTER:
-            self._batches.replace_partitions(batch)
+            self._batches.replace_partitions(self._gathered(batch))
         else:
             compacted = self._current(union_all([self._batches.read(), batch]))
-            self._batches.replace(compacted.withColumn("batch_id", number))
+            self._batches.replace(self._gathered(compacted.withColumn("batch_id", number)))
 
     def _current(self, versions: DataFrame) -> DataFrame:
         newest = latest_per_key(versions, self.keys, ["batch_id"])
         return newest.where("is_deleted IS NOT TRUE").drop("is_deleted", "batch_id")
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Otherwise every task would write a file for every day."""
+        return rows.hint("rebalance", "day") if "day" in self.keys else rows
+
     @property
     def _batches(self) -> VersionedTable:
         schema = f"{self.schema}, is_deleted boolean, batch_id bigint"
-        return VersionedTable(self.folder, schema, ["batch_id"])
+        return VersionedTable(self.folder, schema, ["batch_id", *{"day"}.intersection(self.keys)])
+
+
+@dataclass(frozen=True)
+class DistinctTable(LiveTable):
+    """A table that holds each row once, stored by the day of its ``time``, which is never null.
+
+    A repeat can come at any time, so a state store would have to hold a second copy of all history.
+    The table itself is the memory instead: a batch reads the fingerprints of its own days only.
+    """
+
+    time: str
+
+    def read(self) -> DataFrame:
+        return self._scan(self.folder.glob("day=*")).drop("fingerprint")
+
+    def add_unseen(self, rows: DataFrame, _: int = 0) -> None:
+        """Append the rows that the table lacks. A repeat after a stop adds what is missing."""
+        columns = self._scan([]).drop("fingerprint").columns
+        dated = rows.select(
+            *columns,
+            row_fingerprint(*columns).alias("fingerprint"),
+            F.to_date(self.time).alias("day"),
+        )
+        touched = {f"day={day}" for day in days_of(dated)}.intersection(self.folder.glob("day=*"))
+        seen = self._scan(touched).select("fingerprint")
+        unseen = dated.distinct().join(seen, "fingerprint", "left_anti")
+        with Workspace(self.folder) as work:
+            written = work / "rows"
+            unseen.hint("rebalance", "day").write.partitionBy("day").parquet(written.path)
+            for name in written.glob("day=*"):
+                (written / name).move_to((self.folder / name).unique("batch"))
+
+    def _scan(self, day_folders: Collection[str]) -> DataFrame:
+        schema = f"{self.schema}, fingerprint struct<high bigint, low bigint>"
+        return scan_folders(self.folder.spark, schema, [self.folder / day for day in day_folders])

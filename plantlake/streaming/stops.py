@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.numbers import total_minutes
 from plantlake.functions.text import is_filled
-from plantlake.functions.times import timestamp_literal
 from plantlake.models.features import count_long_stops
-from plantlake.operators.joins import narrowed
+from plantlake.models.star import StarSchema
 from plantlake.operators.sets import union_all
 from plantlake.runs import Run
-from plantlake.sources.tables import AppendTable
 from plantlake.sources.warehouse import Warehouse
 from plantlake.streaming.intake import valid_arrivals
-from plantlake.streaming.sinks import KeyedTable, catch_up
+from plantlake.streaming.sinks import DistinctTable, KeyedTable, catch_up, days_of
 
 # Shifts start at 06:00, 14:00 and 22:00.
 SHIFT_LENGTH = "8 hours"
@@ -24,30 +22,20 @@ BURST_GAP = "30 minutes"
 BURST_MIN_STOPS = 3
 
 
-def distinct_stops(warehouse: Warehouse) -> AppendTable:
+def distinct_stops(warehouse: Warehouse) -> DistinctTable:
     """Each real stop once, however often it was exported."""
     schema = (
         "code_of string, machine string, type_arret string, motif string, "
         "date_debut timestamp_ntz, date_fin timestamp_ntz, duree_min decimal(10,2)"
     )
-    return AppendTable(warehouse.root / "live/distinct_stops", schema)
+    return DistinctTable(warehouse.root / "live/distinct_stops", schema, "date_debut")
 
 
 def update_distinct_stops(warehouse: Warehouse, run: Run) -> None:
-    """Append the stops that have not been seen before.
-
-    A repeat can come at any time, so a state store would have to hold a second copy of all history.
-    The table itself is the memory instead, and only the span of time in the batch is read from it.
-    """
+    """Append the stops that have not been seen before."""
     table = distinct_stops(warehouse)
-
-    def append_unseen(batch: DataFrame, _: int) -> None:
-        if span := _time_span(batch):
-            stored = table.read().where(F.col("date_debut").between(*span))
-            seen = narrowed(stored, batch.select("code_of", "date_debut"))
-            table.append(batch.select(*seen.columns).distinct().subtract(seen))
-
-    catch_up(valid_arrivals(warehouse, run).stg_arrets, append_unseen, table.folder / "_checkpoint")
+    with valid_arrivals(warehouse, run, table.checkpoint) as arrivals:
+        catch_up(arrivals.stg_arrets, table.add_unseen, table.checkpoint)
 
 
 def shift_downtime(warehouse: Warehouse) -> KeyedTable:
@@ -61,42 +49,43 @@ def shift_downtime(warehouse: Warehouse) -> KeyedTable:
 
 def update_shift_downtime(warehouse: Warehouse, run: Run) -> None:
     """Add new stops to the shift in which they began. A late stop corrects an old shift."""
-    shift = F.window("date_debut", SHIFT_LENGTH, startTime=FIRST_SHIFT_START)
-    totals = (
-        _machine_stops(warehouse, run)
-        .groupBy("machine", shift)
-        .agg(
-            F.count("*").alias("n_stops"),
-            count_long_stops().alias("n_long_stops"),
-            total_minutes().alias("stop_min"),
+    table = shift_downtime(warehouse)
+    with valid_arrivals(warehouse, run, table.checkpoint) as arrivals:
+        totals = (
+            _machine_stops(arrivals)
+            .groupBy("machine", F.window("date_debut", SHIFT_LENGTH, startTime=FIRST_SHIFT_START))
+            .agg(
+                F.count("*").alias("n_stops"),
+                count_long_stops().alias("n_long_stops"),
+                total_minutes().alias("stop_min"),
+            )
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-    )
-    shift_downtime(warehouse).follow(totals.drop("window"))
+        table.follow(totals.drop("window"))
 
 
 def bursts(warehouse: Warehouse, min_stops: int = BURST_MIN_STOPS) -> DataFrame:
     """The runs of stops in quick succession on one machine."""
-    return _stop_runs(warehouse).read().where(F.col("n_stops") >= min_stops)
+    runs = _stop_runs(warehouse).read().where("day = date(first_start)").drop("day")
+    return runs.where(F.col("n_stops") >= min_stops)
 
 
 def update_bursts(warehouse: Warehouse, run: Run) -> None:
     """Merge new stops into the stored runs. A late stop may extend a run or join two.
 
     Spark's session windows need a watermark to emit anything short of their whole state, so the
-    runs near each batch are read back and merged with it.
+    runs that reach the days of each batch are read back and merged with it.
     """
     table, gap = _stop_runs(warehouse), F.expr(f"INTERVAL {BURST_GAP}")
+    reach = F.sequence(F.to_date(F.col("first_start") - gap), F.to_date(F.col("last_start") + gap))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if span := _time_span(batch):
-            # A run keeps its first start as its key, and its last start only ever moves forward.
-            stored = table.read(F.col("last_start") >= span[0] - gap)
-            nearby = stored.where(F.col("first_start") <= span[1] + gap)
-            changes = _changed_runs(batch, narrowed(nearby, batch.select("machine")), gap)
-            table.upsert(changes, batch_id)
+        days = days_of(batch.selectExpr("date(date_debut) AS day"))
+        changes = _changed_runs(batch, table.read(days).drop("day").distinct(), gap)
+        table.upsert(changes.withColumn("day", F.explode(reach)), batch_id)
 
-    catch_up(_machine_stops(warehouse, run), merge, table.checkpoint)
+    with valid_arrivals(warehouse, run, table.checkpoint) as arrivals:
+        catch_up(_machine_stops(arrivals), merge, table.checkpoint)
 
 
 def _changed_runs(stops: DataFrame, stored: DataFrame, gap: Column) -> DataFrame:
@@ -130,19 +119,17 @@ def _changed_runs(stops: DataFrame, stored: DataFrame, gap: Column) -> DataFrame
 
 
 def _stop_runs(warehouse: Warehouse) -> KeyedTable:
-    """Runs of any length, because a short one may still grow into a burst."""
+    """Runs of any length, because a short one may still grow into a burst.
+
+    Each is stored under every day on which a stop could join it. Runs only grow, so a new version
+    replaces all copies of the old one.
+    """
     schema = (
         "machine string, first_start timestamp_ntz, last_start timestamp_ntz, n_stops bigint, "
-        "stop_min decimal(20,2)"
+        "stop_min decimal(20,2), day date"
     )
-    return KeyedTable(warehouse.root / "live/stop_runs", schema, ["machine", "first_start"])
-
-
-def _machine_stops(warehouse: Warehouse, run: Run) -> DataFrame:
-    return valid_arrivals(warehouse, run).stg_arrets.where(is_filled("machine"))
+    return KeyedTable(warehouse.root / "live/stop_runs", schema, ["machine", "first_start", "day"])
 
 
-def _time_span(stops: DataFrame) -> list[Column]:
-    """The earliest and latest start as literals, which prune files; empty if there are no stops."""
-    span = stops.selectExpr("string(min(date_debut))", "string(max(date_debut))").first()
-    return [timestamp_literal(moment) for moment in span if moment]
+def _machine_stops(arrivals: StarSchema) -> DataFrame:
+    return arrivals.stg_arrets.where(is_filled("machine"))

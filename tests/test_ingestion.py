@@ -6,6 +6,7 @@ import pytest
 
 from plantlake.catalog import QUERIES
 from plantlake.ingestion import queries
+from plantlake.plans import ingest as job
 from plantlake.plans.ingest import LoadOptions, ingest
 from plantlake.runs import DEFAULT_RUN
 from plantlake.schemas import CHANGEOVERS, ORDERS, PROGRESS, READINGS, SCRAP, SHEETS, STOPS
@@ -168,6 +169,31 @@ def test_handled_files_are_archived_and_failed_ones_stay(dropped, warehouse):
     assert values(warehouse.bronze(ORDERS).read(), "_id") == [1, 2, 3, 4]
 
 
+def test_copies_and_loaded_workbooks_are_not_decoded(tmp_path, warehouse, monkeypatch):
+    decoded, read_sheets = [], job.read_sheets
+
+    def watched(files, *options):
+        decoded.append(values(files, "filename"))
+        return read_sheets(files, *options)
+
+    monkeypatch.setattr(job, "read_sheets", watched)
+    content = export({sheet: [["Machine"], ["M1"]] for sheet in SHEETS})
+    for names in (["a.xlsx", "copy.xlsx"], ["again.xlsx"]):
+        for name in names:
+            (tmp_path / name).write_bytes(content)
+        ingest(tmp_path, warehouse, DEFAULT_RUN)
+    assert decoded == [["a.xlsx"], []]
+    statuses = Counter(values(warehouse.ingestion_reports.read(), "status"))
+    assert statuses == {"loaded": 6, "duplicate": 12}
+
+
+def test_a_date_cell_beyond_the_calendar_counts_as_lost(spark, tmp_path):
+    content = export({ORDERS: [["Date Début"], [Raw('s="1"', "<v>20260105</v>")]]})
+    data_dir = extracts.write(tmp_path, {}, files={"a.xlsx": content})
+    losses = queries.workbook_type_losses(spark, data_dir)
+    assert values(losses, "n_lost", "example_lost") == [(1, "20260105")]
+
+
 def test_a_file_replaced_since_it_was_read_is_not_archived(spark, dropped):
     handled = spark.sql(f"SELECT 'a.xlsx' AS filename, '{sha256(SMALL)}' AS file_hash")
     drop_folder.archive(handled, Folder(spark, dropped), DEFAULT_RUN.now.date())

@@ -18,6 +18,7 @@ from tests.support import extracts
 from tests.support.compare import assert_same_rows, defined, records, run_sql, values
 from tests.support.extracts import at
 from tests.support.faults import Stopped, stop_at
+from tests.support.scans import from_folder, rows_scanned
 from tests.support.worked_example import ROWS, order, reading, scrap, stop
 
 SOUND_ROWS = {
@@ -218,8 +219,6 @@ def test_unusable_site_rules_are_reported_and_harm_no_other(spark, tmp_path):
         "subquery": "_id IN (SELECT 1)",
         "random": "rand() < 2",
         "java": "reflect('java.lang.System', 'lineSeparator') IS NOT NULL",
-        "raises": "1 / (duree_min - 61) > 0",
-        "bad cast": "CAST(machine AS int) > 0",
     }
     usable = {"long": "duree_min > 60 -- minutes", "it's null": "motif <> 'Panne'"}
     rules = [
@@ -232,3 +231,56 @@ def test_unusable_site_rules_are_reported_and_harm_no_other(spark, tmp_path):
     found = values(result.violations, "rule_code", "source_row_id")
     assert found == [("it's null", 1), ("long", 2), ("long", 3)]
     assert set(result.rejected) == {*unusable, "no table"}
+
+
+def test_a_row_that_cannot_be_evaluated_costs_a_rule_no_other_row(spark, tmp_path):
+    figures = [(100, 0, 0), (100, 50, 10), (999_999_999, 400, 0), (100, 400, None)]
+    orders = [order(code, "01-05", figures=own) for code, own in zip("1x3x", figures)]
+    expected = {
+        "qte_rebut / qte_produite > 0.1": [2],
+        "qte_rebut / qte_produite < 0.1": [3],
+        "qte_prevue > 0 AND qte_produite > qte_prevue * 3": [4],
+        "qte_prevue * 3 > 2000000000": [3],
+        "qte_prevue * qte_prevue * qte_prevue < 0": [],
+        "CAST(code_of AS int) > 0": [1, 3],
+        "date_add(date(date_debut), raw_excel_realisations.qte_rebut) > DATE '2026-01-05'": [2],
+        "if(_id = 2, raise_error('never'), true)": [1, 3, 4],
+        "qte_produite > 1 / 0": [],
+    }
+    rules = [{"rule_code": c, "source_table": ORDERS.table, "violated_when": c} for c in expected]
+    extract = Extract(spark, extracts.write(tmp_path, {ORDERS: orders}, rules=rules))
+    with rows_scanned(spark, tmp_path / "events") as scanned:
+        result = apply_site_rules(extract.site_rules(), extract.bronze_tables())
+        found = values(result.violations, "rule_code", "source_row_id")
+    assert found == sorted((rule, row_id) for rule, ids in expected.items() for row_id in ids)
+    assert result.rejected == {}
+    assert from_folder(scanned, ORDERS.table) == len(orders)
+
+
+def test_the_job_reads_bronze_twice_at_most(spark, sample_dir, tmp_path):
+    warehouse = Extract(spark, sample_dir).new_warehouse()
+    n_rows = sum(map(len, extracts.read(sample_dir).values()))
+    for attempt in ("first", "repeated"):
+        with rows_scanned(spark, tmp_path / attempt) as scanned:
+            check_quality(warehouse, DEFAULT_RUN)
+        assert n_rows <= from_folder(scanned, sample_dir) <= 2 * n_rows
+
+
+@pytest.mark.parametrize("extract", ["sample_dir", "awkward_dir"])
+def test_each_run_keeps_the_anomalies_that_it_saw(spark, request, extract):
+    data_dir = request.getfixturevalue(extract)
+    listed = queries.run_oee_anomalies(spark, data_dir)
+    assert_same_rows(listed.drop("description"), defined(data_dir, "oee_anomalies_of_two_runs"))
+    places = [(r.dag_run_id, r.severity != "INFO", r.source_row_id) for r in listed.collect()]
+    assert places == sorted(places)
+    assert all(values(listed, "description"))
+
+
+def test_one_run_is_read_without_opening_the_files_of_the_others(spark, warehouse):
+    for run_id in ("a", "b/é", "c"):
+        entry = {"dag_run_id": run_id, "source_table": STOPS.table}
+        entries = spark.createDataFrame(extracts.table(warehouse.violations.schema, [entry]))
+        warehouse.violations.record(run_id, [STOPS.table], entries.coalesce(1))
+    assert values(warehouse.violations.of_run("b/é"), "dag_run_id") == ["b/é"]
+    assert len(warehouse.violations.of_run("b/é").inputFiles()) == 1
+    assert warehouse.violations.of_run("unknown").isEmpty()

@@ -6,17 +6,20 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from plantlake.plans.live import live_totals, run_live
 from plantlake.plans.quality import stored_verdicts
 from plantlake.quality.verdicts import VERDICT_COLUMNS
 from plantlake.runs import DEFAULT_RUN
-from plantlake.schemas import ORDERS, SCRAP, STOPS
-from plantlake.sources.tables import AppendTable, VersionedTable
+from plantlake.schemas import ORDERS, SCRAP, SHEETS, STOPS
+from plantlake.sources.violation_log import ViolationLog
+from plantlake.sources.warehouse import Warehouse
 from plantlake.streaming import intake, orders, sinks, stops
-from plantlake.streaming.sinks import KeyedTable
+from plantlake.streaming.sinks import DistinctTable, KeyedTable
 from tests.support import extracts
-from tests.support.compare import assert_same_rows, defined, values
+from tests.support.compare import assert_same_rows, defined, records, values
 from tests.support.extracts import at
 from tests.support.faults import stop_at
+from tests.support.scans import from_folder, rows_scanned
 from tests.support.workbooks import export
 from tests.support.worked_example import stop
 
@@ -57,7 +60,7 @@ def replay(warehouse, load, tmp_path, monkeypatch):
 @pytest.mark.parametrize("name", JOBS)
 def test_a_repeated_batch_counts_once(warehouse, replay, name):
     job, result = JOBS[name]
-    sink = (AppendTable, "append") if name == "stream_stop_dedup" else (KeyedTable, "upsert")
+    sink = (DistinctTable, "add_unseen") if name == "stream_stop_dedup" else (KeyedTable, "upsert")
     data_dir = replay(job, sink)
     assert_same_rows(result(warehouse), defined(data_dir, name))
 
@@ -66,7 +69,7 @@ def test_routing_logs_and_stores_a_repeated_batch_once(warehouse, replay):
     def route_scrap(warehouse, run):
         intake.route_arrivals(warehouse, run, sheets=[SCRAP])
 
-    data_dir = replay(route_scrap, (VersionedTable, "replace_partitions"))
+    data_dir = replay(route_scrap, (ViolationLog, "record"))
     stored = stored_verdicts(warehouse, SCRAP).select("_id", *VERDICT_COLUMNS)
     assert_same_rows(stored, defined(data_dir, "silver_rebuts"))
     log = defined(data_dir, "broken_rules")
@@ -112,3 +115,73 @@ def test_watching_skips_copies_across_restarts_and_outlives_bad_files(warehouse,
     assert values(warehouse.bronze(ORDERS).read(), "_id", "code_of") == [(1, "OF1"), (2, "OF2")]
     failures = warehouse.ingestion_reports.read().where("status = 'failed'")
     assert set(values(failures, "filename")) == {"cut.xlsx"}
+
+
+def test_watching_loads_each_content_once_whatever_its_name(warehouse, tmp_path):
+    folder = tmp_path / "watched"
+    (folder / "archive/2026-01-01").mkdir(parents=True)
+
+    def watch(**files: bytes) -> list[str]:
+        for name, content in files.items():
+            (folder / f"{name}.xlsx").write_bytes(content)
+        intake.load_arrivals(folder, warehouse, DEFAULT_RUN)
+        return values(warehouse.bronze(ORDERS).read(), "code_of")
+
+    old, first, second, slow = (export({ORDERS: [["Code OF"], [f"OF{n}"]]}) for n in range(4))
+    (folder / "archive/2026-01-01/old.xlsx").write_bytes(old)
+    # Two files are cut off on purpose, as if they were still being copied.
+    assert watch(export=first, slow=slow[:100], _hidden=old[:50]) == ["OF1"]
+    assert watch(export=second, slow=slow) == ["OF1", "OF2", "OF3"]
+    archived = sorted(path.name for path in (folder / "archive/2026-06-01").iterdir())
+    assert archived == ["export.xlsx", "export~1.xlsx", "slow.xlsx"]
+
+    assert watch(broken=slow[:100]) == ["OF1", "OF2", "OF3"]
+    stored = set(Path(warehouse.root.path).rglob("*"))
+    watch()
+    assert set(Path(warehouse.root.path).rglob("*")) == stored
+    assert sorted(path.name for path in folder.glob("*.xlsx")) == ["_hidden.xlsx", "broken.xlsx"]
+
+
+def test_live_tables_cover_the_history_and_new_loads(spark, awkward_dir, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "warehouse", history=awkward_dir)
+    headers = ["Code OF", "Produit", "Atelier", "Machine", "Date Début", "Type", "Motif"]
+    for delivery in range(2):
+        row = ["OF1", "[P1] - Gel", "A1", "M1", f"29/3/2026 8:0{delivery}", "Panne", "Bourrage"]
+        sheets = {ORDERS: [headers[:5], row[:5]], STOPS: [headers, row, row]}
+        (tmp_path / "export.xlsx").write_bytes(export(sheets))
+        if delivery == 0:
+            with stop_at(KeyedTable, "upsert", after=True), pytest.raises(StreamingQueryException):
+                run_live(tmp_path, warehouse, DEFAULT_RUN)
+        else:
+            run_live(tmp_path, warehouse, DEFAULT_RUN)
+
+    bronze = {sheet: records(warehouse.bronze(sheet).read()) for sheet in SHEETS}
+    assert len(bronze[STOPS]) == len(extracts.read(awkward_dir)[STOPS]) + 4
+    data_dir = extracts.write(tmp_path / "all rows", bronze)
+    for name, (_, result) in JOBS.items():
+        assert_same_rows(result(warehouse), defined(data_dir, name))
+    totals = {row["live_table"]: row for row in records(live_totals(warehouse))}
+    assert all(row["row_count"] == len(defined(data_dir, name)) for name, row in totals.items())
+    n_valid = sum(values(defined(data_dir, "row_verdicts"), "is_valid"))
+    assert totals["stream_quality_routing"]["n_counted"] == n_valid
+    minutes = values(defined(data_dir, "stg_arrets"), "duree_min")
+    assert totals["stream_order_losses"]["stop_min"] == sum(filter(None, minutes))
+
+
+@pytest.mark.parametrize("job", [stops.update_distinct_stops, stops.update_bursts])
+def test_a_batch_with_a_late_stop_reads_only_its_own_days(spark, warehouse, load, tmp_path, job):
+    between = [stop("OF1", "01-20 12:00", machine=f"M{n}") for n in range(50)]
+    load(STOPS, [stop("OF1", "01-01 12:00"), *between])
+    job(warehouse, DEFAULT_RUN)
+    load(STOPS, [stop("OF1", "01-01 12:10"), stop("OF1", "02-12 12:00")])
+    with rows_scanned(spark, tmp_path / "events") as scanned:
+        job(warehouse, DEFAULT_RUN)
+    assert 1 <= from_folder(scanned, "/live/") <= 2
+
+
+def test_a_burst_goes_on_across_midnight(warehouse, load):
+    for start in ("01-05 23:50", "01-06 00:20", "01-05 23:20", "01-06 00:51"):
+        load(STOPS, [stop("OF1", start)])
+        stops.update_bursts(warehouse, DEFAULT_RUN)
+    found = values(stops.bursts(warehouse, min_stops=1), "first_start", "n_stops")
+    assert found == [(at("01-05 23:20"), 3), (at("01-06 00:51"), 1)]
