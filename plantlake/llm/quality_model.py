@@ -97,7 +97,7 @@ def fit(
         np.array([row["count"] for row in patterns]),
     )
 
-    chosen = materialize(voted.distinct().orderBy("text_hash").limit(max_training_texts))
+    chosen = materialize(_lowest_hashes(voted, max_training_texts))
     labelled = (
         docs.select(text_hash, "text")
         .join(F.broadcast(chosen), "text_hash")
@@ -136,6 +136,17 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
         accuracies = updated
 
 
+def _lowest_hashes(voted: DataFrame, n_texts: int) -> DataFrame:
+    """Hashes are spread evenly, so all but about twice as many as wanted are ruled out at once.
+
+    A plain top-k would send that many rows from every partition to one task.
+    """
+    n_distinct = voted.agg(F.approx_count_distinct("text_hash")).first()[0]
+    share = (2 * n_texts + 100) / max(n_distinct, 1)
+    candidates = voted.where(F.col("text_hash") <= 2.0**64 * (share - 0.5)).distinct()
+    return candidates.orderBy("text_hash").limit(n_texts)
+
+
 def _vote(labeller: Labeller) -> Column:
     return F.when(F.expr(labeller.bad), -1).when(F.expr(labeller.good), 1).otherwise(0)
 
