@@ -77,7 +77,8 @@ def mixed(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def _drawn(docs: DataFrame, mix: Mix) -> DataFrame:
     size = F.coalesce(mix.size().cast("bigint"), F.lit(0)).alias("size")
-    return materialize(docs.select("doc_id", _group(), size, _draw(mix)))
+    row = F.monotonically_increasing_id().alias("row")
+    return materialize(docs.select("doc_id", _group(), size, _draw(mix), row))
 
 
 def _group() -> Column:
@@ -101,7 +102,10 @@ def _plan(drawn: DataFrame, mix: Mix) -> DataFrame:
         .withColumn("rest", F.expr("target - epochs * source_size"))
     )
     candidates = lookup(drawn, "draw", group=targets).where("rest > 0")
-    queue = in_order(candidates.select("group", "draw", "size", "rest"), "group.source", "draw")
+    # The row number lets even identical rows, which draw alike, be spread over several tasks.
+    queue = in_order(
+        candidates.select("group", "draw", "size", "rest", "row"), "group.source", "draw", "row"
+    )
     cutoffs = (
         running(queue, ["group"], before=sum_before("size"))
         .where("before + size / 2 < rest")
