@@ -1,10 +1,9 @@
 """Turning texts into token ids with a ready-made tokenizer of the ``tokenizers`` library."""
 
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
-from os import PathLike
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +17,10 @@ from tokenizers import AddedToken, Tokenizer
 from plantlake.llm.columns import text_or_empty
 from plantlake.llm.words import chunks, offsets_of
 
-# The more text is taken at once, the fewer of its words are new.
-_CHUNK_BYTES = 40 << 20
+# Each Python worker remembers this many bytes of words, and then starts afresh.
+MAX_REMEMBERED_BYTES = 32 << 20
+
+_CHUNK_BYTES = 6 << 20
 _BYTES_PER_CALL = 64 << 10
 _WORDS_PER_SEQUENCE = 128
 
@@ -33,19 +34,20 @@ class Tokens:
 
 
 def tokenize(
-    docs: DataFrame, tokenizer_file: str | PathLike[str], end_id: int, by_word: bool = False
+    docs: DataFrame, tokenizer_file: str | os.PathLike[str], end_id: int, by_word: bool = False
 ) -> Tokens:
     """Encode every whole text, without special tokens, and append ``end_id``.
 
-    With ``by_word``, each distinct word of a batch is encoded only once, which is several times
+    With ``by_word``, a word that a worker has met before is looked up, which is several times
     faster. It gives the same ids if the tokenizer drops white space and no token spans it.
 
     A null or empty text gives ``end_id`` alone. Rows are independent; other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     highest = max(*Tokenizer.from_str(definition).get_vocab().values(), end_id)
-    dtype = np.dtype("<u2" if highest < 1 << 16 else "<u4")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    # One more id may be needed, as the marker between words.
+    dtype = np.dtype("<u2" if highest + 1 < 1 << 16 else "<u4")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     texts = docs.select(
         F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text")
     )
@@ -66,47 +68,66 @@ def _encode_batches(
     dtype: np.dtype,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(shared.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = _encode_by_word if by_word else _encode
-    for batch in batches:
-        for part in chunks(batch["text"], _CHUNK_BYTES):
-            done = part.start
-            for ids, bounds in encode(tokenizer, batch["text"][part]):
-                ended = np.insert(ids.astype(dtype), bounds[1:], end_id)
-                packed = as_binary(ended, bounds + np.arange(len(bounds)))
-                doc_ids = batch["doc_id"].slice(done, len(packed))
-                yield pa.record_batch({"doc_id": doc_ids, "ids": packed})
-                done += len(packed)
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For a few texts at a time, their ids end to end and the bounds between the texts."""
-    for part in chunks(texts, _BYTES_PER_CALL):
-        encoded = tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(text.ids for text in encoded), np.uint32)
-        yield ids, offsets_of([len(text) for text in encoded])
-
-
-def _encode_by_word(
-    tokenizer: Tokenizer, texts: pa.Array
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    splits = [pc.ascii_split_whitespace(texts[part]) for part in chunks(texts)]
-    numbered = pa.chunked_array([split.flatten() for split in splits]).dictionary_encode()
-    word_ids = _word_ids(tokenizer, numbered.chunks[0].dictionary)
-    for split, words in zip(splits, numbered.chunks, strict=True):
-        ids = word_ids.take(words.indices)
-        yield ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
-
-
-def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
-    """Encode many words per call, with a marker between them that no word can contain."""
-    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-    marker = tokenizer.token_to_id("\n")
-    bounds = [*range(0, len(words), _WORDS_PER_SEQUENCE), len(words)]
-    groups = pa.ListArray.from_arrays(bounds, words)
-    sequences = pc.binary_join_element_wise(pc.binary_join(groups, "\n"), "", "\n")
-    ids = np.concatenate([ids for ids, _ in _encode(tokenizer, sequences)])
-    ends = np.flatnonzero(ids == marker) - np.arange(len(words))
-    return pa.LargeListArray.from_arrays(np.append(0, ends), ids[ids != marker])
+    # A worker keeps a broadcast value from task to task, and so the encoder that is added to it.
+    state = shared.value
+    if "encoder" not in state:
+        state["encoder"] = (_WordEncoder if by_word else _Encoder)(state["definition"], dtype)
+    for docs in (batch[part] for batch in batches for part in chunks(batch["text"], _CHUNK_BYTES)):
+        ids, bounds = state["encoder"].encode(docs["text"])
+        ended = as_binary(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
+        yield pa.record_batch({"doc_id": docs["doc_id"], "ids": ended})
+        pa.default_memory_pool().release_unused()
+
+
+class _Encoder:
+    def __init__(self, definition: str, dtype: np.dtype) -> None:
+        self.tokenizer, self.dtype = Tokenizer.from_str(definition), dtype
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        # A task has one core, and every further thread would hold on to memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' ids end to end, and the bounds between the texts."""
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [
+            np.array(encoded.ids, self.dtype)
+            for part in chunks(texts, _BYTES_PER_CALL)
+            for encoded in encode(texts[part].to_pylist())
+        ]
+        return np.concatenate([np.zeros(0, self.dtype), *ids]), offsets_of(list(map(len, ids)))
+
+
+class _WordEncoder(_Encoder):
+    """Passes only new words to the tokenizer, many per call, with a marker after each."""
+
+    def __init__(self, definition: str, dtype: np.dtype) -> None:
+        super().__init__(definition, dtype)
+        self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self.known = self._entries(pa.array([], pa.string()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.string())
+        places = pc.index_in(self.known["word"], distinct)
+        met = places.drop_null().to_numpy()
+        unmet = np.delete(np.arange(len(distinct)), met)
+
+        new = self._entries(distinct.take(unmet))
+        needed = pa.concat_tables([self.known.filter(places.is_valid()), new])
+        is_full = self.known["word"].nbytes > MAX_REMEMBERED_BYTES
+        self.known = needed if is_full else pa.concat_tables([self.known, new])
+
+        entries = np.argsort(np.concatenate([met, unmet]))[words.indices.to_numpy()]
+        ids = needed["ids"].combine_chunks().take(entries)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
+
+    def _entries(self, words: pa.Array) -> pa.Table:
+        bounds = [*range(0, len(words), _WORDS_PER_SEQUENCE), len(words)]
+        groups = pa.ListArray.from_arrays(bounds, words)
+        ids, _ = super().encode(pc.binary_join_element_wise(pc.binary_join(groups, "\n"), "", "\n"))
+        is_marker = ids == self.tokenizer.token_to_id("\n")
+        ends = np.flatnonzero(is_marker) - np.arange(len(words))
+        lists = pa.ListArray.from_arrays(np.append(0, ends), ids[~is_marker])
+        return pa.table({"word": words, "ids": lists})

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from plantlake.llm import queries
+from plantlake.llm import queries, tokenization
 from plantlake.llm.corpus import TOKENIZER_FILE
 from plantlake.llm.huffman import BLOCK_TOKENS, LONGEST_CODE, Code, code_lengths
 from plantlake.llm.token_shards import read_shards, write_shards
@@ -45,6 +45,17 @@ def test_files_hold_the_ids_of_the_whole_texts_in_order(result_of, corpus_dir):
     assert [row["start"] for row in found] == starts[:-1]
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 1 << 20])
+def test_remembered_words_give_the_ids_of_whole_texts(spark, monkeypatch, remembered_bytes):
+    monkeypatch.setattr(tokenization, "MAX_REMEMBERED_BYTES", remembered_bytes)
+    monkeypatch.setattr(tokenization, "_CHUNK_BYTES", 1)
+    texts = [None, " ", *(prose(n % 3, 9 + n) for n in range(9)), "It's\u00a0<|endoftext|>É \u0301"]
+    docs = frame(spark, list(enumerate(texts * 2))).coalesce(1)
+    tokens = tokenize(docs, tokenizer_file(), end_id=1, by_word=True)
+    expected = [ids.astype(tokens.dtype).tobytes() for ids in encoded_whole(texts * 2)]
+    assert values(tokens.rows, "doc_id", "ids") == list(enumerate(expected))
+
+
 def test_many_shards_with_wide_ids_and_a_cut_off_one(spark, tmp_path, at_scale):
     texts, name = [prose(n, n) for n in range(80)], "byte_bpe_50k.json"
     tokens = tokenize(frame(spark, list(enumerate(texts))), tokenizer_file(name), end_id=70_000)
