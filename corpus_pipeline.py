@@ -6,6 +6,9 @@ of one stage. Every stage accepts nulls, repeated rows and no rows, and all but
 their input's columns unchanged.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.llm.corpus import TRAINING_MIX, Corpus, export_tokens
@@ -13,7 +16,8 @@ from plantlake.llm.decontamination import drop_contaminated
 from plantlake.llm.mixing import mixed
 from plantlake.llm.quality_rules import drop_rejected
 from plantlake.llm.simhash import drop_near_duplicates
-from plantlake.session import materialize, scratch_folder
+from plantlake.session import build_session, materialize, release_scratch, scratch_folder
+from plantlake.sources.folders import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +56,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus's documents, and return the last one's result."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a corpus for training, and keep its token shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--corpus", required=True, help="holds the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    parser.add_argument("--tokenizer-dir", help="default: the environment's TOKENIZER_DIR")
+    options, spark = parser.parse_args(argv), build_session()
+    try:
+        mix = _apply(STAGES[:-1], spark, options.corpus)
+        written = export_tokens(mix, Folder(spark, options.output), options.tokenizer_dir)
+        written.selectExpr("count(*) AS n_docs", "sum(n_tokens) AS n_tokens").show()
+    finally:
+        release_scratch()
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = Corpus(spark, sf_dir).documents()
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main()
