@@ -10,8 +10,15 @@ from tests.support.running import plans_for_large_data, run_queries
 DEFINED = [name for name in QUERIES if name in definitions.names()]
 UNDEFINED = [name for name in QUERIES if name not in definitions.names()]
 
-# These list fixed things (columns, rules, models), whatever the data.
-ROWS_WITHOUT_DATA = {"approx_bronze_profile": 60, "rule_violation_counts": 40, "model_scorecard": 4}
+# These list fixed things (columns, rules, models, tables), whatever the data.
+ROWS_WITHOUT_DATA = {
+    "approx_bronze_profile": 60,
+    "rule_violation_counts": 40,
+    "model_scorecard": 4,
+    "stream_run_end_to_end": 6,
+    "warehouse_compaction": 19,
+    "retract_exports": 28,
+}
 
 
 def selected(request) -> list[str]:
