@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlake.llm.columns import ROW_KEY, packed, row_key
+from plantlake.llm.columns import packed
 from plantlake.llm.signals import text_signals
 from plantlake.operators.joins import lookup
 from plantlake.session import materialize
@@ -74,14 +74,21 @@ def judge(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     language or source is a group of its own. A value on the cutoff passes. Repeated rows each count
     in the quartiles and get the same verdict. Other columns are ignored; no rows give no rows.
     """
-    return _verdicts(docs, policy).drop(*ROW_KEY)
+    signals = materialize(_measured(docs, "doc_id", "lang", "source"))
+    joined = lookup(signals.select("*", _group()), "doc_id", group=_cutoffs(signals, policy))
+    return _with_verdict(joined, policy).drop("group", "cutoffs")
 
 
 def drop_rejected(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The rows that :func:`judge` keeps, with all their columns as they are."""
-    rejected = _verdicts(docs, policy).where("NOT kept").select(*ROW_KEY)
-    keyed = packed(docs, *_grouped_row_key())
-    return keyed.join(materialize(rejected), ROW_KEY, "left_anti").select("row.*")
+    """The rows that :func:`judge` keeps, with all their columns as they are.
+
+    Texts are measured twice, for the sketches and for the verdicts. In return they are joined only
+    with the cutoffs, not with a table that grows with them, and so stay where they are.
+    """
+    cutoffs = _cutoffs(_measured(docs, "lang", "source"), policy)
+    joined = lookup(packed(docs, _group()), "row.doc_id", group=cutoffs)
+    measured = _measured(joined, "row", "cutoffs", text="row.text")
+    return _with_verdict(measured, policy).where("kept").select("row.*")
 
 
 def sketch(signals: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -121,26 +128,26 @@ def thresholds(sketches: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     return chosen.select("lang", "source", F.struct(*map(cutoffs, policy.rules)).alias("cutoffs"))
 
 
-def _verdicts(docs: DataFrame, policy: Policy) -> DataFrame:
-    named = ["doc_id", "lang", "source"]
-    measured = docs.select(*named, *_grouped_row_key(), text_signals().alias("signals"))
-    signals = materialize(measured.select(*named, *ROW_KEY, "signals.*"))
+def _measured(rows: DataFrame, *carried: str, text: str = "text") -> DataFrame:
+    return rows.select(*carried, text_signals(text).alias("signals")).select(*carried, "signals.*")
+
+
+def _cutoffs(signals: DataFrame, policy: Policy) -> DataFrame:
     found = thresholds(materialize(sketch(signals, policy.rules)), policy)
-    by_group = materialize(found.select(_group(), "cutoffs"))
+    return materialize(found.select(_group(), "cutoffs"))
+
 
+def _with_verdict(measured: DataFrame, policy: Policy) -> DataFrame:
     def name_if_failed(rule: Rule) -> Column:
         cutoffs = F.col("cutoffs")[rule.name]
         return F.when(~F.expr(rule.measure).between(cutoffs["low"], cutoffs["high"]), rule.name)
 
-    return (
-        lookup(signals.select("*", _group()), F.struct(*ROW_KEY), group=by_group)
-        .select(
-            *signals.columns,
-            F.expr(BASE_FAILURE).alias("base_failed"),
-            F.array_compact(F.array(*map(name_if_failed, policy.rules))).alias("failed_rules"),
-        )
-        .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
-    )
+    failures = {
+        "base_failed": F.expr(BASE_FAILURE),
+        "failed_rules": F.array_compact(F.array(*map(name_if_failed, policy.rules))),
+    }
+    kept = F.expr("NOT base_failed AND size(failed_rules) = 0")
+    return measured.withColumns(failures).withColumn("kept", kept)
 
 
 def _quartiles(scoped: DataFrame) -> DataFrame:
@@ -182,7 +189,3 @@ def _scopes() -> Column:
 def _group() -> Column:
     """Language and source as one join key, in which null equals null."""
     return F.struct("lang", "source").alias("group")
-
-
-def _grouped_row_key() -> list[Column]:
-    return row_key("lang", F.isnull("lang"), "source")

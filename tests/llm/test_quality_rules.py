@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from plantlake.llm import queries
+from plantlake.llm.corpus import Corpus
 from plantlake.llm.quality_rules import Policy, Rule, drop_rejected, judge, sketch, thresholds
 from tests.llm.corpora import frame, prose, read, side_by_side, words_of
 from tests.support.compare import values
@@ -63,6 +64,12 @@ def test_cutoffs_follow_the_source_and_small_groups_borrow_them(spark, at_scale)
     assert values(kept + rejected, "doc_id", "lang") == values(verdicts, "doc_id", "lang")
 
 
+def test_filtering_shuffles_no_text_and_measures_it_once_more(spark, sample_dir):
+    kept = drop_rejected(Corpus(spark, sample_dir).documents())
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and plan.count("EvalPython") == 1
+
+
 def test_merged_sketches_give_the_quartiles_of_the_whole(spark):
     policy = Policy([Rule("length", "n_words", min_spread=0, also_low=True)], reach=0)
     signals = spark.range(1, 4_001).selectExpr("'en' AS lang", "'web' AS source", "id AS n_words")
