@@ -1,8 +1,9 @@
 """The feature table: everything known about a work order in one flat row."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantlake.functions.keys import surrogate_key
 from plantlake.functions.numbers import rounded_percent, total, total_minutes
 from plantlake.functions.times import minutes_between
 from plantlake.models.staging import OEE_COLUMNS
@@ -59,9 +60,32 @@ def production_features(
         machine_key=machines.select("machine_key", "machine", "atelier"),
         produit_key=products.selectExpr("produit_key", "libelle AS produit"),
     )
-    described = named.join(losses, "code_of", "left").fillna(0, list(LOSS_COLUMNS))
+    return _features(named.join(losses, "code_of", "left"))
+
+
+def features_of_orders(
+    orders_with_oee: DataFrame, machines: DataFrame, products: DataFrame, losses: DataFrame
+) -> DataFrame:
+    """The feature table of a full refresh, without the way round through the production fact.
+
+    Orders meet their losses while both are partitioned by order, and products only once.
+    """
+    # Through the fact, an order would meet each label of its product once for every label.
+    counted = products.withColumn("n_labels", F.count("*").over(Window.partitionBy("code")))
+    labels = counted.withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_labels")))
+    named = lookup(
+        orders_with_oee.drop("atelier", "produit").join(losses, "code_of", "left"),
+        # With the code alone, the search for hot keys would scan and shuffle the snapshots anew.
+        F.struct("code_of", "date_debut"),
+        machine=machines.select("machine", "atelier"),
+        produit_code=labels.selectExpr("code AS produit_code", "libelle AS produit"),
+    )
+    return _features(named.withColumn("production_key", surrogate_key("code_of")))
+
+
+def _features(described: DataFrame) -> DataFrame:
     scrap_rate = rounded_percent("qte_rebut", "if(qte_produite > 0, qte_produite, NULL)", 18)
-    return described.select(
+    return described.fillna(0, list(LOSS_COLUMNS)).select(
         "production_key",
         "code_of",
         "machine",

@@ -107,7 +107,8 @@ def fact_rebuts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> D
 
 def production_features(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Store and return the feature table: each order's duration, OEE, downtime and scrap."""
-    return _stored(spark, data_dir, run, "production_features")
+    rows = star_of(spark, data_dir, run).features_of_orders
+    return store_model(Extract(spark, data_dir).new_warehouse(), "production_features", rows)
 
 
 def order_losses(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -130,6 +130,14 @@ class StarSchema:
             self.fact_production, self.dim_machine, self.dim_produit, losses
         )
 
+    @property
+    def features_of_orders(self) -> DataFrame:
+        """The same rows with fewer shuffles, for when the production fact is not stored."""
+        losses = features.order_losses(self.stg_arrets, self.stg_rebuts)
+        return features.features_of_orders(
+            self.int_production_cadence, self.dim_machine, self.dim_produit, losses
+        )
+
 
 def star_of(
     spark: SparkSession,

@@ -13,6 +13,7 @@ from plantlake.reports.queries import scrap_top_reasons
 from plantlake.runs import DEFAULT_RUN
 from plantlake.schemas import READINGS
 from plantlake.sources.extract import Extract
+from tests.support.compare import assert_same_rows
 
 FEATURE_INPUTS = ("fact_production", "dim_machine", "dim_produit")
 
@@ -64,10 +65,16 @@ def test_only_the_bounded_list_of_hot_keys_is_ever_forced_to_broadcast(
 
 
 def test_features_take_few_shuffles_and_still_split_hot_keys(spark, sample_dir, plan, at_scale):
-    text = plan(star_of(spark, sample_dir, compute_once=FEATURE_INPUTS).production_features)
-    assert text.count("Exchange hashpartitioning") < 12
-    for key in ("machine_key", "produit_key"):
-        assert re.search(rf"hashpartitioning\({key}#\d+, _salt", text)
+    from_bronze = star_of(spark, sample_dir).features_of_orders
+    from_stored = star_of(spark, sample_dir, compute_once=FEATURE_INPUTS).production_features
+    assert_same_rows(from_bronze, from_stored)
+    for features, most in ((from_bronze, 11), (from_stored, 7)):
+        features.collect()
+        executed = plan(features).partition("\n+- == Initial Plan ==")[0]
+        shuffles = set(re.findall(r" Exchange hashpartitioning\((.*), ENSURE.*id=(\d+)", executed))
+        assert len({plan_id for _, plan_id in shuffles}) <= most
+        for key in ("machine", "produit"):
+            assert any(keys.startswith(key) and "_salt" in keys for keys, _ in shuffles)
 
 
 def test_top_reasons_are_cut_before_the_shuffle(spark, sample_dir, plan):
