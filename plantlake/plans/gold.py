@@ -215,7 +215,8 @@ def _by_month(rows: DataFrame) -> DataFrame:
 def _view_sql(warehouse: Warehouse, model: str) -> str:
     def files(table: Folder, folders: Sequence[Folder]) -> str:
         names = (folder.path.removeprefix(f"{table.path}/") for folder in folders)
-        return f"parquet.`{(table.parent / table.name).any_of(names).path}`"
+        absolute = table.parent / table.name
+        return f"parquet.`{absolute.any_of(names).path}`"
 
     if model not in VIEWS:
         table = model_table(warehouse, model)

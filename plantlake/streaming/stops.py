@@ -80,9 +80,9 @@ def update_bursts(warehouse: Warehouse, run: Run) -> None:
     reach = F.sequence(F.to_date(F.col("first_start") - gap), F.to_date(F.col("last_start") + gap))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch.selectExpr("date(date_debut) AS day"))
-        changes = _changed_runs(batch, table.read(days).drop("day").distinct(), gap)
-        table.upsert(changes.withColumn("day", F.explode(reach)), batch_id)
+        if days := days_of(batch.selectExpr("date(date_debut) AS day")):
+            changes = _changed_runs(batch, table.read(days).drop("day").distinct(), gap)
+            table.upsert(changes.withColumn("day", F.explode(reach)), batch_id)
 
     with valid_arrivals(warehouse, run, table.checkpoint) as arrivals:
         catch_up(_machine_stops(arrivals), merge, table.checkpoint)

@@ -9,7 +9,7 @@ import pytest
 
 from plantlake.catalog import QUERIES
 from plantlake.ml import queries
-from plantlake.ml.machines import MEANS
+from plantlake.ml.machines import MEANS, cluster
 from plantlake.runs import DEFAULT_CUTOFF
 from plantlake.schemas import ORDERS, READINGS, SCRAP, STOPS
 from tests.support import extracts
@@ -177,6 +177,15 @@ def test_machine_clusters_are_tight_and_repeatable(spark, sample_dir, learned, t
     assert_same_rows(queries.machine_loss_clusters(spark, reordered), clustered)
 
 
+def test_clustering_goes_on_until_the_centres_have_settled(spark):
+    # An even spread has no natural groups, so its centres creep to their places.
+    spread = spark.range(2_000).selectExpr("id AS machine", *(f"double(id) AS {m}" for m in MEANS))
+    result = as_pandas(cluster(spread, groups=8))
+    centres = result.groupby("cluster_id").machine.mean().values
+    nearest = np.abs(result.machine.values[:, None] - centres).argmin(1)
+    assert (nearest == result.cluster_id.values).mean() > 0.995
+
+
 @pytest.mark.parametrize("difference", [0, 1])
 def test_fewer_distinct_machines_than_groups(spark, tmp_path, difference):
     rows = {

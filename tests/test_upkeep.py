@@ -189,3 +189,16 @@ def test_a_stopped_retraction_is_finished_and_the_export_loads_again(spark, ware
 
     drop("wrong.xlsx", "9/1/2026 9:00")
     assert sum(values(ingest(tmp_path, warehouse, DEFAULT_RUN), "rows_ingested")) == 1
+
+
+def test_a_new_live_table_starts_from_the_history_that_is_left(spark, tmp_path):
+    rows = [stop("OF1", "01-05") | {"_source_file": name} for name in ("good.xlsx", "wrong.xlsx")]
+    history = extracts.write(tmp_path / "history", {STOPS: rows})
+    warehouse = Warehouse(spark, tmp_path / "warehouse", history)
+    orders.update_order_losses(warehouse, DEFAULT_RUN)
+    retract(warehouse, spark.sql("VALUES ('wrong.xlsx')"))
+    orders.update_order_losses(warehouse, DEFAULT_RUN)
+    stops.update_shift_downtime(warehouse, DEFAULT_RUN)
+    assert values(orders.order_losses(warehouse).read(), "nb_arrets") == [2]
+    assert values(stops.shift_downtime(warehouse).read(), "n_stops") == [1]
+    assert len(extracts.read(history)[STOPS]) == 2
