@@ -15,6 +15,7 @@ import struct
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -43,14 +44,16 @@ _DECODED = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
 def write_shards(
-    tokens: Tokens, folder: Folder, max_code_length: int = 18, tokens_per_shard: int = 1 << 25
+    tokens: Tokens, folder: Folder, max_code_length: int = 18, tokens_per_shard: int | None = None
 ) -> None:
     """Write the ids to a new folder, in ascending order of ``doc_id``, null last.
 
     Rows that share an id are all written, in the order of a hash of their tokens. The folder
-    appears only once it is complete; without rows it holds an empty index.
+    appears only once it is complete; without rows it holds an empty index. One task reads a shard,
+    so by default its ids take up ``spark.sql.files.maxPartitionBytes`` before they are coded.
     """
     spark = folder.spark
+    per_shard = tokens_per_shard or spark._jconf.filesMaxPartitionBytes() // tokens.dtype.itemsize
     with Workspace(folder.parent) as work:
         # The last column lets even identical rows be spread over several shards.
         order = [F.asc_nulls_last("doc_id"), "content", "row"]
@@ -58,7 +61,7 @@ def write_shards(
         rows = (work / "tokens").store(tokens.rows.withColumns(tie_breaks))
         counts = count_ids(Tokens(rows, tokens.dtype))
         lengths = code_lengths(counts, max_code_length)
-        n_shards = max(int(counts.sum()) // tokens_per_shard, spark.sparkContext.defaultParallelism)
+        n_shards = max(ceil(counts.sum() / per_shard), spark.sparkContext.defaultParallelism)
 
         dataset = (work / "dataset").create()
         shards = materialize(
