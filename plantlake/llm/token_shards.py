@@ -58,7 +58,9 @@ def write_shards(
         # The last column lets even identical rows be spread over several shards.
         order = [F.asc_nulls_last("doc_id"), "content", "row"]
         tie_breaks = {"content": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
-        rows = (work / "tokens").store(tokens.rows.withColumns(tie_breaks))
+        # Ids seldom repeat in runs, so only a codec with entropy coding makes them much smaller.
+        tokens.rows.withColumns(tie_breaks).write.parquet(f"{work.path}/ids", compression="zstd")
+        rows = spark.read.parquet(f"{work.path}/ids")
         counts = count_ids(Tokens(rows, tokens.dtype))
         lengths = code_lengths(counts, max_code_length)
         n_shards = max(ceil(counts.sum() / per_shard), spark.sparkContext.defaultParallelism)
