@@ -13,12 +13,14 @@ nodes fits. No value is left out, and no task lists all pairs within a group.
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.llm.words import slices
 from plantlake.operators.components import lowest_numbers
 from plantlake.operators.joins import lookup
 from plantlake.operators.sets import union_all
@@ -26,20 +28,26 @@ from plantlake.session import materialize
 
 BITS = 64
 BITS_PER_DESCENT = 4
+TYPICAL_LEAVES = 100
+
+# These two bound the memory of a task.
+LEAVES_PER_FOREST = 1 << 16
 PAIRS_PER_STEP = 1 << 18
 
 _NODE_PAIR = "struct(lead, differing, least(node, node ^ differing) AS node) AS pair"
 
 
 def spanning_links(
-    values: DataFrame, max_distance: int, lead_blocks: int = 2, max_leaves: int = 100_000
+    values: DataFrame, max_distance: int, lead_blocks: int | None = None, max_leaves: int = 100_000
 ) -> DataFrame:
     """Edges (``src``, ``dst``) that connect exactly the values that chains of close ones connect.
 
     ``values`` has a distinct bigint ``value``, and is read more than once. No task gets a pair of
     nodes with more than ``max_leaves`` values. More ``lead_blocks`` mean more copies of each value
-    in the shuffle but smaller subtries: 2 suits up to about a billion values, and 3 beyond.
+    in the shuffle but smaller subtries. By default they grow with the number of values, so that
+    the work per value stays about the same. The result does not depend on either setting.
     """
+    lead_blocks = lead_blocks or lead_blocks_for(values.count(), max_distance)
     leads = F.array(*(F.lit(mask).cast("bigint") for mask in _leads(max_distance, lead_blocks)))
     # A row puts a value, under its node, into the pair with the node that differs by ``differing``.
     rows = values.select("value", F.explode(leads).alias("lead"), F.expr("0L AS differing"))
@@ -66,6 +74,12 @@ def spanning_links(
     return pairs.mapInArrow(partial(_join_batches, max_distance), "src bigint, dst bigint")
 
 
+def lead_blocks_for(n_values: int, max_distance: int) -> int:
+    """The fewest blocks on top that leave evenly spread values ``TYPICAL_LEAVES`` per subtrie."""
+    n_bits = log2(max(n_values / TYPICAL_LEAVES, 1))
+    return max(ceil(max_distance * n_bits / (BITS - n_bits)), 1)
+
+
 class Tries:
     """A forest of path-compressed binary tries, one per group of distinct values.
 
@@ -129,7 +143,12 @@ class Tries:
 
 
 def _join_batches(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    forests = (
+        batch[part]
+        for batch in batches
+        for part in slices(batch["leaves"].value_lengths().to_numpy(), LEAVES_PER_FOREST)
+    )
+    for batch in forests:
         groups = batch["leaves"].value_parent_indices().to_numpy()
         values = batch["leaves"].flatten().to_numpy().view(np.uint64)
         tries = Tries(values[np.lexsort((values, groups))], groups)

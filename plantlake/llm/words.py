@@ -11,12 +11,12 @@ from xxhash import xxh64_intdigest
 CHUNK_BYTES = 1 << 20
 
 WHITE_SPACE = b" \t\n\v\f\r"
-_NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # What counts as a word. Each is a byte table that turns every separator into a space.
 AS_WRITTEN = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 LOWER_CASED = AS_WRITTEN.lower()
-ALPHANUMERIC = bytes.maketrans(_NOT_ALPHANUMERIC, b" " * len(_NOT_ALPHANUMERIC)).lower()
+ALPHANUMERIC = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC)).lower()
 
 
 class Words:
@@ -85,10 +85,14 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
 
 def chunks(values: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut an array of texts into slices of at most ``max_bytes``. A longer text stands alone."""
-    offsets = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())
-    start = 0
-    while start < len(values):
-        fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
+    return slices(pc.binary_length(values).fill_null(0).to_numpy(), max_bytes)
+
+
+def slices(sizes: np.ndarray, max_size: int) -> Iterator[slice]:
+    """Cut a sequence into slices whose sizes add up to ``max_size`` at most, or that hold one."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        fitting = int(np.searchsorted(offsets, offsets[start] + max_size, "right")) - 1
         end = max(fitting, start + 1)
         yield slice(start, end)
         start = end
