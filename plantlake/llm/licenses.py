@@ -18,9 +18,9 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.llm.columns import alphanumeric_words, packed, unpacked
+from plantlake.llm.columns import packed, text_or_empty, unpacked
 from plantlake.llm.license_templates import TEMPLATES, Template
-from plantlake.llm.words import ALPHANUMERIC
+from plantlake.llm.words import ALPHANUMERIC, NOT_ALPHANUMERIC
 
 INDEXED_WORDS = 3
 
@@ -83,7 +83,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     )
     candidates = F.filter("votes", is_unanimous)
     scanned = (
-        packed(docs, alphanumeric_words().alias("words"))
+        packed(docs, _text_words().alias("words"))
         .withColumn("votes", F.sort_array(F.flatten(F.array_compact(F.transform("words", votes)))))
         .withColumn("matches", F.array_compact(F.transform(candidates, verified)))
     )
@@ -95,7 +95,7 @@ def inverse_document_frequencies(
 ) -> dict[str, float]:
     """How rare each word of the templates is among all the documents."""
     vocabulary = sorted({word for template in templates for word, _ in _words(template)})
-    present = F.array_intersect(alphanumeric_words(), _constant(vocabulary, "array<string>"))
+    present = F.array_intersect(_text_words(), _constant(vocabulary, "array<string>"))
     # Every document also counts once for the empty word, which gives their number.
     counted = docs.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word")
     counts = defaultdict(int, counted.count().collect())
@@ -123,12 +123,20 @@ def _index(
     return postings, entries
 
 
+def _text_words() -> Column:
+    """The text's words in lower case. Java finds listed characters much faster than ranges."""
+    separators = "".join(f"\\x{byte:02x}" for byte in NOT_ALPHANUMERIC)
+    # The Kelvin sign would become a plain k, so another letter beyond ASCII stands in for it.
+    text = F.replace(text_or_empty(), F.lit("\N{KELVIN SIGN}"), F.lit("\N{LATIN SMALL LETTER KRA}"))
+    return F.array_remove(F.split(F.lower(text), f"[{separators}]+"), "")
+
+
 def _words(template: Template) -> list[tuple[str, bool]]:
     """The template's words, each with whether it is in a key phrase."""
     return [
         (word.decode(), number % 2 == 1)
         for number, part in enumerate(re.split(r"[\[\]]", template.wording))
-        for word in part.encode().translate(ALPHANUMERIC).split()
+        for word in part.lower().encode().translate(ALPHANUMERIC).split()
     ]
 
 

@@ -64,6 +64,12 @@ def test_key_phrases_are_mandatory_and_other_words_only_score(spark):
     assert [score for _, score in scores] == [1, pytest.approx(0.4, abs=0.2), 0, 0, 0]
 
 
+def test_case_is_ignored_but_no_other_letter_passes_for_one_of_ascii(spark):
+    texts = ["ŒUVRE KIT", "œuvre \N{KELVIN SIGN}it", "œuvre KİT"]
+    scanned = scan_licenses(frame(spark, list(enumerate(texts))), [Template("a", "[Œuvre kit]")])
+    assert values(scanned, "doc_id", "labels") == [(0, ["a"]), (1, []), (2, [])]
+
+
 def test_rarity_counts_documents_not_occurrences(spark):
     docs = frame(spark, [(1, "rare rare rare common"), (2, "common"), (3, None)])
     rarity = inverse_document_frequencies(docs, [Template("any", "[common rare absent]")])
