@@ -31,7 +31,7 @@ from plantlake.llm.words import Words, as_bytes, chunks, merged
 from plantlake.operators.joins import lookup
 from plantlake.session import materialize
 
-SUFFIXES_PER_SALT = 2_000
+MIN_SUFFIXES_PER_SALT = 200
 
 # Positions count a document's words from 0. A suffix starts at ``position``, and the windows that
 # chose it reach from ``start`` up to ``end``.
@@ -112,7 +112,8 @@ def _with_shared_anchor(suffixes: DataFrame) -> DataFrame:
 
 
 def _salt() -> Column:
-    n_salts = F.ceil(F.col("n_alike") / SUFFIXES_PER_SALT)
+    """The root of an anchor's count bounds both its parts and the firsts that they pass on."""
+    n_salts = F.ceil(F.col("n_alike") / F.greatest(F.sqrt("n_alike"), F.lit(MIN_SUFFIXES_PER_SALT)))
     return F.pmod(F.xxhash64(*ROW_KEY, "position"), n_salts)
 
 

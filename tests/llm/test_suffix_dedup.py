@@ -40,7 +40,7 @@ def test_matches_a_comparison_of_all_windows(result_of, corpus_dir):
 
 
 def test_frequent_anchors_spread_over_tasks_lose_nothing(spark, at_scale, monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_SALT", 7)
+    monkeypatch.setattr(suffix_dedup, "MIN_SUFFIXES_PER_SALT", 7)
     random = Random(3)
     docs = [(n, " ".join(random.choices("aaab" + "c" * (n % 2), k=n))) for n in range(60)]
     docs += [docs[40], (-1, docs[50][1]), (70, "a b " * 30)]
