@@ -10,6 +10,8 @@ from plantlake.session import materialize
 
 # The high-water mark of a table that has no dated row.
 EARLIEST_MARK = "1900-01-01"
+# Stored keys compress so well that only their number tells whether a broadcast is safe.
+MAX_BROADCAST_KEYS = 200_000
 
 
 def delete_insert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,7 +50,11 @@ def not_yet_stored(
     if lowest is None:
         return new
     nearby = stored_keys.where(F.col(row_id) >= lowest)
-    missing = materialize(doubtful.join(nearby, keys, "left_anti"))
-    if missing.isEmpty():
+    # Spark takes one column of a wide, compressed table for tiny, and would broadcast all its keys.
+    missing = materialize(doubtful.join(nearby.hint("merge"), keys, "left_anti"))
+    n_missing = missing.count()
+    if n_missing == 0:
         return new
+    if n_missing > MAX_BROADCAST_KEYS:
+        missing = missing.hint("merge")
     return new.unionByName(revisited.join(missing, keys, "left_semi"))

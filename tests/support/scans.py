@@ -1,4 +1,4 @@
-"""Counting what jobs read, from Spark's event log."""
+"""Counting what jobs read, move and hold, from Spark's event log."""
 
 import json
 from collections import Counter
@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 
 
 @contextmanager
-def rows_scanned(spark: SparkSession, log_dir: Path) -> Iterator[Counter]:
-    """Once the block has ended, the rows that its file scans gave, by their location."""
+def logged_events(spark: SparkSession, log_dir: Path) -> Iterator[list[dict]]:
+    """Once the block has ended, the events of its jobs."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.conf().clone().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
@@ -26,16 +26,35 @@ def rows_scanned(spark: SparkSession, log_dir: Path) -> Iterator[Counter]:
     logger.start()
     context.addSparkListener(logger)
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    scanned, locations = Counter(), {}
+    events = []
     try:
-        yield scanned
+        yield events
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(logger)
         logger.stop()
+    events += map(json.loads, (log_dir / "events").read_text().splitlines())
+
+
+def task_metrics(events: list[dict]) -> list[dict]:
+    """What each finished task has measured."""
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def plans(events: list[dict]) -> str:
+    """The text of every plan that was run."""
+    return "\n".join(event.get("physicalPlanDescription", "") for event in events)
+
+
+@contextmanager
+def rows_scanned(spark: SparkSession, log_dir: Path) -> Iterator[Counter]:
+    """Once the block has ended, the rows that its file scans gave, by their location."""
+    scanned, locations = Counter(), {}
+    with logged_events(spark, log_dir) as events:
+        yield scanned
 
-    for event in map(json.loads, (log_dir / "events").read_text().splitlines()):
+    for event in events:
         nodes = [event["sparkPlanInfo"]] if "sparkPlanInfo" in event else []
         for node in nodes:
             nodes += node["children"]

@@ -6,14 +6,16 @@ import pytest
 
 from plantlake.ingestion.queries import workbook_cells
 from plantlake.models.star import star_of
-from plantlake.operators.merges import since_high_water_mark
+from plantlake.operators.merges import not_yet_stored, since_high_water_mark
 from plantlake.quality import verdicts
 from plantlake.quality.rules import standard_rules
 from plantlake.reports.queries import scrap_top_reasons
 from plantlake.runs import DEFAULT_RUN
 from plantlake.schemas import READINGS
+from plantlake.session import materialize
 from plantlake.sources.extract import Extract
 from tests.support.compare import assert_same_rows
+from tests.support.scans import logged_events, plans
 
 FEATURE_INPUTS = ("fact_production", "dim_machine", "dim_produit")
 
@@ -85,3 +87,12 @@ def test_workbooks_are_decoded_once_and_cleaned_once(spark, sample_dir, plan):
     text = plan(workbook_cells(spark, sample_dir))
     assert text.count("MapInArrow") == 1
     assert text.count("-1.#QNAN") == 1
+
+
+@pytest.mark.parametrize("n_missing", [0, 250_000])
+def test_many_keys_are_not_broadcast_however_well_they_compress(spark, tmp_path, n_missing):
+    rows = materialize(spark.range(300_000))
+    stored = materialize(rows.where(f"id >= {n_missing}"))
+    with logged_events(spark, tmp_path / "events") as events:
+        assert not_yet_stored(rows, stored, "id").count() == n_missing
+    assert "BroadcastExchange" not in plans(events)
