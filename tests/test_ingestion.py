@@ -17,6 +17,7 @@ from tests.support import extracts, plain_ingestion
 from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.faults import Stopped, stop_at
 from tests.support.running import run_queries
+from tests.support.scans import logged_events, task_metrics
 from tests.support.workbooks import Raw, export
 
 FULL = export(
@@ -250,3 +251,18 @@ def test_a_stop_at_any_step_loses_and_doubles_nothing(spark, dropped, warehouse,
     assert values(restarted.bronze(SCRAP).read(), "_id") == list(range(1, 2102))
     assert values(restarted.ledger.read(), "rows_ingested") == [1, 1, 1, 1, 2, 2, 2, 2100]
     assert len(set(values(restarted.ledger.read(), "log_id"))) == 8
+
+
+def test_the_memory_of_a_task_does_not_follow_its_number_of_files(spark, tmp_path):
+    def peak_memory(n_files: int) -> int:
+        folder = tmp_path / f"drop {n_files}"
+        folder.mkdir()
+        for n in range(n_files):
+            (folder / f"{n}.xlsx").write_bytes(SMALL)
+        files = drop_folder.scan(Folder(spark, folder))
+        past = job.with_past(files, Warehouse(spark, tmp_path / "warehouse").ledger.read())
+        with logged_events(spark, tmp_path / f"events {n_files}") as events:
+            assert values(job.to_decode(files, past), "filename") == ["0.xlsx"]
+        return max(task["Peak Execution Memory"] for task in task_metrics(events))
+
+    assert peak_memory(500) < 2 * peak_memory(50)
