@@ -13,8 +13,8 @@ from plantlake.upkeep.expiry import expire
 
 TARGET_FILE_BYTES = 256 << 20
 
-# Every table starts with the columns by which its rows are looked up.
-_LEADING_COLUMNS = 3
+# Tasks get whole files and so uneven shares. Up to this many times the target stays one file.
+_LARGEST_FILE = 1.5
 
 
 def compact(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Folder]:
@@ -36,10 +36,17 @@ def _compact(table: AppendTable, target_bytes: int) -> None:
         if 2 * (wanted := _files_wanted(batches, target_bytes)) <= sum(map(_n_files, batches))
     ]:
         for batches, wanted in merges:
-            rows = table.scan(batches)
-            order = rows.columns[:_LEADING_COLUMNS]
-            ranges = rows.repartitionByRange(wanted, *order)
-            table.rewrite(batches, ranges.sortWithinPartitions(*order))
+            _merge(table, batches, wanted)
+
+
+def _merge(table: AppendTable, batches: Sequence[Batch], n_files: int) -> None:
+    """Copy the small files end to end, with no shuffle and no sort.
+
+    The rows of each stay together, so page statistics still let a reader skip other ids and runs.
+    """
+    rows = table.scan(batches)
+    most_rows = ceil(_LARGEST_FILE * rows.count() / n_files)
+    table.rewrite(batches, rows.coalesce(n_files), most_rows)
 
 
 def _small_neighbours(table: AppendTable, target_bytes: int) -> Iterator[list[Batch]]:

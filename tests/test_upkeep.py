@@ -25,6 +25,7 @@ from plantlake.upkeep.retraction import retract
 from tests.support import extracts
 from tests.support.compare import assert_same_rows, defined, records, run_sql, values
 from tests.support.faults import Stopped, stop_at
+from tests.support.scans import logged_events, task_metrics
 from tests.support.workbooks import export
 from tests.support.worked_example import ROWS, order, scrap, stop
 
@@ -202,3 +203,22 @@ def test_a_new_live_table_starts_from_the_history_that_is_left(spark, tmp_path):
     assert values(orders.order_losses(warehouse).read(), "nb_arrets") == [2]
     assert values(stops.shift_downtime(warehouse).read(), "n_stops") == [1]
     assert len(extracts.read(history)[STOPS]) == 2
+
+
+def shuffled(events: list[dict], unit: str) -> int:
+    written = (task["Shuffle Write Metrics"] for task in task_metrics(events))
+    return sum(metrics[f"Shuffle {unit} Written"] for metrics in written)
+
+
+def test_compaction_shuffles_no_rows_and_keeps_to_the_target_size(spark, warehouse, load, tmp_path):
+    for _ in range(12):
+        load(STOPS, [stop(f"OF{n}", "01-05") for n in range(100)])
+    table = warehouse.bronze(STOPS)
+    before = records(table.read())
+    with logged_events(spark, tmp_path / "events") as events:
+        compact(warehouse, target_file_bytes=table.folder.n_bytes() // 4 + 1)
+    assert_same_rows(table.read(), before)
+    # Counting the rows sends one subtotal per task.
+    assert shuffled(events, "Records") < 20
+    (merged,) = table.batches()
+    assert 2 <= len(data_files(merged.folder)) <= 6
