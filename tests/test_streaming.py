@@ -19,7 +19,7 @@ from tests.support import extracts
 from tests.support.compare import assert_same_rows, defined, records, values
 from tests.support.extracts import at
 from tests.support.faults import stop_at
-from tests.support.scans import from_folder, rows_scanned
+from tests.support.scans import from_folder, logged_events, rows_scanned, task_metrics
 from tests.support.workbooks import export
 from tests.support.worked_example import stop
 
@@ -185,3 +185,17 @@ def test_a_burst_goes_on_across_midnight(warehouse, load):
         stops.update_bursts(warehouse, DEFAULT_RUN)
     found = values(stops.bursts(warehouse, min_stops=1), "first_start", "n_stops")
     assert found == [(at("01-05 23:20"), 3), (at("01-06 00:51"), 1)]
+
+
+def test_watching_starts_fewer_tasks_than_there_are_files(spark, warehouse, tmp_path):
+    folder, content, n_files = tmp_path / "watched", export({ORDERS: [["Code OF"], ["OF1"]]}), 400
+    folder.mkdir()
+    for n in range(n_files):
+        (folder / f"{n}.xlsx").write_bytes(content)
+    settings = spark.conf.getAll
+    with logged_events(spark, tmp_path / "events") as events:
+        intake.load_arrivals(folder, warehouse, DEFAULT_RUN)
+    assert len(task_metrics(events)) < n_files
+    assert values(warehouse.bronze(ORDERS).read(), "_source_file") == ["0.xlsx"]
+    assert len(list(folder.glob("archive/2026-06-01/*.xlsx"))) == n_files
+    assert spark.conf.getAll == settings
