@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.functions.literals import quoted_list
 from plantlake.models.star import StarSchema
 from plantlake.operators.sets import union_all
 from plantlake.schemas import ORDERS
@@ -60,17 +61,26 @@ CHECKS = INPUT_CHECKS + FACT_CHECKS
 def repeated_values(star: StarSchema, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """The non-null values that fail a uniqueness check, with the number of rows that hold each.
 
-    All checks share one shuffle.
+    All checks share one shuffle, and it carries every key. So a check travels as its number, and
+    text that is plain hexadecimal, as surrogate keys are, as the bytes that it spells.
     """
+    unique = [check for check in checks if check.kind == UNIQUE]
     values = union_all(
-        check.rows(star).selectExpr(*check.labels, f"string({check.column}) AS unique_field")
-        for check in checks
-        if check.kind == UNIQUE
+        check.rows(star).selectExpr(f"{n} AS check_no", f"string({check.column}) AS text")
+        for n, check in enumerate(unique)
     )
     return (
-        values.groupBy("model", "column_name", "unique_field")
-        .agg(F.count("unique_field").alias("n_records"))
+        values.where("text IS NOT NULL")
+        .withColumn("is_hex", F.expr("lower(hex(unhex(text))) <=> text"))
+        .groupBy("check_no", "is_hex", F.expr("if(is_hex, unhex(text), binary(text)) AS packed"))
+        .agg(F.count("*").alias("n_records"))
         .where("n_records > 1")
+        .selectExpr(
+            f"array({quoted_list(check.model for check in unique)})[check_no] AS model",
+            f"array({quoted_list(check.column for check in unique)})[check_no] AS column_name",
+            "if(is_hex, lower(hex(packed)), string(packed)) AS unique_field",
+            "n_records",
+        )
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.literals import quoted
-from plantlake.models import constraints, staging
+from plantlake.models import constraints, facts, staging
 from plantlake.models.star import LAYERS, MARTS, StarSchema
 from plantlake.operators.merges import delete_insert, since_high_water_mark
 from plantlake.operators.sets import union_all
@@ -75,7 +75,10 @@ def refresh_gold(
     """
 
     def publish(model: str, rows: DataFrame) -> DataFrame:
-        published = store_model(warehouse, model, rows, mode)
+        if model == "fact_arrets" and mode is Refresh.FULL:
+            published = _rebuild_stop_fact(warehouse, star.stg_arrets)
+        else:
+            published = store_model(warehouse, model, rows, mode)
         published.createOrReplaceTempView(model)
         return published
 
@@ -117,8 +120,7 @@ def store_model(
     if model not in FACTS:
         return table.replace(rows)
     fact = FACTS[model]
-    month = F.expr(f"coalesce(year({fact.time}) * 100 + month({fact.time}), 0)")
-    dated = rows.withColumn("month", month)
+    dated = _with_month(rows, fact)
     if mode is Refresh.INCREMENTAL and table.exists():
         _merge(table, dated, fact)
         return table.read().drop("month")
@@ -207,6 +209,18 @@ def _merge(table: VersionedTable, rows: DataFrame, fact: Fact) -> None:
     table.replace_partitions(rewritten, cleared=touched)
 
 
+def _rebuild_stop_fact(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """Stops are shuffled before they get their keys, which are most of this fact's bytes."""
+    table, fact = model_table(warehouse, "fact_arrets"), FACTS["fact_arrets"]
+    keyed = facts.stops(_by_month(_with_month(staged, fact)))
+    return table.replace(_with_month(keyed, fact)).drop("month")
+
+
+def _with_month(rows: DataFrame, fact: Fact) -> DataFrame:
+    month = F.expr(f"coalesce(year({fact.time}) * 100 + month({fact.time}), 0)")
+    return rows.withColumn("month", month)
+
+
 def _by_month(rows: DataFrame) -> DataFrame:
     """Let adaptive execution size the files, or every task would write one for every month."""
     return rows.hint("rebalance", "month")

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from plantlake.models import constraints
 from plantlake.models.star import LAYERS
 from plantlake.plans.gold import PUBLISHED_NAMES, Refresh, read_model, refresh_gold
 from plantlake.plans.ingest import ingest
@@ -222,3 +223,28 @@ def test_compaction_shuffles_no_rows_and_keeps_to_the_target_size(spark, warehou
     assert shuffled(events, "Records") < 20
     (merged,) = table.batches()
     assert 2 <= len(data_files(merged.folder)) <= 6
+
+
+def test_tables_use_zstd_unless_the_session_names_a_codec(spark, warehouse):
+    appended = AppendTable(warehouse.root / "appended", "id bigint")
+    appended.append(spark.range(3))
+    appended.rewrite(appended.batches(), spark.range(2))
+    warehouse.table("gold", "replaced").replace(spark.range(3))
+    assert {path.suffixes[-2] for path in data_files(warehouse.root)} == {".zstd"}
+
+    session, table = spark.newSession(), warehouse.table("gold", "chosen")
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    table.replace(session.range(3))
+    assert {path.suffixes[-2] for path in data_files(table.folder)} == {".snappy"}
+
+
+def test_keys_are_checked_exactly_in_fewer_bytes_than_their_text(spark, tmp_path):
+    twice = ["0a", "0A", "a", "", " ", "é", "\n"]
+    odd = spark.createDataFrame([(key,) for key in [*twice, None] * 2 + ["61"]], "key string")
+    keys = spark.range(50_000).selectExpr("md5(string(id)) AS key").union(odd)
+    check = constraints.Check("fact", "key", constraints.UNIQUE)
+    with logged_events(spark, tmp_path / "events") as events:
+        repeated = records(constraints.repeated_values({"fact": keys}, [check]))
+    found = values(repeated, "model", "column_name", "unique_field", "n_records")
+    assert sorted(found) == [("fact", "key", key, 2) for key in sorted(twice)]
+    assert shuffled(events, "Bytes") < 50_000 * 32
