@@ -266,3 +266,22 @@ def test_the_memory_of_a_task_does_not_follow_its_number_of_files(spark, tmp_pat
         return max(task["Peak Execution Memory"] for task in task_metrics(events))
 
     assert peak_memory(500) < 2 * peak_memory(50)
+
+
+def test_archiving_is_shared_between_tasks_and_overwrites_nothing(spark, tmp_path):
+    folder = tmp_path / "drop"
+    archive = folder / "archive/2026-06-01"
+    archive.mkdir(parents=True)
+    names = [f"{n}{number}.xlsx" for n in range(20) for number in ("", "~1")]
+    for name in names:
+        (folder / name).write_text(name)
+    for name in names[::2]:
+        (archive / name).write_text("earlier")
+    hashed = [(name, sha256(name.encode())) for name in names]
+    handled = spark.createDataFrame(hashed, "filename string, file_hash string").coalesce(1)
+    with logged_events(spark, tmp_path / "events") as events:
+        drop_folder.archive(handled, Folder(spark, folder), DEFAULT_RUN.now.date())
+    contents = sorted(path.read_text() for path in archive.iterdir())
+    assert contents == sorted(names + ["earlier"] * 20)
+    shares = [task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics(events)]
+    assert max(shares) < sum(shares) == len(names)
