@@ -10,6 +10,7 @@ from plantlake.plans import ingest as job
 from plantlake.plans.ingest import LoadOptions, ingest
 from plantlake.runs import DEFAULT_RUN
 from plantlake.schemas import CHANGEOVERS, ORDERS, PROGRESS, READINGS, SCRAP, SHEETS, STOPS
+from plantlake.session import session_with_defaults
 from plantlake.sources import drop_folder
 from plantlake.sources.folders import Folder
 from plantlake.sources.warehouse import Warehouse
@@ -285,3 +286,20 @@ def test_archiving_is_shared_between_tasks_and_overwrites_nothing(spark, tmp_pat
     assert contents == sorted(names + ["earlier"] * 20)
     shares = [task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics(events)]
     assert max(shares) < sum(shares) == len(names)
+
+
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.files.maxPartitionBytes": "1g"}])
+def test_the_largest_workbooks_do_not_meet_in_one_task(spark, tmp_path, monkeypatch, settings):
+    monkeypatch.setattr(drop_folder, "BYTES_PER_TASK", 1 << 20)
+    # The files are made up: only their sizes matter.
+    sizes = [400_000] * 8 + [100] * 90
+    for n, size in enumerate(sizes):
+        (tmp_path / f"{n}.xlsx").write_bytes(bytes(size))
+    session = session_with_defaults(spark, settings)
+    files = drop_folder.scan(Folder(session, tmp_path))
+    placed = files.selectExpr("spark_partition_id() AS task", "length(content) AS size")
+    shares = values(placed.groupBy("task").sum("size"), "sum(size)")
+    assert sum(shares) == sum(sizes)
+    assert max(shares) <= drop_folder.BYTES_PER_TASK
+    assert len(shares) < len(sizes) / 4
+    assert files.sparkSession is session
