@@ -303,3 +303,18 @@ def test_the_largest_workbooks_do_not_meet_in_one_task(spark, tmp_path, monkeypa
     assert max(shares) <= drop_folder.BYTES_PER_TASK
     assert len(shares) < len(sizes) / 4
     assert files.sparkSession is session
+
+
+def test_tasks_stay_small_when_the_known_files_are_too_many_to_broadcast(
+    spark, tmp_path, warehouse, at_scale, monkeypatch
+):
+    monkeypatch.setattr(drop_folder, "BYTES_PER_TASK", 100_000)
+    # The files are made up: 120 contents of 10 kB, and a copy of the first ten.
+    for n in range(130):
+        (tmp_path / f"{n:03}.xlsx").write_bytes(bytes([n % 120]) * 10_000)
+    files = drop_folder.scan(Folder(spark, tmp_path))
+    unknown = job.to_decode(files, job.with_past(files, warehouse.ledger.read()))
+    placed = unknown.selectExpr("filename", "spark_partition_id() AS task").collect()
+    assert sorted(file.filename for file in placed) == [f"{n:03}.xlsx" for n in range(120)]
+    shares = Counter(file.task for file in placed)
+    assert max(shares.values()) * 10_000 <= 2 * drop_folder.BYTES_PER_TASK
